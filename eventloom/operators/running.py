@@ -86,7 +86,7 @@ def bounded_running_total(df: DataFrame, key: str = "vin", order=("eventTime", "
     rows = valid_rows(df, (key,), t)
     base = rows.select(F.col(key).alias("_k"), F.col(t).alias("_t"), F.col(rid).alias("_id"),
                        F.col(delta).alias("_d"))
-    base = assign_chunks(base, ["_k"], "_t", rows_per_chunk)
+    base, _ = assign_chunks(base, ["_k"], "_t", rows_per_chunk)
     prefixes = base.groupBy("_k", "_chunk").applyInPandas(_prefix_function(lo, hi), _PREFIX_SCHEMA)
     # A chunk's total is the prefix of its last row in (time, id) order; the
     # rows are already grouped by chunk, so this needs no further shuffle.

@@ -32,19 +32,26 @@ _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
 def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                  name: str = "_chunk", broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  name: str = "_chunk", broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                  min_chunks: int | None = None) -> tuple[DataFrame, bool]:
     """Add ``name``: a chunk id that never decreases along ``order_col`` within a key.
 
-    Rows with equal key and order value always share a chunk.
+    Rows with equal key and order value always share a chunk. Returns the
+    frame and whether any key was split (if not, every chunk id is 0). With no
+    keys the table is always split, into at least ``min_chunks`` ranges
+    (default: the cluster's parallelism), so the scan runs in parallel.
     """
     o = F.col(order_col)
     if not keys:
         stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(o).alias("lo"), F.max(o).alias("hi")).first()
         n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-        if not n or n <= rows_per_chunk or lo is None:
-            return df.withColumn(name, F.lit(0).cast("bigint"))
-        width = max(1, math.ceil((hi - lo + 1) * rows_per_chunk / n))
-        return df.withColumn(name, F.expr(f"(`{order_col}` - ({lo}L)) div ({width}L)"))
+        if lo is None:
+            lo, hi, n = 0, 0, 1
+        if min_chunks is None:
+            min_chunks = df.sparkSession.sparkContext.defaultParallelism
+        chunks = max(min_chunks, math.ceil(n / rows_per_chunk), 1)
+        width = max(1, math.ceil((hi - lo + 1) / chunks))
+        return df.withColumn(name, F.expr(f"(`{order_col}` - ({lo}L)) div ({width}L)")), True
 
     hot = (
         df.groupBy(*keys)
@@ -59,16 +66,16 @@ def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk
     )
     n_hot = hot.count()
     if n_hot == 0:
-        return df.withColumn(name, F.lit(0).cast("bigint"))
+        return df.withColumn(name, F.lit(0).cast("bigint")), False
     side = F.broadcast(hot) if n_hot <= broadcast_rows else hot
     joined = df.join(side, on=keys, how="left")
     chunk = F.coalesce(F.expr(f"(`{order_col}` - _lo) div _width"), F.lit(0).cast("bigint"))
-    return joined.withColumn(name, chunk).drop("_lo", "_width")
+    return joined.withColumn(name, chunk).drop("_lo", "_width"), True
 
 
 def running_aggregate(df: DataFrame, keys, order, value: Column | str, op: str, out: str,
                       exclusive: bool = False, dedup_on: str | None = None,
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, min_chunks: int | None = None) -> DataFrame:
     """Add ``out``: the running ``op`` (max, min, sum) of ``value`` along ``order`` per key.
 
     ``exclusive`` leaves the row itself out (rows strictly before it).
@@ -78,16 +85,20 @@ def running_aggregate(df: DataFrame, keys, order, value: Column | str, op: str,
     keys, order = list(keys), [order] if isinstance(order, str) else list(order)
     agg = _AGGS[op]
     val = F.col(value) if isinstance(value, str) else value
-    df = assign_chunks(df.withColumn("_val", val), keys, order[0], rows_per_chunk)
-    part = [*keys, "_chunk"]
+    df, chunked = assign_chunks(df.withColumn("_val", val), keys, order[0], rows_per_chunk, min_chunks=min_chunks)
+    part = [*keys, "_chunk"] if chunked else keys
     w = Window.partitionBy(*part).orderBy(*order)
     if dedup_on:
         prev = df.withColumn("_prev", F.lag(dedup_on).over(w))
         df = prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(dedup_on))).drop("_prev")
     frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     local = df.withColumn("_local", agg("_val").over(frame))
+    if not chunked:
+        # Every key fits one task: the window alone is the answer.
+        return local.withColumn(out, F.col("_local")).drop("_val", "_local", "_chunk")
 
-    # Offsets from earlier chunks: a window over the small per-chunk table.
+    # Offsets from earlier chunks: a window over the small per-chunk table
+    # (at most rows / rows_per_chunk + keys + min_chunks rows).
     totals = local.groupBy(*part).agg(agg("_val").alias("_tot"))
     chunk_w = (Window.partitionBy(*keys) if keys else Window).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*part, agg("_tot").over(chunk_w).alias("_off"))

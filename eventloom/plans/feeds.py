@@ -226,3 +226,10 @@ def bounded_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def valid_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_rows(united(spark, base_dir))
+
+
+def merge_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The backfill merge with its input, output and window-size taps, returned as the audit log it wrote."""
+    root = fresh_path(spark, "audited-merge")
+    audit_merge_job(spark, base_dir, f"{root}/audit", f"{root}/timeline")
+    return spark.read.parquet(f"{root}/audit").select("log_seq", "log_ts", "level", "task", "message")

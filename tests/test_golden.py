@@ -173,3 +173,18 @@ def test_truncated_tap_pair_is_dropped(spark):
         "log_seq long, log_ts timestamp, level string, task string, message string")
     r = log_parse_all(log).first()
     assert (r.distance, r.sourceType, r.eventTime, r.marker) == (1.5, 1, None, "watermarkedStream")
+
+
+def test_audit_log_of_the_merge_parses_back(spark, sf0001):
+    from eventloom.operators.logs import log_parse_all
+    from eventloom.plans import feeds
+
+    log = feeds.merge_audit_log(spark, sf0001)
+    merged = feeds.merge_ordered(spark, sf0001)
+    parsed = log_parse_all(log.where(F.col("message").startswith("windowed_value")))
+    assert parsed.count() == merged.count()
+    back = parsed.select("vin", "eventTime", "windowStart", "cnt", "source")
+    want = merged.select("vin", "eventTime", "windowStart", "cnt", "source")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    inputs = log.where(F.col("message").startswith("watermarkedStream")).count()
+    assert inputs == feeds.union_streams(spark, sf0001).count()
