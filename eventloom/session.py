@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,15 +14,20 @@ def work_root(spark: SparkSession) -> str:
     It is read from the session (``spark.checkpoint.dir`` or the context's
     checkpoint directory). Jobs that stage tables or keep streaming progress
     write below it, so every executor and a restarted driver can reach it.
+    A session in local mode without one gets a fresh local folder; on a
+    cluster the setting is required.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No checkpoint directory is set: configure spark.checkpoint.dir "
-            "(a folder every executor can reach) before running this job."
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint directory is set: configure spark.checkpoint.dir "
+                "(a folder every executor can reach) before running this job."
+            )
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -32,5 +38,6 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable when only the setting is given."""
+    root = work_root(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_root(spark))
+        spark.sparkContext.setCheckpointDir(root)

@@ -33,7 +33,7 @@ def read_feeds(spark: SparkSession, base_dir: str, names=FEED_NAMES) -> list[Dat
     return [read_feed(spark, base_dir, n) for n in names]
 
 
-def _stream_path(base_dir: str, name: str) -> str:
+def table_glob(base_dir: str, name: str) -> str:
     # A file stream source watches a folder or a glob. The bracket turns the
     # table path into a glob, which also matches a table stored as one file.
     path = table_path(base_dir, name)
@@ -51,7 +51,7 @@ def stream_feed(
     reader = spark.readStream.schema(schema or FEED_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(base_dir, name))
+    return reader.parquet(table_glob(base_dir, name))
 
 
 def stream_feeds(spark: SparkSession, base_dir: str, names=FEED_NAMES, max_files_per_trigger=None) -> list[DataFrame]:
@@ -63,4 +63,4 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, schema: T.Struct
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(base_dir, name))
+    return reader.parquet(table_glob(base_dir, name))

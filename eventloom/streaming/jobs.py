@@ -20,7 +20,8 @@ from eventloom.operators.records import parse_records, quarantine_reasons, telem
 from eventloom.plans.backfill import JSON_COLUMNS, JSON_SEQ
 from eventloom.schemas import RECORD_SCHEMA, UNION_COLUMNS
 from eventloom.session import fresh_path
-from eventloom.sources.feeds import stream_feeds, stream_table
+from eventloom.sources.feeds import stream_feeds, table_glob
+from eventloom.sources.records import read_record_stream
 from eventloom.streaming.merge import (
     buffered_windows, distinct_count_stream, drop_late, merge_feeds_stream, merge_stream, with_event_watermark,
 )
@@ -163,7 +164,8 @@ def record_stream(spark: SparkSession, base_dir: str, start_at: str | None = Non
     ``start_at`` (an instant) starts the stream at records that reached it
     from then on; by default it starts at the earliest record.
     """
-    stream = stream_table(spark, base_dir, "feed_json", RECORD_SCHEMA, max_files_per_trigger)
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    stream = read_record_stream(spark, "parquet", options, table_glob(base_dir, "feed_json"), RECORD_SCHEMA)
     if start_at is not None:
         stream = stream.where(F.col("arrival_ts") >= F.to_timestamp(F.lit(start_at)))
     return stream
