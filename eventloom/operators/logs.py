@@ -78,25 +78,21 @@ def log_window_sizes(logs: DataFrame, n: int = 2000) -> DataFrame:
     return ordered_limit(rows, ["log_ts", "log_seq"], n, ["log_ts", "message"])
 
 
-def _distinct_lines(logs: DataFrame) -> DataFrame:
-    # The shipper re-sends lines as exact copies under the same log_seq.
-    return logs.where(F.col("message").isNotNull()).dropDuplicates(["log_seq"])
-
-
 def log_input_output_diff(logs: DataFrame) -> DataFrame:
     """Input lines whose ``(vin, eventTime)`` appears on no output line.
 
     These are rows dropped as late, or rows whose output line never shows.
+    Shipper copies share ``log_seq`` and are exact, so a hash ``distinct``
+    over the few parsed columns removes them after the filter.
     """
-    lines = _distinct_lines(logs)
     fin = extract_fields(F.col("message"), "eventTime={eventTime}, vin={vin}, ")
-    inputs = lines.where(F.col("message").contains(INPUT_MARKER)).select(
+    inputs = logs.where(F.col("message").contains(INPUT_MARKER)).select(
         "log_seq", "log_ts", fin["vin"].alias("vin"), integer_or_null(fin["eventTime"]).alias("eventTime")
-    ).where(F.col("eventTime").isNotNull())
+    ).where(F.col("eventTime").isNotNull()).distinct()
     fout = extract_fields(F.col("message"), "eventTime={eventTime}, cnt={cnt}, vin={vin}, ")
-    outputs = lines.where(F.col("message").contains(OUTPUT_MARKER)).select(
+    outputs = logs.where(F.col("message").contains(OUTPUT_MARKER)).select(
         fout["vin"].alias("vin"), integer_or_null(fout["eventTime"]).alias("eventTime")
-    ).where(F.col("eventTime").isNotNull())
+    ).where(F.col("eventTime").isNotNull()).distinct()
     return inputs.join(outputs, on=["vin", "eventTime"], how="left_anti").select("log_seq", "log_ts", "vin", "eventTime")
 
 
@@ -131,7 +127,8 @@ def log_parse_all(logs: DataFrame) -> DataFrame:
     is_tap = F.lit(False)
     for m in TAP_MARKERS:
         is_tap = is_tap | F.col("message").startswith(f"{m}: +I{{")
-    taps = logs.where(is_tap).dropDuplicates(["log_seq"])
+    # Shipper copies are exact: a hash distinct drops them.
+    taps = logs.where(is_tap).select("log_seq", "log_ts", "level", "message").distinct()
     body = F.expr("substr(message, instr(message, '{') + 1)")
     names = F.regexp_extract_all(body, F.lit(_PAIR_REGEX), 1)
     values = F.regexp_extract_all(body, F.lit(_PAIR_REGEX), 2)

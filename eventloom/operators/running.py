@@ -37,7 +37,8 @@ def running_distance(df: DataFrame, keys=("vin", "source"), order=("eventTime",
 # are folded in order to get each chunk's starting level; the level of a row
 # is then its prefix applied to its chunk's start.
 
-_PREFIX_SCHEMA = "_k string, _chunk bigint, _t bigint, _id bigint, _a bigint, _l bigint, _h bigint"
+_PREFIX_SCHEMA = ("_k string, _chunk bigint, _t bigint, _id bigint, _a bigint, _l bigint, _h bigint, "
+                  "_ta bigint, _tl bigint, _th bigint")
 _START_SCHEMA = "_k string, _chunk bigint, _start bigint"
 
 
@@ -55,9 +56,10 @@ def _prefix_function(lo: int, hi: int):
             out_a.append(a)
             out_l.append(l)
             out_h.append(h)
+        # The chunk's own total (its last prefix) rides along on every row.
         return pd.DataFrame({"_k": pdf["_k"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(),
                              "_t": pdf["_t"].to_numpy(), "_id": pdf["_id"].to_numpy(),
-                             "_a": out_a, "_l": out_l, "_h": out_h})
+                             "_a": out_a, "_l": out_l, "_h": out_h, "_ta": a, "_tl": l, "_th": h})
     return prefixes
 
 
@@ -88,11 +90,10 @@ def bounded_running_total(df: DataFrame, key: str = "vin", order=("eventTime", "
                        F.col(delta).alias("_d"))
     base, _ = assign_chunks(base, ["_k"], "_t", rows_per_chunk)
     prefixes = base.groupBy("_k", "_chunk").applyInPandas(_prefix_function(lo, hi), _PREFIX_SCHEMA)
-    # A chunk's total is the prefix of its last row in (time, id) order; the
-    # rows are already grouped by chunk, so this needs no further shuffle.
+    # One row per chunk, combined map-side: only chunk totals are shuffled.
     totals = prefixes.groupBy("_k", "_chunk").agg(
-        F.max_by(F.struct("_a", "_l", "_h"), F.struct("_t", "_id")).alias("_tot")
-    ).select("_k", "_chunk", "_tot.*")
+        F.max("_ta").alias("_a"), F.max("_tl").alias("_l"), F.max("_th").alias("_h")
+    )
     starts = totals.groupBy("_k").applyInPandas(_fold_function(start), _START_SCHEMA)
     leveled = prefixes.join(starts, on=["_k", "_chunk"], how="left")
     level = F.least(F.col("_h"), F.greatest(F.col("_l"), F.col("_start") + F.col("_a"))).cast("int")
