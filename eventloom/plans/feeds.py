@@ -233,3 +233,8 @@ def merge_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_path(spark, "audited-merge")
     audit_merge_job(spark, base_dir, f"{root}/audit", f"{root}/timeline")
     return spark.read.parquet(f"{root}/audit").select("log_seq", "log_ts", "level", "task", "message")
+
+
+def late_rows_job(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write the rows a streaming merge would drop as late to a side table."""
+    write_table(late_row_report(spark, base_dir), out_path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventloom.functions.jsonfields import parse_record, typed_field
 from eventloom.operators import records as ops
@@ -10,7 +11,7 @@ from eventloom.operators.conform import event_time_assign as _event_time_assign
 from eventloom.plans import backfill
 from eventloom.session import fresh_path
 from eventloom.sources.feeds import read_table
-from pyspark.sql import functions as F
+from eventloom.sources.sinks import write_table
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,3 +52,8 @@ def merge_ordered_json_backfill(spark: SparkSession, base_dir: str) -> DataFrame
     out = fresh_path(spark, "json-timeline")
     quarantine = fresh_path(spark, "json-quarantine")
     return backfill.json_backfill(spark, base_dir, out, quarantine)
+
+
+def quarantine_records_job(spark: SparkSession, base_dir: str, quarantine_path: str) -> None:
+    """Append the records that cannot become telemetry rows to the quarantine table."""
+    write_table(json_corrupt_quarantine(spark, base_dir), quarantine_path, mode="append")
