@@ -120,6 +120,6 @@ def json_backfill(spark: SparkSession, base_dir: str, out_path: str, quarantine_
     """Reprocess stored JSON records into the timeline table; rejected records go to quarantine."""
     records = read_table(spark, base_dir, "feed_json")
     write_table(quarantine_reasons(records).select("record_id", "shard", "arrival_ts", "value", "reason"),
-                quarantine_path)
+                quarantine_path, mode="append")
     write_timeline(merge_records(records, size_ms), out_path)
     return read_timeline(spark, out_path).select(*JSON_COLUMNS)

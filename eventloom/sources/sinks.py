@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
+def write_table(df: DataFrame, path: str, mode: str = "error", partition_by: list[str] | None = None,
                 dynamic_overwrite: bool = False) -> None:
     """Write ``df`` as a Parquet table.
 
-    With ``dynamic_overwrite`` only the partitions present in ``df`` are
-    replaced, so other partitions of an existing table stay as they are.
+    By default the table must not exist yet; ``mode="append"`` adds to it.
+    With ``mode="overwrite"`` and ``dynamic_overwrite`` only the partitions
+    present in ``df`` are replaced, so other partitions stay as they are.
     """
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
