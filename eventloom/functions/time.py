@@ -70,17 +70,20 @@ def strict_clock_timestamp(text: Column) -> Column:
     )
 
 
-# The legacy lenient parser: each number may have any count of digits, the
-# fraction is a count of milliseconds, and out-of-range fields roll over.
-_LENIENT_REGEX = r"^([0-9]+)-([0-9]+)-([0-9]+)T([0-9]+):([0-9]+):([0-9]+)\.([0-9]+)"
+# The legacy lenient parser: each number may have any count of digits and
+# leading spaces or tabs, the fraction is a count of milliseconds, and
+# out-of-range fields roll over.
+_N = r"[ \t]*([0-9]+)"
+_LENIENT_REGEX = "^" + _N + "-" + _N + "-" + _N + "T" + _N + ":" + _N + ":" + _N + r"\." + _N
 
 
 def lenient_clock_timestamp(text: Column) -> Column:
     """Parse clock text the way a lenient ``yyyy-MM-dd'T'HH:mm:ss.SSSSSS`` parser does.
 
     The fraction digits are read as a number of milliseconds (``.123456`` is
-    123.456 s), impossible dates roll over (30 February becomes 2 March), and
-    text after the fraction is ignored. Read as UTC. Other text gives null.
+    123.456 s), impossible dates roll over (30 February becomes 2 March),
+    spaces before a number are skipped and text after the fraction is
+    ignored. Read as UTC. Other text gives null.
     """
     ok = text.rlike(_LENIENT_REGEX)
 

@@ -85,7 +85,7 @@ CLOCK = [
     ("2022-04-01T12:00:00.000000Z", None, "2022-04-01T12:00:00"),
     ("2022-02-30T12:00:00.000000", None, "2022-03-02T12:00:00"),
     ("2022-04-01T12:00:00", None, None),
-    (" 2022-04-01T12:00:00.5", None, None),
+    (" 2022-04-01T12:00:00.5", None, "2022-04-01T12:00:00.005000"),
     ("junk", None, None),
     (None, None, None),
 ]
