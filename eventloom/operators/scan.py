@@ -60,7 +60,9 @@ def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk
         .select(
             *keys,
             "_lo",
-            F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * rows_per_chunk / F.col("_n")))
+            # In doubles: the span times the chunk size can exceed a long.
+            F.greatest(F.lit(1.0), F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double")
+                                          * F.lit(float(rows_per_chunk)) / F.col("_n")))
             .cast("bigint").alias("_width"),
         )
     )

@@ -116,3 +116,13 @@ def test_bounded_running_total_matches_loop(spark, chunk):
 def test_clamp_is_not_a_clamped_sum():
     rows = [(0, "a", 0, 60), (1, "a", 1, -30)]
     assert _clamp_loop(rows)[1] == 70  # 50 -> 100 (clamped) -> 70; a clamped sum would give 80
+
+
+def test_hot_key_split_on_large_order_values(spark):
+    # Sequence numbers near 1.7e17, as ingest sequences built from clock readings are.
+    base = 171_495_368_844_634_900
+    rows = [(base + i * 4_000_000_000_000_003, "HOT" if i % 3 else "v1", "CAN", 1000 + (i * 7919) % 5000, 5) for i in range(300)]
+    df = spark.createDataFrame(rows, FEED)
+    got = {r.source: (r.rows, r.out_of_order) for r in out_of_order_rows(df, rows_per_chunk=10).collect()}
+    want = {r.source: (r.rows, r.out_of_order) for r in out_of_order_rows(df, rows_per_chunk=10_000).collect()}
+    assert got == want
