@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed jobs in ``eventloom.plans.feeds``.
+"""Result SQL (DuckDB dialect): what the feed jobs in ``eventloom.plans.feeds`` return.
 
 Each constant states, over the stored tables registered as views under their
 own names, what the job of the same name returns. The tests run both and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the job-log queries in ``eventloom.plans.logs``."""
+"""Result SQL (DuckDB dialect): what the job-log queries in ``eventloom.plans.logs`` return."""
 
 _IN = "sourceType=(.*?), eventTime=(.*?), vin=(.*?), source=(.*?), "
 _OUT = "sourceType=(.*?), windowStart=(.*?), eventTime=(.*?), cnt=(.*?), vin=(.*?), source=(.*?), "

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the raw JSON record jobs in ``eventloom.plans.records``."""
+"""Result SQL (DuckDB dialect): what the raw JSON record jobs in ``eventloom.plans.records`` return."""
 
 from eventloom.plans.feeds_sql import _STRICT
 

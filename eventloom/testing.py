@@ -1,4 +1,4 @@
-"""Helpers to compare a job's result with reference SQL run by DuckDB.
+"""Helpers to compare a job's result with the SQL statement of that result, run by DuckDB.
 
 Used by the test suite: the stored tables are registered in DuckDB as views
 under their own names, the SQL runs there, and both results are compared as

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same stored tables."""
+"""Each job against the SQL statement of its result, run by DuckDB over the same stored tables."""
 
 import pytest
 
@@ -53,7 +53,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_result_sql(spark, sf001, name):
     job, sql = CASES[name]
     ok, msg = compare(job(spark, sf001), sf001, sql)
     assert ok, msg
@@ -64,7 +64,7 @@ ODD_CASES = sorted(CASES)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_result_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     ok, msg = compare(job(spark, odd_dir), odd_dir, sql)
     assert ok, msg
