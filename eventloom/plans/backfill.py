@@ -1,8 +1,9 @@
 """Backfill jobs for the merged timeline table.
 
-The timeline table is Parquet, partitioned by the UTC day of ``windowStart``
-(``day``), so a replay of one day or an upsert rewrites only the partitions
-it touches (dynamic partition overwrite) and leaves the others alone.
+The timeline table is Parquet, partitioned by the UTC day and hour of
+``windowStart`` (``day``, ``hour``), so a replay of one day or an upsert
+rewrites only the partitions it touches (dynamic partition overwrite) and
+leaves the others alone.
 """
 
 from __future__ import annotations
@@ -18,11 +19,17 @@ from eventloom.sources.feeds import read_feeds, read_table
 from eventloom.sources.sinks import write_table
 
 DAY_MS = 86_400_000
-PARTITION = "day"
+HOUR_MS = 3_600_000
+PARTITIONS = ["day", "hour"]
 
 
 def with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION, F.to_date(F.timestamp_millis(F.col("windowStart"))))
+    """Add the partition columns: UTC day and hour of ``windowStart``, whatever the session time zone."""
+    ws = F.col("windowStart")
+    return df.withColumns({
+        "day": F.date_from_unix_date(F.floor(ws / DAY_MS).cast("int")),
+        "hour": F.pmod(F.floor(ws / HOUR_MS), F.lit(24)).cast("int"),
+    })
 
 
 def merged_feeds(spark: SparkSession, base_dir: str, size_ms: int = 100, where=None) -> DataFrame:
@@ -38,11 +45,11 @@ def write_timeline(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
     Only the days present in ``df`` are replaced.
     """
-    write_table(with_day(df), path, mode=mode, partition_by=[PARTITION], dynamic_overwrite=True)
+    write_table(with_day(df), path, mode=mode, partition_by=PARTITIONS, dynamic_overwrite=True)
 
 
 def read_timeline(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(PARTITION)
+    return spark.read.parquet(path).drop(*PARTITIONS)
 
 
 def merge_job(spark: SparkSession, base_dir: str, out_path: str, size_ms: int = 100) -> None:
@@ -73,20 +80,20 @@ def upsert_windows(spark: SparkSession, new_rows: DataFrame, table_path: str, si
     Every ``(vin, windowStart)`` group touched by a new valid row is rebuilt
     from the table's rows of that group plus the new rows (the table holds
     each millisecond's last arrival so far, so this equals a merge of all
-    rows); other groups are kept. Only the days holding touched groups are
+    rows); other groups are kept. Only the hours holding touched groups are
     rewritten. Running it again with the same rows changes nothing.
     """
     ensure_checkpoint_dir(spark)
-    current = read_timeline(spark, table_path)
-    columns = columns or [c for c in current.columns if c not in ("windowStart", "cnt")]
+    table = spark.read.parquet(table_path)
+    columns = columns or [c for c in table.columns if c not in ("windowStart", "cnt", *PARTITIONS)]
     fresh = valid_rows(new_rows).select(*columns)
     fresh = fresh.withColumn("windowStart", F.col("eventTime") - F.pmod("eventTime", F.lit(size_ms)))
     touched = fresh.select("vin", "windowStart").distinct()
-    days = with_day(touched).select(PARTITION).distinct()
+    hours = with_day(touched).select(*PARTITIONS).distinct()
 
-    # Rows of the touched days, split into untouched groups (kept as they are)
-    # and touched groups (merged again with the new rows).
-    in_days = with_day(current).join(days, on=PARTITION, how="left_semi").drop(PARTITION)
+    # Rows of the touched hours (partitions pruned by the join), split into
+    # untouched groups (kept as they are) and touched groups (merged again).
+    in_days = table.join(hours, on=PARTITIONS, how="left_semi").drop(*PARTITIONS)
     kept = in_days.join(touched, on=["vin", "windowStart"], how="left_anti")
     old = in_days.join(touched, on=["vin", "windowStart"], how="left_semi").select(*columns)
     remerged = merge_ordered(old.unionByName(fresh.drop("windowStart")), size_ms, validate=False)

@@ -15,6 +15,7 @@ def test_replay_overwrites_only_its_day(spark, sf001, scratch):
     backfill.merge_job(spark, sf001, path)
     before = spark.read.parquet(path)
     other_days = before.where(F.col("day") != F.lit("2024-05-07")).collect()
+    assert before.select("day", "hour").distinct().count() > 24
     replayed = backfill.replay_range(spark, sf001, path, *DAY)
     after = spark.read.parquet(path)
     assert sorted(map(tuple, after.where(F.col("day") != F.lit("2024-05-07")).collect())) == sorted(map(tuple, other_days))
