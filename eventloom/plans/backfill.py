@@ -93,9 +93,10 @@ def upsert_windows(spark: SparkSession, new_rows: DataFrame, table_path: str, si
 
     # Rows of the touched hours (partitions pruned by the join), split into
     # untouched groups (kept as they are) and touched groups (merged again).
-    in_days = table.join(hours, on=PARTITIONS, how="left_semi").drop(*PARTITIONS)
-    kept = in_days.join(touched, on=["vin", "windowStart"], how="left_anti")
-    old = in_days.join(touched, on=["vin", "windowStart"], how="left_semi").select(*columns)
+    in_hours = table.join(hours, on=PARTITIONS, how="left_semi").drop(*PARTITIONS)
+    tagged = in_hours.join(touched.withColumn("_touched", F.lit(True)), on=["vin", "windowStart"], how="left")
+    kept = tagged.where(F.col("_touched").isNull()).drop("_touched")
+    old = tagged.where(F.col("_touched")).select(*columns)
     remerged = merge_ordered(old.unionByName(fresh.drop("windowStart")), size_ms, validate=False)
     result = kept.unionByName(remerged.select(*kept.columns))
     # The table is read and rewritten by the same job: cut the lineage first.
