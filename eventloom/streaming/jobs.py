@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.functions.time import duration_ms
 from eventloom.operators.audit import audit_lines, output_audit_tap, stage_audit_tap
@@ -25,7 +26,7 @@ from eventloom.sources.records import read_record_stream
 from eventloom.streaming.merge import (
     buffered_windows, distinct_count_stream, drop_late, merge_feeds_stream, merge_stream, with_event_watermark,
 )
-from eventloom.streaming.runner import read_batches, run_available, write_batch
+from eventloom.streaming.runner import await_all, read_batches, run_available, start_available, write_batch
 
 
 @dataclass(frozen=True)
@@ -53,21 +54,21 @@ def _feeds(spark: SparkSession, base_dir: str, settings: MergeSettings) -> list[
     return stream_feeds(spark, base_dir, max_files_per_trigger=settings.max_files_per_trigger)
 
 
-def _tap_input(spark: SparkSession, feeds: list[DataFrame], audit_path: str, checkpoint: str) -> None:
-    """Append an audit line for every row entering the window stage."""
+def _tap_input(spark: SparkSession, feeds: list[DataFrame], audit_path: str, checkpoint: str) -> StreamingQuery:
+    """Start appending an audit line for every row entering the window stage."""
     lines = stage_audit_tap(union_streams(*feeds))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(audit_lines(batch, "WARN", "Watermarking", "seq"), f"{audit_path}/stage=input", batch_id)
 
-    run_available(lines, checkpoint, on_batch=on_batch)
+    return start_available(lines, checkpoint, on_batch=on_batch)
 
 
 def _merge_job(spark: SparkSession, base_dir: str, settings: MergeSettings, per_feed_watermark: bool,
                name: str) -> DataFrame:
     root = fresh_path(spark, name)
     table, audit = f"{root}/timeline", f"{root}/audit"
-    _tap_input(spark, _feeds(spark, base_dir, settings), audit, f"{root}/checkpoint-tap")
+    tap = _tap_input(spark, _feeds(spark, base_dir, settings), audit, f"{root}/checkpoint-tap")
     merged = merge_feeds_stream(_feeds(spark, base_dir, settings), settings.size_ms, settings.delay_ms,
                                 per_feed_watermark=per_feed_watermark, columns=UNION_COLUMNS)
 
@@ -78,7 +79,8 @@ def _merge_job(spark: SparkSession, base_dir: str, settings: MergeSettings, per_
         write_batch(audit_lines(out_lines, "WARN", "Window", "seq"), f"{audit}/stage=output", batch_id)
         batch.unpersist()
 
-    run_available(merged, f"{root}/checkpoint", on_batch=on_batch)
+    # The tap and the merge run side by side, each with its own checkpoint.
+    await_all(tap, start_available(merged, f"{root}/checkpoint", on_batch=on_batch))
     return read_batches(spark, table).select(*MERGED_COLUMNS)
 
 
@@ -188,11 +190,12 @@ def merge_ordered_json_stream(spark: SparkSession, base_dir: str, start_at: str
     """Raw records validated and merged into ordered, numbered vehicle windows; rejects quarantined."""
     root = fresh_path(spark, "json-merge-stream")
     rejected = quarantine_reasons(record_stream(spark, base_dir, start_at))
-    run_available(rejected.select("record_id", "shard", "arrival_ts", "value", "reason"),
-                  f"{root}/checkpoint-quarantine", output_path=f"{root}/quarantine")
+    quarantine = start_available(rejected.select("record_id", "shard", "arrival_ts", "value", "reason"),
+                                 f"{root}/checkpoint-quarantine", output_path=f"{root}/quarantine")
     rows = telemetry_from_records(record_stream(spark, base_dir, start_at))
     cols = [c for c in JSON_COLUMNS if c not in ("windowStart", "cnt")]
     merged = merge_stream(with_event_watermark(rows.select(*cols), settings.delay_ms), settings.size_ms,
                           seq=JSON_SEQ, columns=cols)
-    run_available(merged.select(*JSON_COLUMNS), f"{root}/checkpoint", output_path=f"{root}/out")
+    await_all(quarantine, start_available(merged.select(*JSON_COLUMNS), f"{root}/checkpoint",
+                                          output_path=f"{root}/out"))
     return spark.read.parquet(f"{root}/out").select(*JSON_COLUMNS)

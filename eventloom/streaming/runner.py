@@ -18,10 +18,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def run_available(stream: DataFrame, checkpoint: str, output_path: str | None = None,
-                  on_batch: Callable[[DataFrame, int], None] | None = None, output_mode: str = "append",
-                  fmt: str = "parquet", name: str | None = None, once: bool = False) -> StreamingQuery:
-    """Process everything available now, in micro-batches, then stop.
+def start_available(stream: DataFrame, checkpoint: str, output_path: str | None = None,
+                    on_batch: Callable[[DataFrame, int], None] | None = None, output_mode: str = "append",
+                    fmt: str = "parquet", name: str | None = None, once: bool = False) -> StreamingQuery:
+    """Start processing everything available now, in micro-batches; the query stops by itself.
 
     Either ``output_path`` (a file sink, exactly once through its own log)
     or ``on_batch`` (called per batch; it must be idempotent per batch id), or
@@ -37,11 +37,21 @@ def run_available(stream: DataFrame, checkpoint: str, output_path: str | None =
         writer = writer.format(fmt).option("path", output_path)
     else:
         writer = writer.format(fmt)
-    query = writer.start()
+    return writer.start()
+
+
+def run_available(stream: DataFrame, checkpoint: str, **kwargs) -> StreamingQuery:
+    """``start_available`` and wait until the query has processed everything."""
+    query = start_available(stream, checkpoint, **kwargs)
     query.awaitTermination()
     return query
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """A table written per batch (see ``write_batch``), without the batch column."""
     return spark.read.parquet(path).drop("batch")
