@@ -31,14 +31,14 @@ def plain_double(c: Column) -> Column:
     """Shortest round-trip decimal of a double, in plain notation.
 
     The decimal cast keeps the digits of the shortest representation and
-    writes them without an exponent; trailing zeros are then removed, keeping
-    one digit after the point. Magnitudes beyond 1e18 keep Spark's own text.
+    writes them without an exponent; trailing zeros are then trimmed, keeping
+    one digit after the point. NaN, infinities and magnitudes beyond 1e18
+    keep Spark's own text.
     """
-    dec = c.cast(T.DecimalType(38, 20)).cast("string")
-    trimmed = F.regexp_replace(dec, r"0+$", "")
+    dec = c.try_cast(T.DecimalType(38, 20)).cast("string")
+    trimmed = F.rtrim(dec, F.lit("0"))
     plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    special = F.isnan(c) | (F.abs(c) == float("inf"))
-    return F.when(c.isNull(), F.lit(None)).when(special | dec.isNull(), c.cast("string")).otherwise(plain)
+    return F.when(dec.isNull(), c.cast("string")).otherwise(plain)
 
 
 def value_text(df: DataFrame, name: str) -> Column:
