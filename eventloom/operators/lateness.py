@@ -121,9 +121,19 @@ def window_close_latency(df: DataFrame, delay_ms: int = MERGE_DELAY_MS, size_ms:
         "first", F.lit(None).cast("struct<s:bigint,a:timestamp>")
     )
     table = firsts.unionByName(thresholds).groupBy("bucket").agg(F.min("first").alias("first"))
+    # Buckets lie between the earliest row's bucket and the latest threshold;
+    # that span bounds the table's size, so the chunks are sized without
+    # building the table twice.
+    span = valid.agg(F.min(time).alias("lo"), F.max(time).alias("hi")).first()
+    if span["lo"] is None:
+        stats = (1, 0, 0)
+    else:
+        first_bucket = span["lo"] - (span["lo"] - off) % size_ms
+        last_bucket = span["hi"] - span["hi"] % size_ms + size_ms + delay_ms
+        stats = ((last_bucket - first_bucket) // size_ms + 1, -last_bucket, -first_bucket)
     # Running min from the latest bucket backwards: order by the negated bucket.
     suffix = running_aggregate(table.withColumn("_neg", -F.col("bucket")), keys=[], order=["_neg"],
-                               value="first", op="min", out="close", rows_per_chunk=rows_per_chunk)
+                               value="first", op="min", out="close", rows_per_chunk=rows_per_chunk, stats=stats)
     closes = suffix.select(F.col("bucket").alias("threshold"), F.col("close.a").alias("close_arrival"))
     out = windows.join(closes, on="threshold", how="left")
     wait = F.unix_micros("close_arrival") / F.lit(1000.0) - (F.col("windowStart") + size_ms)

@@ -33,18 +33,22 @@ _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                   name: str = "_chunk", broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                  min_chunks: int | None = None) -> tuple[DataFrame, bool]:
+                  min_chunks: int | None = None, stats: tuple[int, int, int] | None = None) -> tuple[DataFrame, bool]:
     """Add ``name``: a chunk id that never decreases along ``order_col`` within a key.
 
     Rows with equal key and order value always share a chunk. Returns the
     frame and whether any key was split (if not, every chunk id is 0). With no
     keys the table is always split, into at least ``min_chunks`` ranges
-    (default: the cluster's parallelism), so the scan runs in parallel.
+    (default: the cluster's parallelism), so the scan runs in parallel;
+    ``stats`` may give ``(rows, lowest, highest)`` order values when the
+    caller knows them (or bounds them) more cheaply than a pass over ``df``.
     """
     o = F.col(order_col)
     if not keys:
-        stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(o).alias("lo"), F.max(o).alias("hi")).first()
-        n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+        if stats is None:
+            row = df.agg(F.count(F.lit(1)).alias("n"), F.min(o).alias("lo"), F.max(o).alias("hi")).first()
+            stats = (row["n"], row["lo"], row["hi"])
+        n, lo, hi = stats
         if lo is None:
             lo, hi, n = 0, 0, 1
         if min_chunks is None:
@@ -77,7 +81,8 @@ def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk
 
 def running_aggregate(df: DataFrame, keys, order, value: Column | str, op: str, out: str,
                       exclusive: bool = False, dedup_on: str | None = None,
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, min_chunks: int | None = None) -> DataFrame:
+                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, min_chunks: int | None = None,
+                      stats: tuple[int, int, int] | None = None) -> DataFrame:
     """Add ``out``: the running ``op`` (max, min, sum) of ``value`` along ``order`` per key.
 
     ``exclusive`` leaves the row itself out (rows strictly before it).
@@ -87,7 +92,8 @@ def running_aggregate(df: DataFrame, keys, order, value: Column | str, op: str,
     keys, order = list(keys), [order] if isinstance(order, str) else list(order)
     agg = _AGGS[op]
     val = F.col(value) if isinstance(value, str) else value
-    df, chunked = assign_chunks(df.withColumn("_val", val), keys, order[0], rows_per_chunk, min_chunks=min_chunks)
+    df, chunked = assign_chunks(df.withColumn("_val", val), keys, order[0], rows_per_chunk, min_chunks=min_chunks,
+                                stats=stats)
     part = [*keys, "_chunk"] if chunked else keys
     w = Window.partitionBy(*part).orderBy(*order)
     if dedup_on:
