@@ -64,9 +64,14 @@ def _tap_input(spark: SparkSession, feeds: list[DataFrame], audit_path: str, che
     return start_available(lines, checkpoint, on_batch=on_batch)
 
 
+def _root(spark: SparkSession, root: str | None, name: str) -> str:
+    """Where a job keeps its output and checkpoints: the caller's folder (to resume), else a new one."""
+    return root.rstrip("/") if root else fresh_path(spark, name)
+
+
 def _merge_job(spark: SparkSession, base_dir: str, settings: MergeSettings, per_feed_watermark: bool,
-               name: str) -> DataFrame:
-    root = fresh_path(spark, name)
+               name: str, root: str | None) -> DataFrame:
+    root = _root(spark, root, name)
     table, audit = f"{root}/timeline", f"{root}/audit"
     tap = _tap_input(spark, _feeds(spark, base_dir, settings), audit, f"{root}/checkpoint-tap")
     merged = merge_feeds_stream(_feeds(spark, base_dir, settings), settings.size_ms, settings.delay_ms,
@@ -74,36 +79,46 @@ def _merge_job(spark: SparkSession, base_dir: str, settings: MergeSettings, per_
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch, table, batch_id)
-        out_lines = output_audit_tap(batch, carry=("seq",))
-        write_batch(audit_lines(out_lines, "WARN", "Window", "seq"), f"{audit}/stage=output", batch_id)
-        batch.unpersist()
+        try:
+            write_batch(batch, table, batch_id)
+            out_lines = output_audit_tap(batch, carry=("seq",))
+            write_batch(audit_lines(out_lines, "WARN", "Window", "seq"), f"{audit}/stage=output", batch_id)
+        finally:
+            batch.unpersist()
 
     # The tap and the merge run side by side, each with its own checkpoint.
     await_all(tap, start_available(merged, f"{root}/checkpoint", on_batch=on_batch))
     return read_batches(spark, table).select(*MERGED_COLUMNS)
 
 
-def merge_ordered_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT) -> DataFrame:
-    """The streaming merge job, watermark set once after the union; taps go to the audit log."""
-    return _merge_job(spark, base_dir, settings, per_feed_watermark=False, name="merge-stream")
+def merge_ordered_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                         root: str | None = None) -> DataFrame:
+    """The streaming merge job, watermark set once after the union; taps go to the audit log.
+
+    ``root`` holds the timeline table, the audit log and the checkpoints;
+    running again on the same ``root`` resumes where the last run stopped.
+    """
+    return _merge_job(spark, base_dir, settings, False, "merge-stream", root)
 
 
-def merge_ordered_feed_watermark(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT) -> DataFrame:
+def merge_ordered_feed_watermark(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                                 root: str | None = None) -> DataFrame:
     """The streaming merge with a watermark on each feed, so a lagging feed keeps its rows."""
-    return _merge_job(spark, base_dir, settings, per_feed_watermark=True, name="merge-feed-watermark")
+    return _merge_job(spark, base_dir, settings, True, "merge-feed-watermark", root)
 
 
-def union_streams_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT) -> DataFrame:
+def union_streams_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                         root: str | None = None) -> DataFrame:
     """The three feed streams united by name, appended to a table."""
-    root = fresh_path(spark, "union-stream")
+    root = _root(spark, root, "union-stream")
     run_available(union_streams(*_feeds(spark, base_dir, settings)), f"{root}/checkpoint", output_path=f"{root}/out")
     return spark.read.parquet(f"{root}/out").select(*UNION_COLUMNS)
 
 
-def drain_sink_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT) -> DataFrame:
-    """Consume the united feed stream, store nothing, and observe the rows consumed."""
-    root = fresh_path(spark, "drain-stream")
+def drain_sink_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                      root: str | None = None) -> DataFrame:
+    """Consume the united feed stream, store nothing, and observe the rows consumed in this run."""
+    root = _root(spark, root, "drain-stream")
     observed = union_streams(*_feeds(spark, base_dir, settings)).observe("drained", F.count(F.lit(1)).alias("rows"))
     query = run_available(observed, f"{root}/checkpoint", fmt="noop")
     total = 0
@@ -114,9 +129,10 @@ def drain_sink_stream(spark: SparkSession, base_dir: str, settings: MergeSetting
     return spark.createDataFrame([(total,)], "rows bigint")
 
 
-def late_data_drop(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT) -> DataFrame:
+def late_data_drop(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                   root: str | None = None) -> DataFrame:
     """Pass feed rows whose window is still open under the watermark; drop the others."""
-    root = fresh_path(spark, "late-drop")
+    root = _root(spark, root, "late-drop")
     kept = drop_late(union_streams(*_feeds(spark, base_dir, settings)), settings.size_ms, settings.delay_ms)
     run_available(kept.select("seq", "vin", "eventTime", "windowStart"), f"{root}/checkpoint", output_path=f"{root}/out")
     return spark.read.parquet(f"{root}/out").select("seq", "vin", "eventTime", "windowStart")
@@ -129,9 +145,10 @@ def _watermarked_union(spark: SparkSession, base_dir: str, settings: MergeSettin
     return with_event_watermark(united, settings.delay_ms)
 
 
-def window_sort_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT) -> DataFrame:
+def window_sort_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                       root: str | None = None) -> DataFrame:
     """Each closed vehicle window's survivors in time order, appended once per window."""
-    root = fresh_path(spark, "sort-stream")
+    root = _root(spark, root, "sort-stream")
     rows = _watermarked_union(spark, base_dir, settings).select("vin", "eventTime", "seq", "_event_ts")
     windows = buffered_windows(rows, settings.size_ms, payload=[])
     out = windows.select("vin", "windowStart", F.transform("_kept", lambda x: x["eventTime"]).alias("event_times"),
@@ -140,17 +157,19 @@ def window_sort_stream(spark: SparkSession, base_dir: str, settings: MergeSettin
     return spark.read.parquet(f"{root}/out")
 
 
-def window_distinct_count_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT) -> DataFrame:
+def window_distinct_count_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                                 root: str | None = None) -> DataFrame:
     """Distinct event times per closed vehicle window, appended once per window."""
-    root = fresh_path(spark, "count-stream")
+    root = _root(spark, root, "count-stream")
     counts = distinct_count_stream(_watermarked_union(spark, base_dir, settings), settings.size_ms)
     run_available(counts, f"{root}/checkpoint", output_path=f"{root}/out")
     return spark.read.parquet(f"{root}/out")
 
 
-def dedup_last_wins_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT) -> DataFrame:
+def dedup_last_wins_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                           root: str | None = None) -> DataFrame:
     """Last arrival per vehicle and millisecond, emitted once its window closes."""
-    root = fresh_path(spark, "dedup-stream")
+    root = _root(spark, root, "dedup-stream")
     merged = merge_stream(_watermarked_union(spark, base_dir, settings), settings.size_ms, columns=UNION_COLUMNS)
     run_available(merged.select(*UNION_COLUMNS), f"{root}/checkpoint", output_path=f"{root}/out")
     return spark.read.parquet(f"{root}/out").select(*UNION_COLUMNS)
@@ -177,18 +196,19 @@ INGEST_COLUMNS = ["record_id", "shard", "arrival_ts", "vin", "speed", "distance"
                   "attr21", "attr31", "attr32", "sentAt", "lat", "lon", "fw", "corrupt_record"]
 
 
-def json_stream_ingest(spark: SparkSession, base_dir: str, start_at: str | None = None) -> DataFrame:
+def json_stream_ingest(spark: SparkSession, base_dir: str, start_at: str | None = None,
+                       root: str | None = None) -> DataFrame:
     """Raw records parsed into typed telemetry rows; undecodable text kept in ``corrupt_record``."""
-    root = fresh_path(spark, "json-ingest")
+    root = _root(spark, root, "json-ingest")
     typed = parse_records(record_stream(spark, base_dir, start_at))
     run_available(typed.select(*INGEST_COLUMNS), f"{root}/checkpoint", output_path=f"{root}/out")
     return spark.read.parquet(f"{root}/out").select(*INGEST_COLUMNS)
 
 
 def merge_ordered_json_stream(spark: SparkSession, base_dir: str, start_at: str | None = None,
-                              settings: MergeSettings = DEFAULT) -> DataFrame:
+                              settings: MergeSettings = DEFAULT, root: str | None = None) -> DataFrame:
     """Raw records validated and merged into ordered, numbered vehicle windows; rejects quarantined."""
-    root = fresh_path(spark, "json-merge-stream")
+    root = _root(spark, root, "json-merge-stream")
     rejected = quarantine_reasons(record_stream(spark, base_dir, start_at))
     quarantine = start_available(rejected.select("record_id", "shard", "arrival_ts", "value", "reason"),
                                  f"{root}/checkpoint-quarantine", output_path=f"{root}/quarantine")

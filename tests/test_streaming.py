@@ -146,3 +146,13 @@ def test_json_stream_ingest_and_merge(spark, sf0001):
     closed = batch.where(F.col("windowStart") + 100 <= final)
     got = merged.join(closed.select("vin", "windowStart").distinct(), ["vin", "windowStart"], "left_semi")
     assert sorted(map(tuple, got.select(*closed.columns).collect())) == sorted(map(tuple, closed.collect()))
+
+
+def test_rerun_on_the_same_root_repeats_nothing(spark, sf0001, scratch):
+    first = sorted(map(tuple, jobs.merge_ordered_stream(spark, sf0001, root=f"{scratch}/m").collect()))
+    again = sorted(map(tuple, jobs.merge_ordered_stream(spark, sf0001, root=f"{scratch}/m").collect()))
+    assert again == first
+    audit = spark.read.parquet(f"{scratch}/m/audit")
+    assert audit.where("stage = 'input'").count() == feeds.union_streams(spark, sf0001).count()
+    assert jobs.drain_sink_stream(spark, sf0001, root=f"{scratch}/d").first().rows > 0
+    assert jobs.drain_sink_stream(spark, sf0001, root=f"{scratch}/d").first().rows == 0  # nothing new
