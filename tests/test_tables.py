@@ -54,3 +54,13 @@ def test_tap_passes_rows_on_unchanged(spark, sf0001, scratch):
     log = spark.read.parquet(f"{scratch}/audit")
     assert log.count() == united.count()
     assert log.select("level").distinct().collect()[0].level == "WARN"
+
+
+def test_command_line_backfill_and_replay(spark, sf0001, scratch):
+    from eventloom.__main__ import main
+
+    main(["backfill", "--base-dir", sf0001, "--out", f"{scratch}/t"])
+    main(["replay", "--base-dir", sf0001, "--out", f"{scratch}/t", "--start", "2024-05-07T00:00:00Z",
+          "--end", "2024-05-08T00:00:00Z"])
+    got = backfill.read_timeline(spark, f"{scratch}/t")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, feeds.merge_ordered(spark, sf0001).collect()))
