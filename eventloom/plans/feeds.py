@@ -15,6 +15,7 @@ from eventloom.operators.conform import (
     feed_validate as _feed_validate, keyed_tumbling_window as _keyed_window, source_conform as _conform,
     timestamp_normalize as _ts_normalize, union_streams as _union, valid_rows,
 )
+from eventloom.functions.render import WINDOW_SIZE_MARKER
 from eventloom.plans import backfill
 from eventloom.session import fresh_path
 from eventloom.sources.feeds import read_feeds, read_table
@@ -171,9 +172,9 @@ def audit_merge_job(spark: SparkSession, base_dir: str, audit_path: str, out_pat
     backfill.write_timeline(merged, out_path)
     timeline = backfill.read_timeline(spark, out_path)
     audit.append_audit(audit.output_audit_tap(timeline, carry=("seq",)), audit_path, "WARN", "Window")
-    sizes = audit.window_size_tap(rows, WINDOW_MS).join(
-        timeline.groupBy("vin", "windowStart").agg(F.max("seq").alias("seq")), on=["vin", "windowStart"]
-    )
+    # A window's largest position is its number of distinct times.
+    sizes = timeline.groupBy("vin", "windowStart").agg(F.max("cnt").alias("n"), F.max("seq").alias("seq"))
+    sizes = sizes.select("seq", F.concat(F.lit(f"{WINDOW_SIZE_MARKER}: "), F.col("n").cast("string")).alias("message"))
     audit.append_audit(sizes, audit_path, "INFO", "Window")
 
 

@@ -188,3 +188,12 @@ def test_audit_log_of_the_merge_parses_back(spark, sf0001):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     inputs = log.where(F.col("message").startswith("watermarkedStream")).count()
     assert inputs == feeds.union_streams(spark, sf0001).count()
+
+
+def test_audit_window_size_lines_match_the_size_tap(spark, sf0001):
+    from eventloom.plans import feeds
+
+    log = feeds.merge_audit_log(spark, sf0001)
+    sizes = log.where(F.col("message").startswith("ProcessWindowFunctionTreeMap")).select("message")
+    want = feeds.window_size_tap(spark, sf0001).select("message")
+    assert sizes.exceptAll(want).count() == 0 and want.exceptAll(sizes).count() == 0
