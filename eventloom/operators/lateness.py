@@ -39,7 +39,8 @@ def delivery_watermark(df: DataFrame, delay_ms: int = MERGE_DELAY_MS, size_ms: i
                        keys=("vin",), time: str = "eventTime", seq: str = "seq",
                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Valid rows with ``watermark``, ``windowStart`` and ``late`` at their delivery."""
-    rows = max_time_before(valid_rows(df, keys, time), time, seq, rows_per_chunk=rows_per_chunk)
+    cols = [seq, *keys, time, *[c for c in ("source", "arrival_ts") if c in df.columns]]
+    rows = max_time_before(valid_rows(df, keys, time).select(*cols), time, seq, rows_per_chunk=rows_per_chunk)
     wm = F.col("max_before") - F.lit(delay_ms)
     ws = window_start(time, size_ms)
     return (
@@ -81,7 +82,8 @@ def watermark_delay_sweep(df: DataFrame, delays_ms=(0, 1000, 10_000, 60_100, 300
     One scan computes the running max; every delay is one conditional count
     in the same aggregation, unpivoted at the end.
     """
-    rows = max_time_before(valid_rows(df, ("vin",), time), time, seq, rows_per_chunk=rows_per_chunk)
+    rows = max_time_before(valid_rows(df, ("vin",), time).select(seq, time, by), time, seq,
+                           rows_per_chunk=rows_per_chunk)
     wend = window_start(time, size_ms) + size_ms
     aggs = [F.count(F.lit(1)).alias("rows")]
     for d in delays_ms:
@@ -143,7 +145,9 @@ def window_close_latency(df: DataFrame, delay_ms: int = MERGE_DELAY_MS, size_ms:
 def out_of_order_rows(df: DataFrame, keys=("vin", "source"), time: str = "eventTime", seq: str = "seq",
                       by: str = "source", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per feed: valid rows, and rows delivered after a later event of the same vehicle and feed."""
-    rows = max_time_before(valid_rows(df, ("vin",), time), time, seq, keys=keys, rows_per_chunk=rows_per_chunk)
+    cols = list(dict.fromkeys([seq, *keys, time, by]))
+    rows = max_time_before(valid_rows(df, ("vin",), time).select(*cols), time, seq, keys=keys,
+                           rows_per_chunk=rows_per_chunk)
     return rows.groupBy(by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("max_before") > F.col(time), 1)).alias("out_of_order"),

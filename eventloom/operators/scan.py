@@ -86,19 +86,19 @@ def running_aggregate(df: DataFrame, keys, order, value: Column | str, op: str,
     """Add ``out``: the running ``op`` (max, min, sum) of ``value`` along ``order`` per key.
 
     ``exclusive`` leaves the row itself out (rows strictly before it).
-    ``dedup_on`` names a column whose equal values mark exact copies; copies
-    are adjacent in ``order`` and all but one are removed first.
+    ``dedup_on`` names a column whose equal values mark exact copies; the
+    rows are then collapsed to one per copy group by a hash ``distinct``
+    (map-side, before the shuffle), so pass only the columns needed.
     """
     keys, order = list(keys), [order] if isinstance(order, str) else list(order)
     agg = _AGGS[op]
     val = F.col(value) if isinstance(value, str) else value
+    if dedup_on:
+        df = df.distinct()
     df, chunked = assign_chunks(df.withColumn("_val", val), keys, order[0], rows_per_chunk, min_chunks=min_chunks,
                                 stats=stats)
     part = [*keys, "_chunk"] if chunked else keys
     w = Window.partitionBy(*part).orderBy(*order)
-    if dedup_on:
-        prev = df.withColumn("_prev", F.lag(dedup_on).over(w))
-        df = prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(dedup_on))).drop("_prev")
     frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     local = df.withColumn("_local", agg("_val").over(frame))
     if not chunked:

@@ -7,6 +7,10 @@ one sort on ``(time, seq)``: a ``lead`` over that order marks the last arrival
 of each millisecond, and ``row_number`` over the survivors reuses the same
 partitioning and order. A window spans ``size_ms`` of event time, so a
 window partition holds at most ``size_ms`` distinct times however busy the key.
+
+Exact copies (redeliveries) are collapsed first by a hash ``distinct`` that
+combines map-side, so even a row redelivered billions of times reaches the
+key shuffle once per map task.
 """
 
 from __future__ import annotations
@@ -26,6 +30,11 @@ def with_window_start(df: DataFrame, size_ms: int, time: str = "eventTime", name
     return df.withColumn(name, window_start(time, size_ms))
 
 
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """One row per group of exact copies, combined map-side before any shuffle."""
+    return df.distinct()
+
+
 def merge_ordered(df: DataFrame, size_ms: int = 100, keys=("vin",), time: str = "eventTime",
                   seq="seq", validate: bool = True) -> DataFrame:
     """Ordered, deduplicated, numbered timeline per key and tumbling window.
@@ -36,6 +45,7 @@ def merge_ordered(df: DataFrame, size_ms: int = 100, keys=("vin",), time: str =
     keys, seq = _cols(keys), _cols(seq)
     if validate:
         df = valid_rows(df, keys, time)
+    df = collapse_copies(df)
     df = with_window_start(df, size_ms, time)
     part = [*keys, "windowStart"]
     # Ordered by (time, seq), a row is the last arrival of its millisecond when
@@ -57,6 +67,7 @@ def dedup_last_wins(df: DataFrame, keys=("vin",), time: str = "eventTime", seq="
     keys, seq = _cols(keys), _cols(seq)
     if validate:
         df = valid_rows(df, keys, time)
+    df = collapse_copies(df)
     part = [*keys, time]
     w = Window.partitionBy(*part).orderBy(*[F.col(s).desc() for s in seq])
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
@@ -66,24 +77,20 @@ def dedup_losers(df: DataFrame, keys=("vin",), time: str = "eventTime", seq: str
                  source: str = "source", validate: bool = True) -> DataFrame:
     """Rows replaced by a later arrival, each with the row that replaced it.
 
-    Exact copies (same ``seq``) count once. One shuffle on ``(keys, time)``:
-    the winner comes from an unbounded window and copies from a ``lag`` over
-    the same partitioning.
+    Exact copies (same ``seq``) count once: they are collapsed map-side
+    first; the winner then comes from an unbounded window per ``(keys, time)``.
     """
     keys = _cols(keys)
     if validate:
         df = valid_rows(df, keys, time)
     part = [*keys, time]
     whole = Window.partitionBy(*part)
-    ordered = Window.partitionBy(*part).orderBy(seq)
     out = (
-        df.select(*keys, time, seq, source)
+        collapse_copies(df.select(*keys, time, seq, source))
         .withColumn("winner_seq", F.max(seq).over(whole))
         .withColumn("winner_source", F.max_by(source, seq).over(whole))
-        .withColumn("_prev", F.lag(seq).over(ordered))
     )
-    first_copy = F.col("_prev").isNull() | (F.col("_prev") != F.col(seq))
-    return out.where((F.col(seq) != F.col("winner_seq")) & first_copy).drop("_prev")
+    return out.where(F.col(seq) != F.col("winner_seq"))
 
 
 def window_sequence(df: DataFrame, size_ms: int = 100, keys=("vin",), time: str = "eventTime",
@@ -96,12 +103,12 @@ def window_sequence(df: DataFrame, size_ms: int = 100, keys=("vin",), time: str
 def _survivor_arrays(df: DataFrame, keys: list[str], time: str, seq: str, size_ms: int) -> DataFrame:
     """Per key window: survivors' ``(time, seq)`` pairs in time order, one shuffle.
 
-    The pairs are collected per window (bounded by the window's rows), sorted,
-    and the last arrival of each millisecond is kept.
+    The distinct pairs are collected per window (a set, so exact copies
+    collapse map-side), sorted, and the last arrival of each millisecond kept.
     """
     df = with_window_start(valid_rows(df, keys, time), size_ms, time)
     grouped = df.groupBy(*keys, "windowStart").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(time).alias("t"), F.col(seq).alias("s")))).alias("_pairs")
+        F.array_sort(F.collect_set(F.struct(F.col(time).alias("t"), F.col(seq).alias("s")))).alias("_pairs")
     )
     n = F.size("_pairs")
     kept = F.filter("_pairs", lambda x, i: (i == n - 1) | (F.col("_pairs")[i + 1]["t"] != x["t"]))

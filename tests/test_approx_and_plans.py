@@ -1,5 +1,7 @@
 """Approximate jobs within their error bounds, and the shape of the physical plans."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from eventloom.plans import feeds, feeds_sql
@@ -39,13 +41,19 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_merge_is_one_shuffle_and_stays_in_the_jvm(spark, sf001):
+def test_merge_collapses_copies_map_side_then_shuffles_once_on_the_window(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(feeds.merge_ordered(spark, sf001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 1
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    # The window shuffle, on top, partitions on (vin, windowStart) only.
+    assert re.search(r"hashpartitioning\(vin#\d+, windowStart#\d+L?, \d+\)", exchanges[0])
+    # Below the copy-collapsing exchange runs a partial hash aggregate in each map task.
+    lower = plan[plan.index(exchanges[1]):]
+    assert "HashAggregate" in lower
     assert plan.count("Sort [") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
 

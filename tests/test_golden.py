@@ -197,3 +197,15 @@ def test_audit_window_size_lines_match_the_size_tap(spark, sf0001):
     sizes = log.where(F.col("message").startswith("ProcessWindowFunctionTreeMap")).select("message")
     want = feeds.window_size_tap(spark, sf0001).select("message")
     assert sizes.exceptAll(want).count() == 0 and want.exceptAll(sizes).count() == 0
+
+
+def test_a_row_redelivered_thousands_of_times_counts_once(spark):
+    from eventloom.operators.lateness import watermark_bounded
+    from eventloom.operators.windows import dedup_losers
+
+    rows = [(7, "v0", 1050, 1)] * 5000 + [(3, "v0", 1050, 2), (9, "v0", 1060, 1)]
+    df = spark.createDataFrame(rows, FEED).repartition(8)
+    assert [(r.seq, r.cnt) for r in merge_ordered(df, 100).orderBy("seq").collect()] == [(7, 1), (9, 2)]
+    assert [(r.seq, r.winner_seq) for r in dedup_losers(df).collect()] == [(3, 7)]
+    wm = {r.seq: r.watermark for r in watermark_bounded(df, 0).collect()}
+    assert wm == {3: None, 7: 1050, 9: 1050}
