@@ -203,8 +203,8 @@ def test_a_row_redelivered_thousands_of_times_counts_once(spark):
     from eventloom.operators.lateness import watermark_bounded
     from eventloom.operators.windows import dedup_losers
 
-    rows = [(7, "v0", 1050, 1)] * 5000 + [(3, "v0", 1050, 2), (9, "v0", 1060, 1)]
-    df = spark.createDataFrame(rows, FEED).repartition(8)
+    rows = [(7, "v0", 1050, "CAN")] * 5000 + [(3, "v0", 1050, "IIS"), (9, "v0", 1060, "CAN")]
+    df = spark.createDataFrame(rows, "seq long, vin string, eventTime long, source string").repartition(8)
     assert [(r.seq, r.cnt) for r in merge_ordered(df, 100).orderBy("seq").collect()] == [(7, 1), (9, 2)]
     assert [(r.seq, r.winner_seq) for r in dedup_losers(df).collect()] == [(3, 7)]
     wm = {r.seq: r.watermark for r in watermark_bounded(df, 0).collect()}
