@@ -45,17 +45,17 @@ def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk
     """
     o = F.col(order_col)
     if not keys:
-        if stats is None:
-            row = df.agg(F.count(F.lit(1)).alias("n"), F.min(o).alias("lo"), F.max(o).alias("hi")).first()
-            stats = (row["n"], row["lo"], row["hi"])
-        n, lo, hi = stats
-        if lo is None:
-            lo, hi, n = 0, 0, 1
         if min_chunks is None:
             min_chunks = df.sparkSession.sparkContext.defaultParallelism
+        if stats is not None:
+            # Known span of an evenly filled order column: equal-width ranges.
+            n, lo, hi = stats
+            chunks = max(min_chunks, math.ceil(n / rows_per_chunk), 1)
+            width = max(1, math.ceil((hi - lo + 1) / chunks))
+            return df.withColumn(name, F.expr(f"(`{order_col}` - ({lo}L)) div ({width}L)")), True
+        n = df.count()
         chunks = max(min_chunks, math.ceil(n / rows_per_chunk), 1)
-        width = max(1, math.ceil((hi - lo + 1) / chunks))
-        return df.withColumn(name, F.expr(f"(`{order_col}` - ({lo}L)) div ({width}L)")), True
+        return quantile_chunks(df, order_col, chunks, name), True
 
     hot = (
         df.groupBy(*keys)
@@ -79,6 +79,32 @@ def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk
     return joined.withColumn(name, chunk).drop("_lo", "_width"), True
 
 
+def quantile_chunks(df: DataFrame, order_col: str, chunks: int, name: str = "_chunk") -> DataFrame:
+    """Cut ``order_col`` into ``chunks`` ranges of about equal row counts.
+
+    Cut points are approximate quantiles (one aggregation; a list of
+    ``chunks - 1`` values, bounded by the chunk count, comes back to the
+    driver); each row finds its range by binary search in the JVM. A burst of
+    rows in a narrow part of the order column is thus cut as finely as the
+    rest. The chunk id never decreases along the order column.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    # A single range still keys on the column, so the plan keeps a real partitioning.
+    single = F.when(F.col(order_col).isNotNull(), F.lit(0)).otherwise(F.lit(0)).cast("bigint")
+    if chunks <= 1:
+        return df.withColumn(name, single)
+    probs = [i / chunks for i in range(1, chunks)]
+    accuracy = min(1_000_000, max(10_000, 20 * chunks))
+    cuts = df.agg(F.percentile_approx(order_col, probs, accuracy).alias("q")).first()["q"] or []
+    splits = sorted({float(c) for c in cuts if c is not None})
+    if not splits:
+        return df.withColumn(name, single)
+    bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_order_value", outputCol="_bucket")
+    out = bucketizer.transform(df.withColumn("_order_value", F.col(order_col).cast("double")))
+    return out.withColumn(name, F.col("_bucket").cast("bigint")).drop("_order_value", "_bucket")
+
+
 def running_aggregate(df: DataFrame, keys, order, value: Column | str, op: str, out: str,
                       exclusive: bool = False, dedup_on: str | None = None,
                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, min_chunks: int | None = None,

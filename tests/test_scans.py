@@ -126,3 +126,15 @@ def test_hot_key_split_on_large_order_values(spark):
     got = {r.source: (r.rows, r.out_of_order) for r in out_of_order_rows(df, rows_per_chunk=10).collect()}
     want = {r.source: (r.rows, r.out_of_order) for r in out_of_order_rows(df, rows_per_chunk=10_000).collect()}
     assert got == want
+
+
+def test_quantile_chunks_cut_a_burst_finely(spark):
+    from eventloom.operators.scan import quantile_chunks
+
+    # Sequences mostly spread out, with half of all rows packed into a narrow burst.
+    seqs = [i * 1_000_000 for i in range(2000)] + [500_000_000 + i for i in range(2000)]
+    df = spark.createDataFrame([(s,) for s in seqs], "seq long")
+    sizes = [r["count"] for r in quantile_chunks(df, "seq", 16).groupBy("_chunk").count().collect()]
+    assert len(sizes) >= 12 and max(sizes) <= 2 * len(seqs) / 16
+    ordered = sorted((r.seq, r._chunk) for r in quantile_chunks(df, "seq", 16).collect())
+    assert all(a[1] <= b[1] for a, b in zip(ordered, ordered[1:]))
