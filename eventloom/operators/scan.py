@@ -53,9 +53,7 @@ def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk
             chunks = max(min_chunks, math.ceil(n / rows_per_chunk), 1)
             width = max(1, math.ceil((hi - lo + 1) / chunks))
             return df.withColumn(name, F.expr(f"(`{order_col}` - ({lo}L)) div ({width}L)")), True
-        n = df.count()
-        chunks = max(min_chunks, math.ceil(n / rows_per_chunk), 1)
-        return quantile_chunks(df, order_col, chunks, name), True
+        return quantile_chunks(df, order_col, min_chunks, name, rows_per_chunk), True
 
     hot = (
         df.groupBy(*keys)
@@ -79,27 +77,33 @@ def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk
     return joined.withColumn(name, chunk).drop("_lo", "_width"), True
 
 
-def quantile_chunks(df: DataFrame, order_col: str, chunks: int, name: str = "_chunk") -> DataFrame:
-    """Cut ``order_col`` into ``chunks`` ranges of about equal row counts.
+def quantile_chunks(df: DataFrame, order_col: str, min_chunks: int, name: str = "_chunk",
+                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Cut ``order_col`` into ranges of about equal row counts, at most ``rows_per_chunk`` each.
 
-    Cut points are approximate quantiles (one aggregation; a list of
-    ``chunks - 1`` values, bounded by the chunk count, comes back to the
-    driver); each row finds its range by binary search in the JVM. A burst of
-    rows in a narrow part of the order column is thus cut as finely as the
-    rest. The chunk id never decreases along the order column.
+    Cut points are approximate quantiles (a list of one value per range comes
+    back to the driver, bounded by the range count); each row finds its range
+    by binary search in the JVM. A burst of rows in a narrow part of the
+    order column is thus cut as finely as the rest. One aggregation counts
+    the rows and cuts ``min_chunks`` ranges; a second one runs only when more
+    ranges are needed. The range id never decreases along the order column.
     """
     from pyspark.ml.feature import Bucketizer
 
-    # A single range still keys on the column, so the plan keeps a real partitioning.
-    single = F.when(F.col(order_col).isNotNull(), F.lit(0)).otherwise(F.lit(0)).cast("bigint")
-    if chunks <= 1:
-        return df.withColumn(name, single)
-    probs = [i / chunks for i in range(1, chunks)]
-    accuracy = min(1_000_000, max(10_000, 20 * chunks))
-    cuts = df.agg(F.percentile_approx(order_col, probs, accuracy).alias("q")).first()["q"] or []
+    def cuts_for(chunks: int) -> list[float]:
+        probs = [i / chunks for i in range(1, chunks)] or [0.5]
+        accuracy = min(1_000_000, max(10_000, 20 * chunks))
+        row = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(order_col, probs, accuracy).alias("q")).first()
+        return row["n"], [] if chunks <= 1 else (row["q"] or [])
+
+    chunks = max(1, min_chunks)
+    n, cuts = cuts_for(chunks)
+    needed = math.ceil(n / rows_per_chunk)
+    if needed > chunks:
+        _, cuts = cuts_for(needed)
     splits = sorted({float(c) for c in cuts if c is not None})
     if not splits:
-        return df.withColumn(name, single)
+        return df.withColumn(name, F.when(F.col(order_col).isNotNull(), F.lit(0)).otherwise(F.lit(0)).cast("bigint"))
     bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_order_value", outputCol="_bucket")
     out = bucketizer.transform(df.withColumn("_order_value", F.col(order_col).cast("double")))
     return out.withColumn(name, F.col("_bucket").cast("bigint")).drop("_order_value", "_bucket")
@@ -119,10 +123,12 @@ def running_aggregate(df: DataFrame, keys, order, value: Column | str, op: str,
     keys, order = list(keys), [order] if isinstance(order, str) else list(order)
     agg = _AGGS[op]
     val = F.col(value) if isinstance(value, str) else value
-    if dedup_on:
-        df = df.distinct()
+    # Ranges are cut on the rows as delivered: a copy gets the same range id
+    # as its original, so collapsing copies afterwards loses nothing.
     df, chunked = assign_chunks(df.withColumn("_val", val), keys, order[0], rows_per_chunk, min_chunks=min_chunks,
                                 stats=stats)
+    if dedup_on:
+        df = df.distinct()
     part = [*keys, "_chunk"] if chunked else keys
     w = Window.partitionBy(*part).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)

@@ -135,6 +135,7 @@ def test_quantile_chunks_cut_a_burst_finely(spark):
     seqs = [i * 1_000_000 for i in range(2000)] + [500_000_000 + i for i in range(2000)]
     df = spark.createDataFrame([(s,) for s in seqs], "seq long")
     sizes = [r["count"] for r in quantile_chunks(df, "seq", 16).groupBy("_chunk").count().collect()]
+    assert quantile_chunks(df, "seq", 2, rows_per_chunk=250).select("_chunk").distinct().count() >= 12
     assert len(sizes) >= 12 and max(sizes) <= 2 * len(seqs) / 16
-    ordered = sorted((r.seq, r._chunk) for r in quantile_chunks(df, "seq", 16).collect())
+    ordered = sorted((r.seq, r._chunk) for r in quantile_chunks(df, "seq", 16).collect())  # monotone
     assert all(a[1] <= b[1] for a, b in zip(ordered, ordered[1:]))
