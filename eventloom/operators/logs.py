@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.logfields import (
-    INPUT_FIELDS_PATTERN, OUTPUT_FIELDS_PATTERN, compile_pattern, decimal_or_null, extract_fields, integer_or_null,
+    INPUT_FIELDS_PATTERN, OUTPUT_FIELDS_PATTERN, decimal_or_null, extract_fields, integer_or_null,
 )
 from eventloom.functions.render import INPUT_MARKER, OUTPUT_MARKER, WINDOW_ROW_MARKER, WINDOW_SIZE_MARKER
 

@@ -4,7 +4,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from eventloom.functions.render import OUTPUT_TAP_FIELDS
 from eventloom.functions.time import duration_ms
 from eventloom.operators.audit import output_audit_tap, stage_audit_tap
 from eventloom.operators.conform import event_time_assign, source_conform, timestamp_normalize, union_streams

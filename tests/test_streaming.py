@@ -5,11 +5,10 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from eventloom.operators.conform import union_streams
 from eventloom.plans import feeds
 from eventloom.streaming import jobs
 from eventloom.streaming.merge import drop_late, merge_feeds_stream
-from eventloom.streaming.runner import read_batches, run_available
+from eventloom.streaming.runner import run_available
 
 SCHEMA = "seq long, vin string, eventTime long, sourceType int"
 
