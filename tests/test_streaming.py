@@ -155,3 +155,46 @@ def test_rerun_on_the_same_root_repeats_nothing(spark, sf0001, scratch):
     assert audit.where("stage = 'input'").count() == feeds.union_streams(spark, sf0001).count()
     assert jobs.drain_sink_stream(spark, sf0001, root=f"{scratch}/d").first().rows > 0
     assert jobs.drain_sink_stream(spark, sf0001, root=f"{scratch}/d").first().rows == 0  # nothing new
+
+
+def _stage_in_delivery_order(spark, src, dest, files=8):
+    """Copy the three feeds into ``files`` files each, cut at shared seq ranges, modified in that order."""
+    import pyarrow.parquet as pq
+
+    from eventloom.sources.feeds import read_feed
+
+    union = spark.read.parquet(*[f"{src}/{n}.parquet" for n in ("can_feed", "iis_feed", "sms_feed")]).select("seq")
+    cuts = union.agg(F.percentile_approx("seq", [i / files for i in range(1, files)], 10000)).first()[0]
+    part = F.lit(0)
+    for c in cuts:
+        part = part + F.when(F.col("seq") > c, 1).otherwise(0)
+    for name in ("can_feed", "iis_feed", "sms_feed"):
+        staged = read_feed(spark, src, name).withColumn("_part", part)
+        os.makedirs(f"{dest}/{name}.parquet")
+        for i in range(files):
+            path = f"{dest}/{name}.parquet/part-{i:03d}.parquet"
+            pq.write_table(staged.where(F.col("_part") == i).drop("_part").toArrow(), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_stream_in_delivery_order_matches_batch_within_tolerance(spark, sf0001, scratch):
+    from eventloom.plans import feeds as batch_jobs
+
+    _stage_in_delivery_order(spark, sf0001, f"{scratch}/data")
+    settings = jobs.MergeSettings(max_files_per_trigger=1)
+    stream = jobs.merge_ordered_stream(spark, f"{scratch}/data", settings)
+    batch = batch_jobs.merge_ordered(spark, sf0001)
+    late = batch_jobs.late_row_report(spark, sf0001).select("vin", "windowStart").distinct()
+    final = batch.agg(F.max("eventTime")).first()[0] - 60_100
+    keys = ["vin", "windowStart"]
+    assert stream.groupBy("vin", "eventTime").count().where("count > 1").count() == 0
+    assert stream.select(*keys).distinct().count() == stream.groupBy(*keys).agg(F.max("cnt")).count()
+    strict = batch.where(F.col("windowStart") + 100 <= final).join(late, keys, "left_anti").select(*batch.columns)
+    got = stream.join(strict.select(*keys).distinct(), keys, "left_semi").select(*batch.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, strict.collect()))
+    per_feed = jobs.merge_ordered_feed_watermark(spark, f"{scratch}/data", settings)
+    assert per_feed.groupBy("vin", "eventTime").count().where("count > 1").count() == 0
+    # Every row the after-union stream kept is kept here too, among the windows this stream closed.
+    closed_here = per_feed.select(*keys).distinct()
+    kept_there = stream.join(closed_here, keys, "left_semi").select("vin", "eventTime")
+    assert kept_there.exceptAll(per_feed.select("vin", "eventTime")).count() == 0
