@@ -64,3 +64,18 @@ def test_command_line_backfill_and_replay(spark, sf0001, scratch):
           "--end", "2024-05-08T00:00:00Z"])
     got = backfill.read_timeline(spark, f"{scratch}/t")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, feeds.merge_ordered(spark, sf0001).collect()))
+
+
+def test_command_line_upsert_json_log_and_stream(spark, sf0001, scratch):
+    from eventloom.__main__ import main
+    from eventloom.plans import logs
+
+    main(["upsert", "--base-dir", sf0001, "--out", f"{scratch}/u", "--cutoff", feeds.UPSERT_CUTOFF])
+    got = backfill.read_timeline(spark, f"{scratch}/u")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, feeds.merge_ordered(spark, sf0001).collect()))
+    main(["json-backfill", "--base-dir", sf0001, "--out", f"{scratch}/j", "--quarantine", f"{scratch}/q"])
+    assert spark.read.parquet(f"{scratch}/q").count() == records.json_corrupt_quarantine(spark, sf0001).count()
+    main(["parse-log", "--base-dir", sf0001, "--out", f"{scratch}/log"])
+    assert spark.read.parquet(f"{scratch}/log").count() == logs.log_parse_all(spark, sf0001).count()
+    main(["stream", "--base-dir", sf0001, "--root", f"{scratch}/s"])
+    assert spark.read.parquet(f"{scratch}/s/timeline").count() > 0
