@@ -1,59 +1,99 @@
 """Typed fields from JSON text, with strict JSON typing.
 
-Each record is parsed once into a semi-structured ``variant`` value. A field
-is read only when its JSON type fits the declared type: a quoted number is
-not an ``int``, a number is not a ``string``, a decimal is not an integer.
-Absent fields, JSON nulls and wrongly typed values give null.
+Each record is parsed once by ``from_json`` with a declared schema. Numbers
+are typed by the parser itself, which rejects a quoted number or a decimal
+for an integer field. Text fields are declared as ``variant`` so that their
+JSON type can be checked: a number is not a ``string``. Absent fields, JSON
+nulls and wrongly typed values give null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventloom.functions.time import integer_text_to_long
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# How each declared kind is read by the parser.
+_PARSED = {
+    "string": T.VariantType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "integer_text": T.StringType(),
+}
+
 
 def parse_record(value: Column) -> Column:
     """The record as a variant; null for text that is not valid JSON."""
     return F.try_parse_json(value)
 
 
-def is_object(value: Column, parsed: Column) -> Column:
-    """True when the text is one complete JSON object (not an array, scalar, or truncated text)."""
-    return parsed.isNotNull() & F.ltrim(value).startswith("{")
+def is_object(value: Column, parsed: Column | None = None) -> Column:
+    """True when the text is one complete JSON object (not an array, a scalar, or truncated text)."""
+    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
+
 
+def declared_schema(fields) -> T.StructType:
+    """The parser schema for ``(name, kind)`` pairs; dotted names become nested structs."""
+    top: dict[str, object] = {}
+    for name, kind in fields:
+        parts = name.split(".")
+        node = top
+        for p in parts[:-1]:
+            node = node.setdefault(p, {})
+        node[parts[-1]] = _PARSED[kind]
 
-def _json_path(name: str) -> str:
-    return "$." + name
+    def build(node: dict) -> T.StructType:
+        return T.StructType([
+            T.StructField(k, build(v) if isinstance(v, dict) else v) for k, v in node.items()
+        ])
 
+    return build(top)
 
-def field_kind(parsed: Column, name: str) -> Column:
-    """The JSON type of a field: ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ``VOID`` (null)..."""
-    return F.schema_of_variant(F.variant_get(parsed, _json_path(name), "variant"))
 
+def parse_declared(value: Column, fields) -> Column:
+    """``from_json`` with the declared schema (a struct; fields of invalid records are null)."""
+    return F.from_json(value, declared_schema(fields))
 
-def typed_field(parsed: Column, name: str, kind: str) -> Column:
-    """Field ``name`` (dotted for nested objects) read as ``kind``.
 
-    ``string``: only a JSON string. ``int``/``bigint``: only a JSON integer that
-    fits. ``double``: any JSON number. ``integer_text``: an integer, bare or
-    quoted, spaces around allowed (the event-time rule).
+def declared_field(parsed: Column, name: str, kind: str) -> Column:
+    """Field ``name`` of a ``parse_declared`` struct, read strictly as ``kind``.
+
+    ``string``: only a JSON string. ``int``/``bigint``: only a JSON integer
+    that fits. ``double``: any JSON number (a quoted ``"NaN"`` is text, not a
+    number, so NaN and infinities read as null). ``integer_text``: an integer,
+    bare or quoted, spaces around allowed (the event-time rule).
     """
-    path = _json_path(name)
-    jtype = field_kind(parsed, name)
+    c = parsed
+    for p in name.split("."):
+        c = c.getField(p)
+    if kind == "string":
+        return F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
+    if kind == "double":
+        return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
+    if kind == "integer_text":
+        return integer_text_to_long(c)
+    return c
+
+
+def typed_field(parsed_variant: Column, name: str, kind: str) -> Column:
+    """Field ``name`` of a record already parsed into a variant, read strictly as ``kind``."""
+    value = F.variant_get(parsed_variant, "$." + name, "variant")
+    jtype = F.schema_of_variant(value)
     if kind == "string":
-        return F.when(jtype == "STRING", F.try_variant_get(parsed, path, "string"))
+        return F.when(jtype == "STRING", F.try_variant_get(value, "$", "string"))
     if kind in ("int", "bigint"):
-        return F.when(jtype.isin(*_INTEGRAL), F.try_variant_get(parsed, path, kind))
+        return F.when(jtype.isin(*_INTEGRAL), F.try_variant_get(value, "$", kind))
     if kind == "double":
         numeric = jtype.isin(*_INTEGRAL, "DOUBLE", "FLOAT") | jtype.startswith("DECIMAL")
-        return F.when(numeric, F.try_variant_get(parsed, path, "double"))
+        return F.when(numeric, F.try_variant_get(value, "$", "double"))
     if kind == "integer_text":
         return (
-            F.when(jtype.isin(*_INTEGRAL), F.try_variant_get(parsed, path, "bigint"))
-            .when(jtype == "STRING", integer_text_to_long(F.try_variant_get(parsed, path, "string")))
+            F.when(jtype.isin(*_INTEGRAL), F.try_variant_get(value, "$", "bigint"))
+            .when(jtype == "STRING", integer_text_to_long(F.try_variant_get(value, "$", "string")))
         )
     raise ValueError(f"unknown field kind {kind!r}")

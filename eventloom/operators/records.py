@@ -1,7 +1,8 @@
 """Raw JSON telemetry records: typed rows, quarantine, semi-structured ingest.
 
-Every record is parsed once into a ``variant``; fields are then read with
-strict JSON typing (``eventloom.functions.jsonfields``). Works on batch and
+Typed jobs parse each record once with a declared schema; the schemaless
+ingest keeps the whole object as a ``variant``. Fields are read with strict
+JSON typing (``eventloom.functions.jsonfields``). Works on batch and
 streaming DataFrames alike.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.jsonfields import is_object, parse_record, typed_field
+from eventloom.functions.jsonfields import declared_field, is_object, parse_declared, parse_record, typed_field
 from eventloom.functions.time import strict_clock_timestamp
 from eventloom.schemas import TELEMETRY_JSON_FIELDS
 
@@ -26,14 +27,12 @@ def parse_records(records: DataFrame, fields=TELEMETRY_JSON_FIELDS, value: str =
     the text when it is not one complete JSON object (truncated, empty, an
     array), with every field null; a null value gives nulls throughout.
     """
-    parsed = F.col("_v")
+    rows = records.withColumn("_obj", is_object(F.col(value))).withColumn("_j", parse_declared(F.col(value), fields))
     obj = F.col("_obj")
-    rows = records.withColumn("_v", parse_record(F.col(value)))
-    rows = rows.withColumn("_obj", F.coalesce(is_object(F.col(value), parsed), F.lit(False)))
     cols = []
     for name, kind in fields:
         out = name.split(".")[-1]
-        cols.append(F.when(obj, typed_field(parsed, name, kind)).cast(_SQL_TYPES[kind]).alias(out))
+        cols.append(F.when(obj, declared_field(F.col("_j"), name, kind)).cast(_SQL_TYPES[kind]).alias(out))
     bad = F.when(F.col(value).isNotNull() & ~obj, F.col(value)).alias(corrupt)
     return rows.select(*keep, *cols, bad)
 
@@ -44,17 +43,17 @@ def quarantine_reasons(records: DataFrame, value: str = "value", key: str = "vin
     ``null_value``, ``not_object``, ``missing_vin`` (absent, null or not a
     string), ``invalid_time`` (absent, null, or not an integer bare or quoted).
     """
-    rows = records.withColumn("_v", parse_record(F.col(value)))
-    obj = F.coalesce(is_object(F.col(value), F.col("_v")), F.lit(False))
-    vin = typed_field(F.col("_v"), key, "string")
-    et = typed_field(F.col("_v"), time, "integer_text")
+    fields = [(key, "string"), (time, "integer_text")]
+    rows = records.withColumn("_j", parse_declared(F.col(value), fields))
+    vin = declared_field(F.col("_j"), key, "string")
+    et = declared_field(F.col("_j"), time, "integer_text")
     reason = (
         F.when(F.col(value).isNull(), F.lit("null_value"))
-        .when(~obj, F.lit("not_object"))
+        .when(~is_object(F.col(value)), F.lit("not_object"))
         .when(vin.isNull(), F.lit(f"missing_{key}"))
         .when(et.isNull(), F.lit("invalid_time"))
     )
-    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_v")
+    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_j")
 
 
 def schemaless_ingest(records: DataFrame, value: str = "value", key: str = "vin", time: str = "eventTime",
@@ -65,7 +64,7 @@ def schemaless_ingest(records: DataFrame, value: str = "value", key: str = "vin"
     stays in the variant with its JSON type.
     """
     rows = records.withColumn("_v", parse_record(F.col(value)))
-    rows = rows.where(is_object(F.col(value), F.col("_v")))
+    rows = rows.where(is_object(F.col(value)))
     return rows.select(
         *keep,
         typed_field(F.col("_v"), key, "string").alias(key),
@@ -77,9 +76,8 @@ def schemaless_ingest(records: DataFrame, value: str = "value", key: str = "vin"
 def sent_time_normalize(records: DataFrame, value: str = "value", field: str = "sentAt",
                         fallback: str = "arrival_ts") -> DataFrame:
     """``sentAt`` text of each complete object parsed strictly, with a fallback and a failure flag."""
-    rows = records.withColumn("_v", parse_record(F.col(value)))
-    rows = rows.where(is_object(F.col(value), F.col("_v")))
-    text = typed_field(F.col("_v"), field, "string")
+    rows = records.where(is_object(F.col(value))).withColumn("_j", parse_declared(F.col(value), [(field, "string")]))
+    text = declared_field(F.col("_j"), field, "string")
     ts = strict_clock_timestamp(text)
     return rows.select(
         "record_id", text.alias("sent_text"),
