@@ -75,7 +75,8 @@ def test_durations():
     assert duration_ms("2 days") == 172_800_000
 
 
-# Device clock text and what each parsing mode gives, in UTC (None: the fallback).
+# Device clock text, made up for the test (junk included), and what each parsing mode
+# gives, in UTC (None: the fallback).
 CLOCK = [
     ("2022-04-01T12:00:00.000000", "2022-04-01T12:00:00", "2022-04-01T12:00:00"),
     ("2022-04-01T12:00:00.000123", "2022-04-01T12:00:00.000123", "2022-04-01T12:00:00.123000"),
@@ -167,6 +168,7 @@ def test_input_tap_leaves_nulls_out(spark):
 
 
 def test_truncated_tap_pair_is_dropped(spark):
+    # A log line cut off mid-field, made up for the test.
     log = spark.createDataFrame(
         [(1, FALLBACK, "WARN", "t", "watermarkedStream: +I{distance=1.5, sourceType=1, eventTi")],
         "log_seq long, log_ts timestamp, level string, task string, message string")
