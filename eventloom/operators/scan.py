@@ -4,10 +4,10 @@ A running max, min or sum per key (or over the whole table) is computed in
 two levels:
 
 1. Rows are cut into chunks along the first order column. A key with at most
-   ``rows_per_chunk`` rows is one chunk; a larger key -- or the whole table when
-   there are no keys -- is split into ranges of the order column sized from
-   its row count, so a hot key (say, a placeholder id carrying a third of all
-   rows) spreads over many tasks.
+   ``rows_per_chunk`` rows is one chunk; larger keys -- or the whole table when
+   there are no keys -- are split at approximate quantiles of the order
+   column, so a hot key (say, a placeholder id carrying a third of all rows)
+   spreads over many tasks, bursts included.
 2. Within each ``(key, chunk)`` a window function computes the local running
    value; each chunk's total goes to a small table where a window over the
    chunks of the key gives the offset from all earlier chunks; the offset is
@@ -15,7 +15,8 @@ two levels:
 
 The table of hot keys has at most ``rows / rows_per_chunk`` rows by
 construction; it is broadcast only when its counted size is within
-``broadcast_rows`` and joined by shuffle otherwise.
+``broadcast_rows`` and joined by shuffle otherwise. Cut points come back to
+the driver as a list bounded by the number of ranges.
 """
 
 from __future__ import annotations
@@ -43,7 +44,6 @@ def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk
     ``stats`` may give ``(rows, lowest, highest)`` order values when the
     caller knows them (or bounds them) more cheaply than a pass over ``df``.
     """
-    o = F.col(order_col)
     if not keys:
         if min_chunks is None:
             min_chunks = df.sparkSession.sparkContext.defaultParallelism
@@ -55,30 +55,25 @@ def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk
             return df.withColumn(name, F.expr(f"(`{order_col}` - ({lo}L)) div ({width}L)")), True
         return quantile_chunks(df, order_col, min_chunks, name, rows_per_chunk), True
 
-    hot = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
-        .where(F.col("_n") > rows_per_chunk)
-        .select(
-            *keys,
-            "_lo",
-            # In doubles: the span times the chunk size can exceed a long.
-            F.greatest(F.lit(1.0), F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double")
-                                          * F.lit(float(rows_per_chunk)) / F.col("_n")))
-            .cast("bigint").alias("_width"),
-        )
-    )
-    n_hot = hot.count()
-    if n_hot == 0:
+    # Keys above the chunk size. Their table has at most rows / rows_per_chunk
+    # rows, so it is broadcast when its counted size is within the bound.
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
+    stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("rows")).first()
+    if not stats["keys"]:
         return df.withColumn(name, F.lit(0).cast("bigint")), False
-    side = F.broadcast(hot) if n_hot <= broadcast_rows else hot
+    side = hot.select(*keys, F.lit(True).alias("_hot"))
+    side = F.broadcast(side) if stats["keys"] <= broadcast_rows else side
     joined = df.join(side, on=keys, how="left")
-    chunk = F.coalesce(F.expr(f"(`{order_col}` - _lo) div _width"), F.lit(0).cast("bigint"))
-    return joined.withColumn(name, chunk).drop("_lo", "_width"), True
+    # One set of quantile cut points over all hot rows: any key's share of a
+    # range is at most the range itself, so no (key, range) exceeds the size.
+    chunks = math.ceil(stats["rows"] / rows_per_chunk)
+    cut = quantile_chunks(joined, order_col, chunks, "_range", rows_per_chunk, where=F.col("_hot"))
+    chunk = F.when(F.col("_hot"), F.col("_range")).otherwise(F.lit(0)).cast("bigint")
+    return cut.withColumn(name, chunk).drop("_hot", "_range"), True
 
 
 def quantile_chunks(df: DataFrame, order_col: str, min_chunks: int, name: str = "_chunk",
-                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, where: Column | None = None) -> DataFrame:
     """Cut ``order_col`` into ranges of about equal row counts, at most ``rows_per_chunk`` each.
 
     Cut points are approximate quantiles (a list of one value per range comes
@@ -87,13 +82,16 @@ def quantile_chunks(df: DataFrame, order_col: str, min_chunks: int, name: str =
     order column is thus cut as finely as the rest. One aggregation counts
     the rows and cuts ``min_chunks`` ranges; a second one runs only when more
     ranges are needed. The range id never decreases along the order column.
+    ``where`` restricts the rows the cut points are taken from.
     """
     from pyspark.ml.feature import Bucketizer
 
     def cuts_for(chunks: int) -> list[float]:
         probs = [i / chunks for i in range(1, chunks)] or [0.5]
         accuracy = min(1_000_000, max(10_000, 20 * chunks))
-        row = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(order_col, probs, accuracy).alias("q")).first()
+        sample = df if where is None else df.where(where)
+        row = sample.agg(F.count(F.lit(1)).alias("n"),
+                         F.percentile_approx(order_col, probs, accuracy).alias("q")).first()
         return row["n"], [] if chunks <= 1 else (row["q"] or [])
 
     chunks = max(1, min_chunks)
