@@ -70,7 +70,10 @@ def replay_range(spark: SparkSession, base_dir: str, out_path: str, start_ms: in
     cond = (F.col("eventTime") >= start_ms) & (F.col("eventTime") < end_ms)
     merged = merged_feeds(spark, base_dir, size_ms, where=cond)
     write_timeline(merged, out_path)
-    return read_timeline(spark, out_path).where(cond)
+    # Partition filter first, so only the replayed days' folders are listed and read.
+    days = (F.col("day") >= F.date_from_unix_date(F.lit(start_ms // DAY_MS))) & (
+        F.col("day") <= F.date_from_unix_date(F.lit((end_ms - 1) // DAY_MS)))
+    return spark.read.parquet(out_path).where(days & cond).drop(*PARTITIONS)
 
 
 def upsert_windows(spark: SparkSession, new_rows: DataFrame, table_path: str, size_ms: int = 100,

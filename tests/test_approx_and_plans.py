@@ -85,3 +85,10 @@ def test_watermark_scan_has_no_single_partition_window_over_rows(spark, sf001):
             assert "Exchange" in line
     assert "hashpartitioning(_chunk" in plan
     assert "NestedLoop" not in plan
+
+
+def test_replay_read_back_prunes_partitions(spark, sf001, scratch):
+    from eventloom.plans import backfill
+
+    out = backfill.replay_range(spark, sf001, f"{scratch}/t", 1_715_040_000_000, 1_715_126_400_000)
+    assert "PartitionFilters: [isnotnull(day" in out._jdf.queryExecution().executedPlan().toString()
