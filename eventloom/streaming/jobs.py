@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.functions.time import duration_ms
@@ -117,16 +118,26 @@ def union_streams_stream(spark: SparkSession, base_dir: str, settings: MergeSett
 
 def drain_sink_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
                       root: str | None = None) -> DataFrame:
-    """Consume the united feed stream, store nothing, and observe the rows consumed in this run."""
+    """Consume the united feed stream, store none of it, and count the rows consumed.
+
+    Each micro-batch is consumed and its row count observed as a stream
+    metric; the count is also kept as one small row per batch id (replaced if
+    the batch runs again), so the total over the whole stream survives
+    restarts without recounting.
+    """
     root = _root(spark, root, "drain-stream")
     observed = union_streams(*_feeds(spark, base_dir, settings)).observe("drained", F.count(F.lit(1)).alias("rows"))
-    query = run_available(observed, f"{root}/checkpoint", fmt="noop")
-    total = 0
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("drained") if progress.observedMetrics else None
-        if metrics is not None:
-            total += int(metrics["rows"])
-    return spark.createDataFrame([(total,)], "rows bigint")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        n = batch.count()
+        write_batch(spark.createDataFrame([(batch_id, n)], "batch_id bigint, rows bigint"), f"{root}/counts", batch_id)
+
+    run_available(observed, f"{root}/checkpoint", on_batch=on_batch)
+    try:
+        counts = spark.read.parquet(f"{root}/counts")
+    except AnalysisException:  # no batch has run yet: nothing consumed
+        return spark.createDataFrame([(0,)], "rows bigint")
+    return counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"))
 
 
 def late_data_drop(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,

@@ -153,8 +153,9 @@ def test_rerun_on_the_same_root_repeats_nothing(spark, sf0001, scratch):
     assert again == first
     audit = spark.read.parquet(f"{scratch}/m/audit")
     assert audit.where("stage = 'input'").count() == feeds.union_streams(spark, sf0001).count()
-    assert jobs.drain_sink_stream(spark, sf0001, root=f"{scratch}/d").first().rows > 0
-    assert jobs.drain_sink_stream(spark, sf0001, root=f"{scratch}/d").first().rows == 0  # nothing new
+    total = feeds.union_streams(spark, sf0001).count()
+    assert jobs.drain_sink_stream(spark, sf0001, root=f"{scratch}/d").first().rows == total
+    assert jobs.drain_sink_stream(spark, sf0001, root=f"{scratch}/d").first().rows == total  # not recounted
 
 
 def _stage_in_delivery_order(spark, src, dest, files=8):
