@@ -199,3 +199,22 @@ def test_stream_in_delivery_order_matches_batch_within_tolerance(spark, sf0001,
     closed_here = per_feed.select(*keys).distinct()
     kept_there = stream.join(closed_here, keys, "left_semi").select("vin", "eventTime")
     assert kept_there.exceptAll(per_feed.select("vin", "eventTime")).count() == 0
+
+
+def test_streams_on_odd_rows_match_batch_on_closed_windows(spark, odd_dir):
+    from eventloom.plans import records
+
+    keys = ["vin", "windowStart"]
+    closed = _closed_by_final_watermark(feeds.merge_ordered(spark, odd_dir))
+    stream = jobs.merge_ordered_stream(spark, odd_dir)
+    got = stream.join(closed.select(*keys).distinct(), keys, "left_semi").select(*closed.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, closed.collect()))
+    for out in (stream, jobs.dedup_last_wins_stream(spark, odd_dir)):
+        assert out.groupBy("vin", "eventTime").count().where("count > 1").count() == 0
+
+    json_batch = records.merge_ordered_json_backfill(spark, odd_dir)
+    final = json_batch.agg(F.max("eventTime")).first()[0] - 60_100
+    json_closed = json_batch.where(F.col("windowStart") + 100 <= final)
+    json_stream = jobs.merge_ordered_json_stream(spark, odd_dir)
+    got = json_stream.join(json_closed.select(*keys).distinct(), keys, "left_semi").select(*json_closed.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, json_closed.collect()))
