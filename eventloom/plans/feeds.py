@@ -26,6 +26,7 @@ MERGE_DELAY_MS = 60_100
 
 
 def united(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three feeds united by column name (lazy)."""
     return _union(*read_feeds(spark, base_dir))
 
 
@@ -46,14 +47,21 @@ def keyed_tumbling_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return _keyed_window(united(spark, base_dir), WINDOW_MS)
 
 
-def feed_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feed rows without a vehicle or an event time, for quarantine."""
+def invalid_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows without a vehicle or an event time (lazy)."""
     return _feed_validate(united(spark, base_dir))
 
 
 def quarantine_invalid_feed_rows(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Write the rows the merge leaves out to a quarantine table."""
-    write_table(_feed_validate(united(spark, base_dir)), out_path)
+    write_table(invalid_feed_rows(spark, base_dir), out_path)
+
+
+def feed_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows without a vehicle or an event time, written to a quarantine table and read back."""
+    path = fresh_path(spark, "feed-quarantine")
+    quarantine_invalid_feed_rows(spark, base_dir, path)
+    return spark.read.parquet(path)
 
 
 def timestamp_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,12 +78,12 @@ def timestamp_normalize_lenient(spark: SparkSession, base_dir: str) -> DataFrame
     return out.select("seq", "device_time", "device_ts", "parse_failed")
 
 
-def merge_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Backfill merge of the three feeds into the ordered, numbered timeline."""
+def merged_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill merge of the three feeds into the ordered, numbered timeline (lazy)."""
     return backfill.merged_feeds(spark, base_dir, WINDOW_MS)
 
 
-def merge_ordered_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def merge_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
     """The backfill merge written as the timeline table, read back."""
     path = fresh_path(spark, "timeline")
     backfill.merge_job(spark, base_dir, path, WINDOW_MS)
@@ -145,25 +153,49 @@ def hourly_distinct_times_approx(spark: SparkSession, base_dir: str) -> DataFram
 
 def drain_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the backfill merge, store nothing, report the rows that passed."""
-    n = drain(backfill.merged_feeds(spark, base_dir, WINDOW_MS))
+    n = drain(merged_timeline(spark, base_dir))
     return spark.createDataFrame([(n,)], "rows bigint")
 
 
-def stage_audit_tap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """An audit line for every row entering the window stage."""
+def input_tap_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An audit line for every row entering the window stage (lazy)."""
     return audit.stage_audit_tap(united(spark, base_dir))
 
 
-def stage_audit_tap_output(spark: SparkSession, base_dir: str) -> DataFrame:
-    """An audit line for every merged output row."""
+def output_tap_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An audit line for every merged output row (lazy)."""
     return audit.output_audit_tap(backfill.merged_feeds(spark, base_dir, WINDOW_MS))
 
 
-def window_size_tap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """An audit line per vehicle window with its number of distinct times."""
+def window_size_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An audit line per vehicle window with its number of distinct times (lazy)."""
     return audit.window_size_tap(united(spark, base_dir), WINDOW_MS)
 
 
+def stage_audit_tap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Input rows tapped into the audit log at WARN; returns ``seq, message`` as logged."""
+    path = fresh_path(spark, "audit-input")
+    audit.append_audit(input_tap_lines(spark, base_dir), path, "WARN", "Watermarking")
+    return spark.read.parquet(path).select(F.col("log_seq").alias("seq"), "message")
+
+
+def stage_audit_tap_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merged rows tapped into the audit log at WARN; returns ``vin, eventTime, message``."""
+    path = fresh_path(spark, "audit-output")
+    merged = backfill.merged_feeds(spark, base_dir, WINDOW_MS)
+    lines = audit.output_audit_tap(merged, carry=("seq", "vin", "eventTime"))
+    audit.append_audit(lines, path, "WARN", "Window")
+    return lines.select("vin", "eventTime", "message")
+
+
+def window_size_tap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window sizes tapped into the audit log at INFO; returns ``vin, windowStart, message``."""
+    path = fresh_path(spark, "audit-sizes")
+    sizes = window_size_lines(spark, base_dir)
+    audit.append_audit(sizes, path, "INFO", "Window")
+    return sizes.select("vin", "windowStart", "message")
+
+
 def audit_merge_job(spark: SparkSession, base_dir: str, audit_path: str, out_path: str) -> None:
     """The backfill merge with its taps: input, output and window-size lines go to the audit table."""
     rows = united(spark, base_dir)
@@ -183,11 +215,18 @@ def watermark_bounded(spark: SparkSession, base_dir: str) -> DataFrame:
     return lateness.watermark_bounded(united(spark, base_dir), MERGE_DELAY_MS)
 
 
-def late_row_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows a streaming merge would drop as late, and by how much."""
+def late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows a streaming merge would drop as late, and by how much (lazy)."""
     return lateness.late_row_report(united(spark, base_dir), MERGE_DELAY_MS, WINDOW_MS)
 
 
+def late_row_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late rows written to a side table and read back."""
+    path = fresh_path(spark, "late-rows")
+    late_rows_job(spark, base_dir, path)
+    return spark.read.parquet(path)
+
+
 def late_rows_by_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late rows per feed and event hour."""
     return lateness.late_rows_by_bucket(united(spark, base_dir), MERGE_DELAY_MS, WINDOW_MS)
@@ -238,4 +277,4 @@ def merge_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_rows_job(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Write the rows a streaming merge would drop as late to a side table."""
-    write_table(late_row_report(spark, base_dir), out_path)
+    write_table(late_rows(spark, base_dir), out_path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.functions.render import WINDOW_ROW_MARKER
 from eventloom.operators import logs as ops
+from eventloom.session import fresh_path
 from eventloom.sources.feeds import read_table
 from eventloom.sources.sinks import write_table
 
@@ -55,10 +56,18 @@ def log_output_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.log_output_duplicates(_log(spark, base_dir))
 
 
-def log_parse_all(spark: SparkSession, base_dir: str) -> DataFrame:
+def parsed_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row-tap line as a typed row (lazy)."""
     return ops.log_parse_all(_log(spark, base_dir))
 
 
 def parse_log_job(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Write every parsed row-tap line to a table."""
-    write_table(ops.log_parse_all(_log(spark, base_dir)), out_path)
+    write_table(parsed_log(spark, base_dir), out_path)
+
+
+def log_parse_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed row-tap lines written to a table and read back."""
+    path = fresh_path(spark, "parsed-log")
+    parse_log_job(spark, base_dir, path)
+    return spark.read.parquet(path)

@@ -26,13 +26,20 @@ def event_time_assign(spark: SparkSession, base_dir: str) -> DataFrame:
     return _event_time_assign(recs, time, on_invalid="drop").select("record_id", "eventTime", "event_ts")
 
 
-def json_corrupt_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records that cannot become telemetry rows, with the reason."""
+def rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that cannot become telemetry rows, with the reason (lazy)."""
     return ops.quarantine_reasons(_records(spark, base_dir)).select(
         "record_id", "shard", "arrival_ts", "value", "reason"
     )
 
 
+def json_corrupt_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected records appended to a quarantine table, read back."""
+    path = fresh_path(spark, "json-quarantine")
+    quarantine_records_job(spark, base_dir, path)
+    return spark.read.parquet(path)
+
+
 def json_schemaless_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete JSON objects with key and time pulled out and the rest as a variant payload."""
     return ops.schemaless_ingest(_records(spark, base_dir))
@@ -57,4 +64,4 @@ def merge_ordered_json_backfill(spark: SparkSession, base_dir: str) -> DataFrame
 
 def quarantine_records_job(spark: SparkSession, base_dir: str, quarantine_path: str) -> None:
     """Append the records that cannot become telemetry rows to the quarantine table."""
-    write_table(json_corrupt_quarantine(spark, base_dir), quarantine_path, mode="append")
+    write_table(rejected_records(spark, base_dir), quarantine_path, mode="append")

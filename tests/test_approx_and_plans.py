@@ -44,7 +44,7 @@ def _plan(df) -> str:
 def test_merge_collapses_copies_map_side_then_shuffles_once_on_the_window(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(feeds.merge_ordered(spark, sf001))
+        plan = _plan(feeds.merged_timeline(spark, sf001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]

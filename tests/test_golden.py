@@ -181,7 +181,7 @@ def test_audit_log_of_the_merge_parses_back(spark, sf0001):
     from eventloom.plans import feeds
 
     log = feeds.merge_audit_log(spark, sf0001)
-    merged = feeds.merge_ordered(spark, sf0001)
+    merged = feeds.merged_timeline(spark, sf0001)
     parsed = log_parse_all(log.where(F.col("message").startswith("windowed_value")))
     assert parsed.count() == merged.count()
     back = parsed.select("vin", "eventTime", "windowStart", "cnt", "source")

@@ -12,7 +12,11 @@ CASES = {
     "feed_validate": (feeds.feed_validate, feeds_sql.FEED_VALIDATE),
     "timestamp_normalize": (feeds.timestamp_normalize, feeds_sql.TIMESTAMP_NORMALIZE),
     "merge_ordered": (feeds.merge_ordered, feeds_sql.MERGE_ORDERED),
-    "merge_ordered_table": (feeds.merge_ordered_table, feeds_sql.MERGE_ORDERED),
+    "merged_timeline": (feeds.merged_timeline, feeds_sql.MERGE_ORDERED),
+    "invalid_feed_rows": (feeds.invalid_feed_rows, feeds_sql.FEED_VALIDATE),
+    "late_rows": (feeds.late_rows, feeds_sql.LATE_ROW_REPORT),
+    "output_tap_lines": (lambda spark, d: feeds.output_tap_lines(spark, d).select("vin", "eventTime", "message"),
+                         feeds_sql.STAGE_AUDIT_TAP_OUTPUT),
     "merge_ordered_range": (feeds.merge_ordered_range, feeds_sql.MERGE_ORDERED_RANGE),
     "merge_ordered_upsert": (feeds.merge_ordered_upsert, feeds_sql.MERGE_ORDERED),
     "drain_sink": (feeds.drain_sink, feeds_sql.DRAIN_SINK),
@@ -36,6 +40,7 @@ CASES = {
     "bounded_running_total": (feeds.bounded_running_total, feeds_sql.BOUNDED_RUNNING_TOTAL),
     "event_time_assign": (records.event_time_assign, records_sql.EVENT_TIME_ASSIGN),
     "json_corrupt_quarantine": (records.json_corrupt_quarantine, records_sql.JSON_CORRUPT_QUARANTINE),
+    "rejected_records": (records.rejected_records, records_sql.JSON_CORRUPT_QUARANTINE),
     "json_sent_time_normalize": (records.json_sent_time_normalize, records_sql.JSON_SENT_TIME_NORMALIZE),
     "json_records_typed": (records.json_records_typed, records_sql.JSON_STREAM_INGEST),
     "merge_ordered_json_backfill": (records.merge_ordered_json_backfill, records_sql.MERGE_ORDERED_JSON_BACKFILL),
@@ -49,6 +54,7 @@ CASES = {
     "log_input_output_diff": (logs.log_input_output_diff, logs_sql.LOG_INPUT_OUTPUT_DIFF),
     "log_output_duplicates": (logs.log_output_duplicates, logs_sql.LOG_OUTPUT_DUPLICATES),
     "log_parse_all": (logs.log_parse_all, logs_sql.LOG_PARSE_ALL),
+    "parsed_log": (logs.parsed_log, logs_sql.LOG_PARSE_ALL),
 }
 
 

@@ -102,7 +102,7 @@ def _closed_by_final_watermark(batch, delay_ms=60_100, size_ms=100):
 
 
 def test_stream_equals_batch_on_closed_windows(spark, sf0001):
-    batch = feeds.merge_ordered(spark, sf0001)
+    batch = feeds.merged_timeline(spark, sf0001)
     stream = jobs.merge_ordered_stream(spark, sf0001)
     closed = _closed_by_final_watermark(batch)
     want = sorted(map(tuple, closed.collect()))
@@ -184,8 +184,8 @@ def test_stream_in_delivery_order_matches_batch_within_tolerance(spark, sf0001,
     _stage_in_delivery_order(spark, sf0001, f"{scratch}/data")
     settings = jobs.MergeSettings(max_files_per_trigger=1)
     stream = jobs.merge_ordered_stream(spark, f"{scratch}/data", settings)
-    batch = batch_jobs.merge_ordered(spark, sf0001)
-    late = batch_jobs.late_row_report(spark, sf0001).select("vin", "windowStart").distinct()
+    batch = batch_jobs.merged_timeline(spark, sf0001)
+    late = batch_jobs.late_rows(spark, sf0001).select("vin", "windowStart").distinct()
     final = batch.agg(F.max("eventTime")).first()[0] - 60_100
     keys = ["vin", "windowStart"]
     assert stream.groupBy("vin", "eventTime").count().where("count > 1").count() == 0
@@ -205,7 +205,7 @@ def test_streams_on_odd_rows_match_batch_on_closed_windows(spark, odd_dir):
     from eventloom.plans import records
 
     keys = ["vin", "windowStart"]
-    closed = _closed_by_final_watermark(feeds.merge_ordered(spark, odd_dir))
+    closed = _closed_by_final_watermark(feeds.merged_timeline(spark, odd_dir))
     stream = jobs.merge_ordered_stream(spark, odd_dir)
     got = stream.join(closed.select(*keys).distinct(), keys, "left_semi").select(*closed.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, closed.collect()))

@@ -19,7 +19,7 @@ def test_replay_overwrites_only_its_day(spark, sf001, scratch):
     replayed = backfill.replay_range(spark, sf001, path, *DAY)
     after = spark.read.parquet(path)
     assert sorted(map(tuple, after.where(F.col("day") != F.lit("2024-05-07")).collect())) == sorted(map(tuple, other_days))
-    day_rows = feeds.merge_ordered(spark, sf001).where((F.col("eventTime") >= DAY[0]) & (F.col("eventTime") < DAY[1]))
+    day_rows = feeds.merged_timeline(spark, sf001).where((F.col("eventTime") >= DAY[0]) & (F.col("eventTime") < DAY[1]))
     assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, day_rows.collect()))
 
 
@@ -31,7 +31,7 @@ def test_upsert_equals_full_merge_and_repeats_change_nothing(spark, sf001, scrat
     late = united.where(F.col("arrival_ts") >= cut)
     backfill.upsert_windows(spark, late, path)
     once = sorted(map(tuple, backfill.read_timeline(spark, path).collect()))
-    assert once == sorted(map(tuple, feeds.merge_ordered(spark, sf001).collect()))
+    assert once == sorted(map(tuple, feeds.merged_timeline(spark, sf001).collect()))
     backfill.upsert_windows(spark, late, path)
     assert sorted(map(tuple, backfill.read_timeline(spark, path).collect())) == once
 
@@ -63,7 +63,7 @@ def test_command_line_backfill_and_replay(spark, sf0001, scratch):
     main(["replay", "--base-dir", sf0001, "--out", f"{scratch}/t", "--start", "2024-05-07T00:00:00Z",
           "--end", "2024-05-08T00:00:00Z"])
     got = backfill.read_timeline(spark, f"{scratch}/t")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, feeds.merge_ordered(spark, sf0001).collect()))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, feeds.merged_timeline(spark, sf0001).collect()))
 
 
 def test_command_line_upsert_json_log_and_stream(spark, sf0001, scratch):
@@ -72,7 +72,7 @@ def test_command_line_upsert_json_log_and_stream(spark, sf0001, scratch):
 
     main(["upsert", "--base-dir", sf0001, "--out", f"{scratch}/u", "--cutoff", feeds.UPSERT_CUTOFF])
     got = backfill.read_timeline(spark, f"{scratch}/u")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, feeds.merge_ordered(spark, sf0001).collect()))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, feeds.merged_timeline(spark, sf0001).collect()))
     main(["json-backfill", "--base-dir", sf0001, "--out", f"{scratch}/j", "--quarantine", f"{scratch}/q"])
     assert spark.read.parquet(f"{scratch}/q").count() == records.json_corrupt_quarantine(spark, sf0001).count()
     main(["parse-log", "--base-dir", sf0001, "--out", f"{scratch}/log"])
