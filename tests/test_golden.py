@@ -210,3 +210,28 @@ def test_a_row_redelivered_thousands_of_times_counts_once(spark):
     assert [(r.seq, r.winner_seq) for r in dedup_losers(df).collect()] == [(3, 7)]
     wm = {r.seq: r.watermark for r in watermark_bounded(df, 0).collect()}
     assert wm == {3: None, 7: 1050, 9: 1050}
+
+
+def test_schemaless_payload_round_trips_every_object(spark, sf0001):
+    import json
+
+    from eventloom.plans import records
+
+    out = records.json_schemaless_ingest(spark, sf0001).select("record_id", F.to_json("payload").alias("p"), "vin",
+                                                               "eventTime")
+    raw = {r.record_id: r.value for r in spark.read.parquet(f"{sf0001}/feed_json.parquet").collect()}
+    rows = out.collect()
+    objects = [k for k, v in raw.items() if v and v.lstrip().startswith("{") and _loads(json, v) is not None]
+    assert len({r.record_id for r in rows}) == len(set(objects))
+    for r in rows:
+        original = json.loads(raw[r.record_id])
+        assert json.loads(r.p) == original  # every field, nested and unknown ones, key order aside
+        assert r.vin == (original.get("vin") if isinstance(original.get("vin"), str) else None)
+
+
+def _loads(json, text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None

@@ -218,3 +218,12 @@ def test_streams_on_odd_rows_match_batch_on_closed_windows(spark, odd_dir):
     json_stream = jobs.merge_ordered_json_stream(spark, odd_dir)
     got = json_stream.join(json_closed.select(*keys).distinct(), keys, "left_semi").select(*json_closed.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, json_closed.collect()))
+
+
+def test_dedup_stream_matches_batch_dedup_on_closed_windows(spark, sf0001):
+    batch = feeds.dedup_last_wins(spark, sf0001)
+    final = batch.agg(F.max("eventTime")).first()[0] - 60_100
+    closed = batch.where(F.col("eventTime") - F.pmod("eventTime", F.lit(100)) + 100 <= final)
+    stream = jobs.dedup_last_wins_stream(spark, sf0001)
+    got = stream.join(closed.select("vin", "eventTime"), ["vin", "eventTime"], "left_semi").select(*closed.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, closed.collect()))
