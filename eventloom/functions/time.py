@@ -77,13 +77,30 @@ _N = r"[ \t]*([0-9]+)"
 _LENIENT_REGEX = "^" + _N + "-" + _N + "-" + _N + "T" + _N + ":" + _N + ":" + _N + r"\." + _N
 
 
+# Epoch day of 1582-10-15, the first Gregorian day; the lenient parser counts
+# earlier dates in the Julian calendar.
+GREGORIAN_CUTOVER_EPOCH_DAY = -141427
+
+
+def _julian_epoch_day(year: Column, month: Column, day: Column) -> Column:
+    """Days since 1970-01-01 of a Julian-calendar date; month and day may overflow."""
+    y = year + F.floor((month - 1) / 12)
+    m = F.pmod(month - 1, F.lit(12)) + 1
+    a = F.floor((14 - m) / 12)
+    yy = y + 4800 - a
+    mm = m + 12 * a - 3
+    jdn = 1 + F.floor((153 * mm + 2) / 5) + 365 * yy + F.floor(yy / 4) - 32083
+    return jdn - 2440588 + (day - 1)
+
+
 def lenient_clock_timestamp(text: Column) -> Column:
     """Parse clock text the way a lenient ``yyyy-MM-dd'T'HH:mm:ss.SSSSSS`` parser does.
 
     The fraction digits are read as a number of milliseconds (``.123456`` is
     123.456 s), impossible dates roll over (30 February becomes 2 March),
     spaces before a number are skipped and text after the fraction is
-    ignored. Read as UTC. Other text gives null.
+    ignored. Dates before 15 October 1582 are Julian-calendar dates, as in a
+    lenient Gregorian calendar. Read as UTC. Other text gives null.
     """
     ok = text.rlike(_LENIENT_REGEX)
 
@@ -93,8 +110,12 @@ def lenient_clock_timestamp(text: Column) -> Column:
     year, month, day = part(1), part(2), part(3)
     base = F.make_date(year.cast("int"), F.lit(1), F.lit(1))
     date = F.date_add(F.add_months(base, (month - 1).cast("int")), (day - 1).cast("int"))
+    gregorian = F.unix_date(date).cast("bigint")
+    epoch_day = F.when(gregorian >= GREGORIAN_CUTOVER_EPOCH_DAY, gregorian).otherwise(
+        _julian_epoch_day(year, month, day).cast("bigint")
+    )
     micros = (
-        F.unix_date(date).cast("bigint") * 86_400_000_000
+        epoch_day * 86_400_000_000
         + part(4) * 3_600_000_000
         + part(5) * 60_000_000
         + part(6) * 1_000_000

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from eventloom.functions.time import duration_ms
@@ -235,3 +237,36 @@ def _loads(json, text):
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_lenient_clock_mode_matches_the_jdk_lenient_parser(spark, data_root, folder):
+    import os
+
+    from eventloom.plans import feeds
+
+    sf001 = os.path.join(data_root, folder)
+    jvm = spark.sparkContext._jvm
+    fmt = jvm.java.text.SimpleDateFormat("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    fmt.setTimeZone(jvm.java.util.TimeZone.getTimeZone("UTC"))
+    fmt.setLenient(True)
+
+    def jdk_millis(text):
+        if text is None:
+            return None
+        try:
+            return fmt.parse(text).getTime()
+        except Exception:  # the JDK parser rejects the text
+            return None
+
+    rows = feeds.timestamp_normalize_lenient(spark, sf001).select(
+        "device_time", "parse_failed", (F.unix_micros("device_ts") / 1000).alias("ms")).distinct().collect()
+    checked = 0
+    for r in rows:
+        want = jdk_millis(r.device_time)
+        if want is None:
+            assert r.parse_failed, r.device_time
+        else:
+            assert not r.parse_failed and r.ms == want, (r.device_time, r.ms, want)
+        checked += 1
+    assert checked > 100
