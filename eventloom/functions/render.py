@@ -27,18 +27,26 @@ WINDOW_ROW_MARKER = "ProcessWindowFunction"
 WINDOW_SIZE_MARKER = "ProcessWindowFunctionTreeMap"
 
 
+def _plain_at_scale(c: Column, scale: int) -> Column:
+    dec = c.try_cast(T.DecimalType(38, scale)).cast("string")
+    trimmed = F.rtrim(dec, F.lit("0"))
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+
+
 def plain_double(c: Column) -> Column:
     """Shortest round-trip decimal of a double, in plain notation.
 
     The decimal cast keeps the digits of the shortest representation and
     writes them without an exponent; trailing zeros are then trimmed, keeping
-    one digit after the point. NaN, infinities and magnitudes beyond 1e18
-    keep Spark's own text.
+    one digit after the point. Magnitudes below 0.01 use a finer decimal
+    scale so no significant digit is cut. Negative zero, NaN, infinities,
+    magnitudes beyond 1e18 and below 1e-20 keep Spark's own text.
     """
-    dec = c.try_cast(T.DecimalType(38, 20)).cast("string")
-    trimmed = F.rtrim(dec, F.lit("0"))
-    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(dec.isNull(), c.cast("string")).otherwise(plain)
+    text = c.cast("string")
+    small = (F.abs(c) < 0.01) & (c != 0)
+    plain = F.when(small, _plain_at_scale(c, 37)).otherwise(_plain_at_scale(c, 20))
+    fits = (F.abs(c) < 1e18) & ((F.abs(c) >= 1e-20) | (c == 0))
+    return F.when(c.isNull(), F.lit(None)).when(~fits | c.isNaN() | (text == "-0.0"), text).otherwise(plain)
 
 
 def value_text(df: DataFrame, name: str) -> Column:

@@ -35,3 +35,27 @@ def test_merge_laws(spark, rows, parts):
         items.sort()
         assert [c for _, c in items] == list(range(1, len(items) + 1))
         assert sizes[key] == len(items)
+
+
+def _plain(x: float) -> str:
+    from decimal import Decimal
+
+    text = format(Decimal(repr(x)), "f")
+    if "." not in text:
+        text += ".0"
+    return text
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.floats(min_value=-1e12, max_value=1e12, allow_nan=False).map(lambda v: round(v, 4)),
+                min_size=1, max_size=50))
+def test_doubles_render_as_shortest_plain_decimals(spark, values):
+    from pyspark.sql import functions as F
+
+    from eventloom.functions.render import plain_double
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, d double")
+    got = {r.i: r.t for r in df.select("i", plain_double(F.col("d")).alias("t")).collect()}
+    for i, v in enumerate(values):
+        assert float(got[i]) == v
+        assert got[i] == _plain(v), (v, got[i])
