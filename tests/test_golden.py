@@ -270,3 +270,46 @@ def test_lenient_clock_mode_matches_the_jdk_lenient_parser(spark, data_root, fol
             assert not r.parse_failed and r.ms == want, (r.device_time, r.ms, want)
         checked += 1
     assert checked > 100
+
+
+def _parse_tap_line(message):
+    """A direct reading of the tap-line rule, one character at a time."""
+    body = message[message.index("{") + 1:]
+    pairs, i = {}, 0
+    while i < len(body):
+        eq = body.find("=", i)
+        if eq < 0:
+            break
+        name = body[i:eq]
+        ends = [p for p in (body.find(", ", eq + 1), body.find("}", eq + 1)) if p >= 0]
+        if not ends:
+            break  # a truncated last pair counts for nothing
+        end = min(ends)
+        pairs.setdefault(name, body[eq + 1:end])
+        i = end + (2 if body.startswith(", ", end) else 1)
+    return pairs
+
+
+def test_log_parser_matches_a_direct_reading_of_every_tap_line(spark, sf001):
+    import re
+
+    from eventloom.plans import logs
+
+    raw = {r.log_seq: r.message for r in spark.read.parquet(f"{sf001}/task_log.parquet").collect()}
+    parsed = {r.log_seq: r for r in logs.parsed_log(spark, sf001).collect()}
+    taps = {k: m for k, m in raw.items() if m and re.match(r"(watermarkedStream|ProcessWindowFunction|windowed_value): \+I\{", m)}
+    assert parsed.keys() == taps.keys()
+    ints = {"sourceType", "cnt", "speed", "attr21", "attr31", "attr32", "windowStart", "eventTime"}
+    for k, message in taps.items():
+        want = _parse_tap_line(message)
+        row = parsed[k]
+        assert row.marker == message.split(": ", 1)[0]
+        for name in ("distance", *ints, "vin", "source"):
+            text = want.get(name)
+            if name in ints:
+                expected = int(text) if text is not None and re.fullmatch(r"[+-]?\d+", text) else None
+            elif name == "distance":
+                expected = float(text) if text is not None and re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text) else None
+            else:
+                expected = text
+            assert getattr(row, name) == expected, (message, name)
