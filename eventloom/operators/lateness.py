@@ -66,10 +66,11 @@ def late_row_report(df: DataFrame, delay_ms: int = MERGE_DELAY_MS, size_ms: int
 
 
 def late_rows_by_bucket(df: DataFrame, delay_ms: int = MERGE_DELAY_MS, size_ms: int = WINDOW_MS,
-                        bucket_ms: int = 3_600_000, by: str = "source", **kw) -> DataFrame:
+                        bucket_ms: int = 3_600_000, by: str = "source", bucket_name: str = "hourStart",
+                        **kw) -> DataFrame:
     """Per feed and event-time bucket (an hour by default): valid rows and late rows."""
     rows = delivery_watermark(df, delay_ms, size_ms, **kw)
-    return rows.groupBy(by, window_start("eventTime", bucket_ms).alias("hourStart")).agg(
+    return rows.groupBy(by, window_start("eventTime", bucket_ms).alias(bucket_name)).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("late"), 1)).alias("late_rows")
     )
 
