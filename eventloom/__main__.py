@@ -52,6 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--watermark-delay", default="60100 milliseconds")
     p.add_argument("--per-feed-watermark", action="store_true")
     p.add_argument("--max-files-per-trigger", type=int, default=None)
+    p.add_argument("--state-store", choices=["rocksdb"], default=None)
 
     p = sub.add_parser("parse-log", help="parse every row-tap line of a job log into a table")
     p.add_argument("--base-dir", required=True)
@@ -72,7 +73,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "json-backfill":
         backfill.json_backfill(spark, args.base_dir, args.out, args.quarantine)
     elif args.job == "stream":
-        settings = jobs.MergeSettings(args.window_size, args.watermark_delay, args.max_files_per_trigger)
+        settings = jobs.MergeSettings(args.window_size, args.watermark_delay, args.max_files_per_trigger,
+                                      args.state_store)
         run = jobs.merge_ordered_feed_watermark if args.per_feed_watermark else jobs.merge_ordered_stream
         run(spark, args.base_dir, settings, root=args.root)
     elif args.job == "parse-log":

@@ -37,6 +37,9 @@ class MergeSettings:
     window_size: str = "100 milliseconds"
     watermark_delay: str = "60100 milliseconds"
     max_files_per_trigger: int | None = None
+    #: ``"rocksdb"`` keeps streaming state in RocksDB (off-heap, spills to disk) instead of the
+    #: executor heap; it applies to checkpoints started with it.
+    state_store: str | None = None
 
     @property
     def size_ms(self) -> int:
@@ -51,7 +54,14 @@ DEFAULT = MergeSettings()
 MERGED_COLUMNS = UNION_COLUMNS + ["windowStart", "cnt"]
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _feeds(spark: SparkSession, base_dir: str, settings: MergeSettings) -> list[DataFrame]:
+    if settings.state_store == "rocksdb":
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    elif settings.state_store is not None:
+        raise ValueError("state_store must be None or 'rocksdb'")
     return stream_feeds(spark, base_dir, max_files_per_trigger=settings.max_files_per_trigger)
 
 

@@ -227,3 +227,17 @@ def test_dedup_stream_matches_batch_dedup_on_closed_windows(spark, sf0001):
     stream = jobs.dedup_last_wins_stream(spark, sf0001)
     got = stream.join(closed.select("vin", "eventTime"), ["vin", "eventTime"], "left_semi").select(*closed.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, closed.collect()))
+
+
+def test_rocksdb_state_store_gives_the_same_merge(spark, sf0001):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    try:
+        plain = sorted(map(tuple, jobs.merge_ordered_stream(spark, sf0001).collect()))
+        rocks = jobs.merge_ordered_stream(spark, sf0001, jobs.MergeSettings(state_store="rocksdb"))
+        assert sorted(map(tuple, rocks.collect())) == plain
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
