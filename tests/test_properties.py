@@ -59,3 +59,23 @@ def test_doubles_render_as_shortest_plain_decimals(spark, values):
     for i, v in enumerate(values):
         assert float(got[i]) == v
         assert got[i] == _plain(v), (v, got[i])
+
+
+STEP = st.tuples(st.sampled_from(["a", "b", "HOT", None]), st.one_of(st.none(), st.integers(0, 50)),
+                 st.one_of(st.none(), st.sampled_from([-50, -10, -5, 0, 5, 10, 50])))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(STEP, min_size=1, max_size=60), st.integers(1, 20))
+def test_clamped_level_equals_a_plain_loop_for_any_chunk_size(spark, steps, chunk):
+    from eventloom.operators.running import bounded_running_total
+
+    rows = [(i, vin, t, d) for i, (vin, t, d) in enumerate(steps)]
+    df = spark.createDataFrame(rows, "step_id long, vin string, eventTime long, delta int")
+    got = {r.step_id: r.level for r in bounded_running_total(df, rows_per_chunk=chunk).collect()}
+    want, level = {}, {}
+    for step_id, vin, t, d in sorted((r for r in rows if r[1] is not None and r[2] is not None),
+                                     key=lambda r: (r[1], r[2], r[0])):
+        level[vin] = min(100, max(0, level.get(vin, 50) + (d or 0)))
+        want[step_id] = level[vin]
+    assert got == want
