@@ -92,3 +92,17 @@ def test_replay_read_back_prunes_partitions(spark, sf001, scratch):
 
     out = backfill.replay_range(spark, sf001, f"{scratch}/t", 1_715_040_000_000, 1_715_126_400_000)
     assert "PartitionFilters: [isnotnull(day" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_window_aggregates_combine_map_side_and_shuffle_once(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plans = [_plan(feeds.window_sort(spark, sf001)), _plan(feeds.window_distinct_count(spark, sf001)),
+                 _plan(feeds.hourly_distinct_times_approx(spark, sf001))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for plan in plans:
+        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert len(exchanges) == 1
+        assert "partial_" in plan[plan.index(exchanges[0]):]  # the partial aggregate runs before the shuffle
+        assert "Python" not in plan
