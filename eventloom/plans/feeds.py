@@ -17,7 +17,7 @@ from eventloom.operators.conform import (
 )
 from eventloom.functions.render import WINDOW_SIZE_MARKER
 from eventloom.plans import backfill
-from eventloom.session import fresh_path
+from eventloom.session import ensure_checkpoint_dir, fresh_path
 from eventloom.sources.feeds import read_feeds, read_table
 from eventloom.sources.sinks import drain, write_table
 
@@ -182,8 +182,10 @@ def stage_audit_tap(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_audit_tap_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged rows tapped into the audit log at WARN; returns ``vin, eventTime, message``."""
     path = fresh_path(spark, "audit-output")
+    ensure_checkpoint_dir(spark)
     merged = backfill.merged_feeds(spark, base_dir, WINDOW_MS)
-    lines = audit.output_audit_tap(merged, carry=("seq", "vin", "eventTime"))
+    # The lines feed both the audit log and the result: materialise them once.
+    lines = audit.output_audit_tap(merged, carry=("seq", "vin", "eventTime")).checkpoint(eager=True)
     audit.append_audit(lines, path, "WARN", "Window")
     return lines.select("vin", "eventTime", "message")
 
