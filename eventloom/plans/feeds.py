@@ -193,7 +193,8 @@ def stage_audit_tap_output(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_size_tap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Window sizes tapped into the audit log at INFO; returns ``vin, windowStart, message``."""
     path = fresh_path(spark, "audit-sizes")
-    sizes = window_size_lines(spark, base_dir)
+    ensure_checkpoint_dir(spark)
+    sizes = window_size_lines(spark, base_dir).checkpoint(eager=True)
     audit.append_audit(sizes, path, "INFO", "Window")
     return sizes.select("vin", "windowStart", "message")
 
