@@ -106,3 +106,16 @@ def test_window_aggregates_combine_map_side_and_shuffle_once(spark, sf001):
         assert len(exchanges) == 1
         assert "partial_" in plan[plan.index(exchanges[0]):]  # the partial aggregate runs before the shuffle
         assert "Python" not in plan
+
+
+def test_dedup_jobs_collapse_copies_before_the_key_shuffle(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plans = [_plan(feeds.dedup_last_wins(spark, sf001)), _plan(feeds.dedup_losers(spark, sf001))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for plan in plans:
+        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert len(exchanges) == 2
+        assert re.search(r"hashpartitioning\(vin#\d+, eventTime#\d+L?, \d+\)", exchanges[0])
+        assert "HashAggregate" in plan[plan.index(exchanges[1]):]  # partial distinct in each map task
