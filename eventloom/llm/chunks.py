@@ -32,7 +32,10 @@ def gear(data: np.ndarray) -> np.ndarray:
 
 
 def boundaries(data: np.ndarray) -> np.ndarray:
-    """Where chunks begin: positions whose hash is below all within ``REACH`` bytes before, and not above any after."""
+    """Where chunks begin: positions whose hash none within ``REACH`` bytes before or after is below.
+
+    Text that repeats a short pattern is so cut once every repetition.
+    """
     h = gear(data)
     if len(h) <= 2 * REACH:
         return np.zeros(0, dtype=np.int64)
@@ -41,7 +44,7 @@ def boundaries(data: np.ndarray) -> np.ndarray:
         step = min(span, REACH - span)
         least, span = np.minimum(least[: len(least) - step], least[step:]), span + step
     inner = h[REACH:-REACH]
-    return np.flatnonzero((inner < least[: len(inner)]) & (inner <= least[REACH + 1 : REACH + 1 + len(inner)])) + REACH
+    return np.flatnonzero((inner <= least[: len(inner)]) & (inner <= least[REACH + 1 : REACH + 1 + len(inner)])) + REACH
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
