@@ -135,18 +135,66 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
     )
 
 
-def _shareable(ids: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """``(doc_id, n, common)``: set sizes, and how many of the shingles another of these documents has too.
+def overlaps(tokens: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets share, as a matrix."""
+    values, owner = np.concatenate(tokens), np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
+    _, at, count = np.unique(values, return_inverse=True, return_counts=True)
+    column = np.cumsum(count > 1) - 1  # a value of one set alone is in no intersection
+    shared = count[at] > 1
+    at, owner = column[at[shared]], owner[shared]
+    order = np.argsort(at, kind="stable")
+    at, owner = at[order], owner[order]
+    out = np.zeros((len(tokens), len(tokens)), dtype=np.float32)
+    for low in range(0, int(at[-1]) + 1 if len(at) else 0, 8192):
+        part = slice(*np.searchsorted(at, [low, low + 8192]))
+        held = np.zeros((len(tokens), 8192), dtype=np.float32)
+        held[owner[part], at[part] - low] = 1
+        out += held @ held.T
+    return out
+
+
+def _across(percent: int):
+    def run(rows: pa.Table) -> pa.Table:
+        doc, component, n, part = (rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "part"))
+        common = overlaps([np.frombuffer(t, np.uint32) for t in rows["tokens"].to_pylist()])
+        wanted = common * (100 + percent) >= (n[:, None] + n[None, :]) * percent
+        wanted &= (doc[:, None] < doc[None, :]) & (component[:, None] != component[None, :])
+        if rows["low_part"][0].as_py() != rows["high_part"][0].as_py():
+            wanted &= part[:, None] != part[None, :]
+        a, b = np.nonzero(wanted)
+        return pa.table({"a": doc[a], "b": doc[b]})
 
-    Documents whose common part is too small to reach the threshold with any other are left out.
+    return run
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set in 32 bits a shingle: a rare collision can only make two sets look more alike."""
+    for batch in batches:
+        for w in words(batch.column(1)):
+            values, bounds = distinct(*shingles(w, SHINGLE_WORDS))
+            short = (values >> U64(32)).astype("<u4")
+            sets = [np.unique(short[a:b]).tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(w.first, len(sets)), pa.array(sets, pa.binary()), pa.array(np.diff(bounds))], names=["doc_id", "tokens", "n_shingles"])
+
+
+def _between_components(shared: DataFrame, found: DataFrame, docs: DataFrame, percent: int, block: int) -> DataFrame:
+    """Pairs ``(a, b)`` that share a bucket, lie in different components and look similar enough.
+
+    Members of a bucket are compared in blocks of about ``block`` documents, and
+    only pairs that pass leave the task.
     """
-    each = docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
-    each = each.select("doc_id", F.explode("shingles").alias("shingle"))
-    alone = each.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
-    alone = alone.where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("alone"))
-    sizes = each.groupBy("doc_id").agg(F.count("*").alias("n")).join(alone, "doc_id", "left")
-    common = F.col("n") - F.coalesce("alone", F.lit(0))
-    return sizes.select("doc_id", "n", common.alias("common")).where(F.col("common") * 100 >= F.col("n") * percent)
+    placed = shared.select("bucket", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = staged(placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-buckets")
+    mixed = placed.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("who")).where("low < high")
+    mixed = mixed.groupBy("who", "members").agg(F.min("bucket").alias("bucket"))  # buckets of the same members count once
+    placed = staged(placed.join(mixed.select("bucket", "members"), "bucket"), "mixed-buckets")
+    sets = staged(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_tokens, "doc_id long, tokens binary, n_shingles long"), "tokens")
+    parts = F.ceil(F.col("members") / block).cast("int")
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
+    placed = placed.withColumn("low_part", F.least("part", "with")).withColumn("high_part", F.greatest("part", "with"))
+    return placed.join(sets, "doc_id").groupBy("bucket", "low_part", "high_part").applyInArrow(_across(percent), "a long, b long").distinct()
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
@@ -156,7 +204,7 @@ def _buckets(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
 
 
-def near_copies(documents: DataFrame, percent: int = 85, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_copies(documents: DataFrame, percent: int = 85, block: int = 1024, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each document's set size and component under links of Jaccard similarity ``percent`` / 100 or more.
 
     Returns ``doc_id, n_shingles, component_id, kept``: the component is the
@@ -180,24 +228,7 @@ def near_copies(documents: DataFrame, percent: int = 85, id_column: str = "doc_i
     links = staged(_confirmed(first, sets, docs, percent), "links")
     found = components(links)
 
-    # Members of one bucket that still lie in different components. A shingle that no other of them has
-    # can't be in an intersection, which rules nearly all of their pairs out inside the join.
-    placed = shared.select("bucket", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = staged(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
-    placed = staged(placed.join(_shareable(placed.select("doc_id").distinct(), docs, percent), "doc_id"), "mixed-buckets")
-    parts = placed.select("bucket", "component").distinct()
-    across = parts.join(parts.withColumnRenamed("component", "other"), "bucket").where("component < other")
-    x = placed.select("bucket", "component", F.col("doc_id").alias("x"), F.col("n").alias("n_x"), F.col("common").alias("common_x"))
-    y = placed.select("bucket", F.col("component").alias("other"), F.col("doc_id").alias("y"), F.col("n").alias("n_y"), F.col("common").alias("common_y"))
-    rest = (
-        across.join(x, ["bucket", "component"])
-        .join(y, ["bucket", "other"])
-        .where(F.least("common_x", "common_y") * (100 + percent) >= (F.col("n_x") + F.col("n_y")) * percent)
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
+    rest = _between_components(shared, found, docs, percent, block)
     more = staged(_confirmed(rest, sets, docs, percent), "links")
     if not more.isEmpty():
         found = components(links.unionByName(more))
