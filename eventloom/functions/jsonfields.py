@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventloom.functions.time import integer_text_to_long
+from eventloom.functions.time import integer_text_to_long, representable_time
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -33,8 +33,14 @@ def parse_record(value: Column) -> Column:
 
 
 def is_object(value: Column, parsed: Column | None = None) -> Column:
-    """True when the text is one complete JSON object (not an array, a scalar, or truncated text)."""
-    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
+    """True when the text is one complete JSON object.
+
+    Arrays, scalars, truncated text, single quotes, a repeated field, and
+    anything before or after the object make it false.
+    """
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    whole = (F.size(alone) == 1) & alone.getItem(0).isNotNull() & F.try_parse_json(value).isNotNull()
+    return F.coalesce(F.json_object_keys(value).isNotNull() & whole, F.lit(False))
 
 
 def declared_schema(fields) -> T.StructType:
@@ -66,7 +72,8 @@ def declared_field(parsed: Column, name: str, kind: str) -> Column:
     ``string``: only a JSON string. ``int``/``bigint``: only a JSON integer
     that fits. ``double``: any JSON number (a quoted ``"NaN"`` is text, not a
     number, so NaN and infinities read as null). ``integer_text``: an integer,
-    bare or quoted, spaces around allowed (the event-time rule).
+    bare or quoted, spaces around allowed, within the years 1 to 9999 (the
+    event-time rule).
     """
     c = parsed
     for p in name.split("."):
@@ -76,7 +83,7 @@ def declared_field(parsed: Column, name: str, kind: str) -> Column:
     if kind == "double":
         return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
     if kind == "integer_text":
-        return integer_text_to_long(c)
+        return representable_time(integer_text_to_long(c))
     return c
 
 
@@ -92,7 +99,7 @@ def typed_field(parsed_variant: Column, name: str, kind: str) -> Column:
         numeric = jtype.isin(*_INTEGRAL, "DOUBLE", "FLOAT") | jtype.startswith("DECIMAL")
         return F.when(numeric, F.try_variant_get(value, "$", "double"))
     if kind == "integer_text":
-        return (
+        return representable_time(
             F.when(jtype.isin(*_INTEGRAL), F.try_variant_get(value, "$", "bigint"))
             .when(jtype == "STRING", integer_text_to_long(F.try_variant_get(value, "$", "string")))
         )

@@ -39,14 +39,28 @@ def plain_double(c: Column) -> Column:
     The decimal cast keeps the digits of the shortest representation and
     writes them without an exponent; trailing zeros are then trimmed, keeping
     one digit after the point. Magnitudes below 0.01 use a finer decimal
-    scale so no significant digit is cut. Negative zero, NaN, infinities,
-    magnitudes beyond 1e18 and below 1e-20 keep Spark's own text.
+    scale so no significant digit is cut; those beyond any decimal have their
+    digits and exponent written out. NaN and infinities keep Spark's own text.
     """
     text = c.cast("string")
     small = (F.abs(c) < 0.01) & (c != 0)
     plain = F.when(small, _plain_at_scale(c, 37)).otherwise(_plain_at_scale(c, 20))
     fits = (F.abs(c) < 1e18) & ((F.abs(c) >= 1e-20) | (c == 0))
-    return F.when(c.isNull(), F.lit(None)).when(~fits | c.isNaN() | (text == "-0.0"), text).otherwise(plain)
+    return (
+        F.when(c.isNull(), F.lit(None))
+        .when(~fits & text.contains("E"), _written_out(text))
+        .when(~fits | c.isNaN() | (text == "-0.0"), text)
+        .otherwise(plain)
+    )
+
+
+def _written_out(text: Column) -> Column:
+    """``1.5E20`` and ``-2.5E-21`` in plain notation, for exponents beyond all digits."""
+    digit, rest, exponent = (F.regexp_extract(text, r"([0-9])\.([0-9]+)E(-?[0-9]+)", i) for i in (1, 2, 3))
+    digits, power = F.concat(digit, F.when(rest == "0", "").otherwise(rest)), exponent.try_cast("int")
+    large = F.concat(digits, F.repeat(F.lit("0"), power + 1 - F.length(digits)), F.lit(".0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.when(power > 0, large).otherwise(small))
 
 
 def value_text(df: DataFrame, name: str) -> Column:

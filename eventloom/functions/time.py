@@ -40,7 +40,12 @@ def window_start(time_ms: Column | str, size_ms: int) -> Column:
 
 def millis_to_timestamp(time_ms: Column | str) -> Column:
     t = F.col(time_ms) if isinstance(time_ms, str) else time_ms
-    return F.timestamp_millis(t)
+    return F.timestamp_millis(representable_time(t))
+
+
+def representable_time(time_ms: Column) -> Column:
+    """Epoch milliseconds within the years 1 to 9999; null beyond, where no timestamp exists."""
+    return F.when(time_ms.between(-62_135_596_800_000, 253_402_300_799_999), time_ms)
 
 
 def integer_text_to_long(text: Column) -> Column:
@@ -49,7 +54,7 @@ def integer_text_to_long(text: Column) -> Column:
     ``"1050"`` and ``" 1050 "`` give 1050; ``"1050.5"``, ``"1e3"`` and junk give null.
     """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
 # Text a device clock sends: date, time and a 1-6 digit fraction of a second.
@@ -107,18 +112,16 @@ def lenient_clock_timestamp(text: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(text, _LENIENT_REGEX, i).try_cast("bigint")
 
-    year, month, day = part(1), part(2), part(3)
+    # Numbers so large that no date or instant can hold them give null, like other text.
+    ok = ok & (part(1) < 10_000_000) & (part(2) < 100_000_000) & (part(3) < 2_000_000_000)
+    year, month, day = (F.when(ok, part(i)) for i in (1, 2, 3))
     base = F.make_date(year.cast("int"), F.lit(1), F.lit(1))
     date = F.date_add(F.add_months(base, (month - 1).cast("int")), (day - 1).cast("int"))
     gregorian = F.unix_date(date).cast("bigint")
     epoch_day = F.when(gregorian >= GREGORIAN_CUTOVER_EPOCH_DAY, gregorian).otherwise(
         _julian_epoch_day(year, month, day).cast("bigint")
     )
-    micros = (
-        epoch_day * 86_400_000_000
-        + part(4) * 3_600_000_000
-        + part(5) * 60_000_000
-        + part(6) * 1_000_000
-        + part(7) * 1_000
-    )
+    micros = F.try_multiply(epoch_day, F.lit(86_400_000_000))
+    for i, unit in ((4, 3_600_000_000), (5, 60_000_000), (6, 1_000_000), (7, 1_000)):
+        micros = F.try_add(micros, F.try_multiply(part(i), F.lit(unit)))
     return F.when(ok, F.timestamp_micros(micros))

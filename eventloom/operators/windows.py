@@ -2,15 +2,11 @@
 
 The merge keeps, for each key and event millisecond, the row that arrived
 last (greatest ``seq``), orders the survivors of each key window by time and
-numbers them 1..n. In batch this is one shuffle on ``(key, windowStart)`` and
-one sort on ``(time, seq)``: a ``lead`` over that order marks the last arrival
-of each millisecond, and ``row_number`` over the survivors reuses the same
-partitioning and order. A window spans ``size_ms`` of event time, so a
-window partition holds at most ``size_ms`` distinct times however busy the key.
-
-Exact copies (redeliveries) are collapsed first by a hash ``distinct`` that
-combines map-side, so even a row redelivered billions of times reaches the
-key shuffle once per map task.
+numbers them 1..n. The last arrival is an aggregate that combines map-side:
+copies, and rows that a later one replaces, are gone before the shuffle, so a
+unit whose clock is stuck on one millisecond sends one row from each map task
+however many it reported. A window spans ``size_ms`` of event time, so a window
+partition then holds at most ``size_ms`` rows however busy the key.
 """
 
 from __future__ import annotations
@@ -30,9 +26,11 @@ def with_window_start(df: DataFrame, size_ms: int, time: str = "eventTime", name
     return df.withColumn(name, window_start(time, size_ms))
 
 
-def collapse_copies(df: DataFrame) -> DataFrame:
-    """One row per group of exact copies, combined map-side before any shuffle."""
-    return df.distinct()
+def last_arrivals(df: DataFrame, keys: list[str], time: str, seq: list[str]) -> DataFrame:
+    """The whole row with the greatest ``seq`` of each key and time; columns as in ``df``."""
+    rest = [c for c in df.columns if c not in (*keys, time)]
+    last = df.groupBy(*keys, time).agg(F.max_by(F.struct(*rest), F.struct(*seq)).alias("_last"))
+    return last.select(*[F.col("_last").getField(c).alias(c) if c in rest else F.col(c) for c in df.columns])
 
 
 def merge_ordered(df: DataFrame, size_ms: int = 100, keys=("vin",), time: str = "eventTime",
@@ -45,16 +43,8 @@ def merge_ordered(df: DataFrame, size_ms: int = 100, keys=("vin",), time: str =
     keys, seq = _cols(keys), _cols(seq)
     if validate:
         df = valid_rows(df, keys, time)
-    df = collapse_copies(df)
-    df = with_window_start(df, size_ms, time)
-    part = [*keys, "windowStart"]
-    # Ordered by (time, seq), a row is the last arrival of its millisecond when
-    # the next row has another time. Exact copies share seq; one survives.
-    w = Window.partitionBy(*part).orderBy(F.col(time), *[F.col(s) for s in seq])
-    nxt = df.withColumn("_next", F.lead(F.col(time)).over(w))
-    kept = nxt.where(F.col("_next").isNull() | (F.col("_next") != F.col(time))).drop("_next")
-    # Same partitioning and a prefix of the same order: no new shuffle or sort.
-    pos = F.row_number().over(Window.partitionBy(*part).orderBy(time))
+    kept = with_window_start(last_arrivals(df, keys, time, seq), size_ms, time)
+    pos = F.row_number().over(Window.partitionBy(*keys, "windowStart").orderBy(time))
     return kept.withColumn("cnt", pos.cast("int"))
 
 
@@ -67,30 +57,23 @@ def dedup_last_wins(df: DataFrame, keys=("vin",), time: str = "eventTime", seq="
     keys, seq = _cols(keys), _cols(seq)
     if validate:
         df = valid_rows(df, keys, time)
-    df = collapse_copies(df)
-    part = [*keys, time]
-    w = Window.partitionBy(*part).orderBy(*[F.col(s).desc() for s in seq])
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    return last_arrivals(df, keys, time, seq)
 
 
 def dedup_losers(df: DataFrame, keys=("vin",), time: str = "eventTime", seq: str = "seq",
                  source: str = "source", validate: bool = True) -> DataFrame:
     """Rows replaced by a later arrival, each with the row that replaced it.
 
-    Exact copies (same ``seq``) count once: they are collapsed map-side
-    first; the winner then comes from an unbounded window per ``(keys, time)``.
+    Exact copies (same ``seq``) count once. Winners are an aggregate that
+    combines map-side; the join with them splits a key and time that very many
+    rows share.
     """
     keys = _cols(keys)
     if validate:
         df = valid_rows(df, keys, time)
-    part = [*keys, time]
-    whole = Window.partitionBy(*part)
-    out = (
-        collapse_copies(df.select(*keys, time, seq, source))
-        .withColumn("winner_seq", F.max(seq).over(whole))
-        .withColumn("winner_source", F.max_by(source, seq).over(whole))
-    )
-    return out.where(F.col(seq) != F.col("winner_seq"))
+    rows = df.select(*keys, time, seq, source)
+    winners = rows.groupBy(*keys, time).agg(F.max(seq).alias("winner_seq"), F.max_by(source, seq).alias("winner_source"))
+    return rows.distinct().join(winners, [*keys, time]).where(F.col(seq) != F.col("winner_seq"))
 
 
 def window_sequence(df: DataFrame, size_ms: int = 100, keys=("vin",), time: str = "eventTime",
@@ -101,18 +84,11 @@ def window_sequence(df: DataFrame, size_ms: int = 100, keys=("vin",), time: str
 
 
 def _survivor_arrays(df: DataFrame, keys: list[str], time: str, seq: str, size_ms: int) -> DataFrame:
-    """Per key window: survivors' ``(time, seq)`` pairs in time order, one shuffle.
-
-    The distinct pairs are collected per window (a set, so exact copies
-    collapse map-side), sorted, and the last arrival of each millisecond kept.
-    """
-    df = with_window_start(valid_rows(df, keys, time), size_ms, time)
-    grouped = df.groupBy(*keys, "windowStart").agg(
-        F.array_sort(F.collect_set(F.struct(F.col(time).alias("t"), F.col(seq).alias("s")))).alias("_pairs")
+    """Per key window: survivors' ``(time, seq)`` pairs in time order, at most one a millisecond."""
+    last = valid_rows(df, keys, time).groupBy(*keys, time).agg(F.max(seq).alias("_seq"))
+    return with_window_start(last, size_ms, time).groupBy(*keys, "windowStart").agg(
+        F.array_sort(F.collect_list(F.struct(F.col(time).alias("t"), F.col("_seq").alias("s")))).alias("_kept")
     )
-    n = F.size("_pairs")
-    kept = F.filter("_pairs", lambda x, i: (i == n - 1) | (F.col("_pairs")[i + 1]["t"] != x["t"]))
-    return grouped.select(*keys, "windowStart", kept.alias("_kept"))
 
 
 def window_sort(df: DataFrame, size_ms: int = 100, keys=("vin",), time: str = "eventTime",

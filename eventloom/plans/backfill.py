@@ -41,11 +41,16 @@ def merged_feeds(spark: SparkSession, base_dir: str, size_ms: int = 100, where=N
 
 
 def write_timeline(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write merged rows as the timeline table, partitioned by day.
+    """Write merged rows as the timeline table, partitioned by day and hour.
 
-    Only the days present in ``df`` are replaced.
+    Only the hours present in ``df`` are replaced. Rows of an hour are brought
+    together first, so an hour has a few files of a good size.
     """
-    write_table(with_day(df), path, mode=mode, partition_by=PARTITIONS, dynamic_overwrite=True)
+    write_table(_by_hour(df), path, mode=mode, partition_by=PARTITIONS, dynamic_overwrite=True)
+
+
+def _by_hour(df: DataFrame) -> DataFrame:
+    return with_day(df).hint("rebalance", *PARTITIONS)
 
 
 def read_timeline(spark: SparkSession, path: str) -> DataFrame:
@@ -53,8 +58,8 @@ def read_timeline(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_job(spark: SparkSession, base_dir: str, out_path: str, size_ms: int = 100) -> None:
-    """Backfill: merge the stored feeds and write the timeline table."""
-    write_timeline(merged_feeds(spark, base_dir, size_ms), out_path)
+    """Backfill: merge the stored feeds and write the timeline table in place of any earlier one."""
+    write_table(_by_hour(merged_feeds(spark, base_dir, size_ms)), out_path, mode="overwrite", partition_by=PARTITIONS)
 
 
 def replay_range(spark: SparkSession, base_dir: str, out_path: str, start_ms: int, end_ms: int,
@@ -62,18 +67,30 @@ def replay_range(spark: SparkSession, base_dir: str, out_path: str, start_ms: in
     """Flashback replay of event times in ``[start_ms, end_ms)``.
 
     Bounds must be multiples of the window size so no window straddles them.
-    The filter reaches the Parquet scans; only the days of the range are
-    overwritten in the table. Returns the replayed rows.
+    The filter reaches the Parquet scans. Afterwards the table holds exactly the
+    replayed rows within the range, also where an hour has none left, and its
+    other rows as before. Returns the replayed rows.
     """
     if start_ms % size_ms or end_ms % size_ms:
         raise ValueError("range bounds must be multiples of the window size")
     cond = (F.col("eventTime") >= start_ms) & (F.col("eventTime") < end_ms)
     merged = merged_feeds(spark, base_dir, size_ms, where=cond)
+    # Partition filter first, so only the folders of the replayed hours are listed and read.
+    hour = F.unix_date("day") * 24 + F.col("hour")
+    hours = hour.between(start_ms // HOUR_MS, (end_ms - 1) // HOUR_MS)
+    table = spark.read.parquet(out_path)
+    before = table.where(hours)
+    if start_ms % HOUR_MS or end_ms % HOUR_MS:
+        # The first and last hour also hold rows outside the range; they are read before their folders are replaced.
+        ensure_checkpoint_dir(spark)
+        merged = merged.unionByName(before.where(~cond).drop(*PARTITIONS).checkpoint())
+    held = {tuple(r) for r in before.select(*PARTITIONS).distinct().collect()}
     write_timeline(merged, out_path)
-    # Partition filter first, so only the replayed days' folders are listed and read.
-    days = (F.col("day") >= F.date_from_unix_date(F.lit(start_ms // DAY_MS))) & (
-        F.col("day") <= F.date_from_unix_date(F.lit((end_ms - 1) // DAY_MS)))
-    return spark.read.parquet(out_path).where(days & cond).drop(*PARTITIONS)
+    filled = {tuple(r) for r in with_day(merged.select("windowStart")).select(*PARTITIONS).distinct().collect()}
+    for day, at in sorted(held - filled):
+        # Overwriting by partition leaves an hour without new rows alone, so it is replaced by an empty one.
+        write_table(spark.createDataFrame([], table.drop(*PARTITIONS).schema), f"{out_path}/day={day}/hour={at}", mode="overwrite")
+    return spark.read.parquet(out_path).where(hours & cond).drop(*PARTITIONS)
 
 
 def upsert_windows(spark: SparkSession, new_rows: DataFrame, table_path: str, size_ms: int = 100,
@@ -128,9 +145,12 @@ def merge_records(records: DataFrame, size_ms: int = 100) -> DataFrame:
 
 def json_backfill(spark: SparkSession, base_dir: str, out_path: str, quarantine_path: str,
                   size_ms: int = 100) -> DataFrame:
-    """Reprocess stored JSON records into the timeline table; rejected records go to quarantine."""
+    """Reprocess all stored JSON records into the timeline table; rejected records go to quarantine.
+
+    Both tables are written anew, so a repeated run leaves nothing double.
+    """
     records = read_table(spark, base_dir, "feed_json")
     write_table(quarantine_reasons(records).select("record_id", "shard", "arrival_ts", "value", "reason"),
-                quarantine_path, mode="append")
-    write_timeline(merge_records(records, size_ms), out_path)
+                quarantine_path, mode="overwrite")
+    write_table(_by_hour(merge_records(records, size_ms)), out_path, mode="overwrite", partition_by=PARTITIONS)
     return read_timeline(spark, out_path).select(*JSON_COLUMNS)

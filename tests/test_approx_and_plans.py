@@ -41,7 +41,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_merge_collapses_copies_map_side_then_shuffles_once_on_the_window(spark, sf001):
+def test_merge_keeps_last_arrivals_map_side_before_any_shuffle(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(feeds.merged_timeline(spark, sf001))
@@ -51,9 +51,9 @@ def test_merge_collapses_copies_map_side_then_shuffles_once_on_the_window(spark,
     assert len(exchanges) == 2
     # The window shuffle, on top, partitions on (vin, windowStart) only.
     assert re.search(r"hashpartitioning\(vin#\d+, windowStart#\d+L?, \d+\)", exchanges[0])
-    # Below the copy-collapsing exchange runs a partial hash aggregate in each map task.
+    # Below the lower exchange each map task keeps only the last arrival of each key and time.
     lower = plan[plan.index(exchanges[1]):]
-    assert "HashAggregate" in lower
+    assert "SortAggregate" in lower
     assert plan.count("Sort [") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
 

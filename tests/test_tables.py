@@ -79,3 +79,39 @@ def test_command_line_upsert_json_log_and_stream(spark, sf0001, scratch):
     assert spark.read.parquet(f"{scratch}/log").count() == logs.log_parse_all(spark, sf0001).count()
     main(["stream", "--base-dir", sf0001, "--root", f"{scratch}/s"])
     assert spark.read.parquet(f"{scratch}/s/timeline").count() > 0
+
+
+def _timeline(spark, path):
+    return sorted(map(tuple, spark.read.parquet(path).drop("day", "hour").collect()))
+
+
+def test_replay_within_an_hour_leaves_its_other_rows(spark, sf0001, scratch):
+    path = f"{scratch}/timeline"
+    backfill.merge_job(spark, sf0001, path)
+    before = _timeline(spark, path)
+    start = DAY[0] + 10 * 3_600_000 + 1_800_000
+    backfill.replay_range(spark, sf0001, path, start, start + 3_600_000)
+    assert _timeline(spark, path) == before
+
+
+def test_replay_clears_an_hour_that_a_correction_emptied(spark, sf0001, scratch):
+    path, corrected = f"{scratch}/timeline", f"{scratch}/corrected"
+    backfill.merge_job(spark, sf0001, path)
+    start, end = DAY[0] + 10 * 3_600_000, DAY[0] + 11 * 3_600_000
+    gone = (F.col("eventTime") >= start) & (F.col("eventTime") < end)
+    for feed in ("can_feed", "iis_feed", "sms_feed"):
+        spark.read.parquet(f"{sf0001}/{feed}.parquet").where(~gone | F.col("eventTime").isNull()).write.parquet(f"{corrected}/{feed}.parquet")
+    assert spark.read.parquet(path).where(gone).count() > 0
+    assert backfill.replay_range(spark, corrected, path, *DAY).where(gone).count() == 0
+    assert _timeline(spark, path) == sorted(map(tuple, feeds.merged_timeline(spark, corrected).collect()))
+    # A full backfill over the corrected sources leaves no earlier hour behind either.
+    backfill.merge_job(spark, sf0001, path)
+    backfill.merge_job(spark, corrected, path)
+    assert spark.read.parquet(path).where(gone).count() == 0
+
+
+def test_an_hour_has_few_files(spark, sf001, scratch):
+    path = f"{scratch}/timeline"
+    backfill.merge_job(spark, sf001, path)
+    files = spark.read.parquet(path).select("day", "hour", F.input_file_name().alias("f")).distinct()
+    assert files.groupBy("day", "hour").count().agg(F.max("count")).first()[0] <= 2
