@@ -56,19 +56,19 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             solid[w.end] -= 1
             solid = np.cumsum(solid).astype(bool)
             data, place = w.data[solid[:-1]], np.concatenate([[0], np.cumsum(solid[:-1])])
-            start, end, offsets = place[w.start], place[w.end], place[w.offsets]
+            start, offsets = place[w.start], place[w.offsets]
             cuts = np.unique(np.concatenate([boundaries(data), offsets]))
             begin, stop = cuts[:-1], cuts[1:]
             doc = np.searchsorted(offsets, begin, side="right") - 1
             first = np.searchsorted(start, begin)
-            whole = np.searchsorted(end, stop, side="right") - first
-            some = np.flatnonzero(whole > 0)  # a chunk without a whole word says nothing
+            begun = np.searchsorted(start, stop) - first
+            some = np.flatnonzero(begun > 0)  # a chunk in which no word begins says nothing
             digest = span_hashes(data, begin[some], stop[some])
             once, times = first_places(doc[some], digest)
             some, digest = some[once], digest[once]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(digest.view(np.int64)), batch.column(0).take(pa.array(w.first + doc[some])),
-                 pa.array((first - w.bounds[doc])[some].astype(np.int32)), pa.array((whole[some] * times).astype(np.int32))],
+                 pa.array((first - w.bounds[doc])[some].astype(np.int32)), pa.array((begun[some] * times).astype(np.int32))],
                 names=["key", "doc_id", "at", "words"])
 
 
