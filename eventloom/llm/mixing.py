@@ -62,7 +62,7 @@ def _copies(most: int):
     return run
 
 
-def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, rows_per_part: int = 20_000,
+def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, rows_per_part: int = 4_000,
         id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken``.
 
