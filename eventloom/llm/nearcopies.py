@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.components import components
-from eventloom.llm.tables import staged
+from eventloom.llm.tables import staged, texts_of
 from eventloom.llm.words import U64, distinct, mix, shingles, words
 
 SHINGLE_WORDS = 5
@@ -121,8 +121,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
         .mapInArrow(_probable(percent), "a long, b long")
     )
     close = staged(close, "candidates")
-    ids = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = staged(docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
+    ids = close.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    full = staged(texts_of(docs, ids).mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
 
     def whole(name: str) -> DataFrame:
         return full.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"s_{name}"))
@@ -190,7 +190,7 @@ def _between_components(shared: DataFrame, found: DataFrame, docs: DataFrame, pe
         F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("who")).where("low < high")
     mixed = mixed.groupBy("who", "members").agg(F.min("bucket").alias("bucket"))  # buckets of the same members count once
     placed = staged(placed.join(mixed.select("bucket", "members"), "bucket"), "mixed-buckets")
-    sets = staged(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_tokens, "doc_id long, tokens binary, n_shingles long"), "tokens")
+    sets = staged(texts_of(docs, placed).mapInArrow(_tokens, "doc_id long, tokens binary, n_shingles long"), "tokens")
     parts = F.ceil(F.col("members") / block).cast("int")
     placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
     placed = placed.withColumn("low_part", F.least("part", "with")).withColumn("high_part", F.greatest("part", "with"))

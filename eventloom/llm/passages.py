@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.llm.tables import staged
+from eventloom.llm.tables import staged, texts_of
 from eventloom.llm.words import words
 
 
@@ -115,7 +115,7 @@ def repeated_passages(matches: DataFrame, docs: DataFrame, min_words: int) -> Da
     """
     pairs = matches.groupBy("a", "b").agg(F.collect_set(F.struct("at_a", "at_b")).alias("places"), F.sum("words").alias("words"))
     pairs = staged(pairs.where(F.col("words") * 3 >= min_words).drop("words"), "matches")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = staged(docs.join(ids, "doc_id", "left_semi"), "matched-texts")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = staged(texts_of(docs, ids), "matched-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.select("a", "b", "places", "text_a", "text_b").mapInArrow(_extend(min_words), "doc_id long, first_word long, words long, other_id long").distinct()

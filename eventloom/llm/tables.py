@@ -26,3 +26,13 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def held_out(doc_id):
     """Rows kept out of training: those whose checksum of the id leaves remainder 1 by 3."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def texts_of(docs: DataFrame, ids: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``.
+
+    Up to ``most`` ids, which are counted first, are sent to every task, so
+    that texts stay where they are; beyond that both sides are shuffled.
+    """
+    ids = staged(ids.select("doc_id").distinct(), "ids")
+    return docs.join(F.broadcast(ids) if ids.count() <= most else ids, "doc_id", "left_semi")
