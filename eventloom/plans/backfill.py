@@ -8,6 +8,7 @@ leaves the others alone.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +79,13 @@ def replay_range(spark: SparkSession, base_dir: str, out_path: str, start_ms: in
     # Partition filter first, so only the folders of the replayed hours are listed and read.
     hour = F.unix_date("day") * 24 + F.col("hour")
     hours = hour.between(start_ms // HOUR_MS, (end_ms - 1) // HOUR_MS)
-    table = spark.read.parquet(out_path)
+    try:
+        table = spark.read.parquet(out_path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        write_timeline(merged, out_path)  # the first run makes the table
+        return spark.read.parquet(out_path).where(hours & cond).drop(*PARTITIONS)
     before = table.where(hours)
     if start_ms % HOUR_MS or end_ms % HOUR_MS:
         # The first and last hour also hold rows outside the range; they are read before their folders are replaced.
