@@ -192,7 +192,8 @@ def learn(documents: DataFrame, labels: DataFrame, rows_per_label: int = 8000) -
         return Model(Lexicon(np.zeros(0, U64)), np.zeros(len(KINDS)), -3.0)
     share = F.when(F.col("toxic") == 1, min(1.0, rows_per_label / counts[1])).otherwise(min(1.0, rows_per_label / counts[0]))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = documents.where("text is not null").join(chosen, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    # Some 2 * rows_per_label ids however large the corpus, so they go to the texts.
+    sample = documents.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
     sample = sample.mapInArrow(_signatures, "text string, toxic int, signature long")
     sample = staged(sample.groupBy("signature").agg(F.min_by("text", F.length("text")).alias("text"), F.max("toxic").alias("toxic")).repartition(16), "labelled")
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
