@@ -17,12 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.functions.time import duration_ms
 from eventloom.operators.audit import audit_lines, output_audit_tap, stage_audit_tap
-from eventloom.operators.conform import union_streams
+from eventloom.operators.conform import union_streams, valid_rows
 from eventloom.operators.records import parse_records, quarantine_reasons, telemetry_from_records
 from eventloom.plans.backfill import JSON_COLUMNS, JSON_SEQ
 from eventloom.schemas import RECORD_SCHEMA, UNION_COLUMNS
 from eventloom.session import fresh_path
-from eventloom.sources.feeds import stream_feeds, table_glob
+from eventloom.sources.feeds import read_feeds, stream_feeds, table_glob
 from eventloom.sources.records import read_record_stream
 from eventloom.streaming.merge import (
     buffered_windows, distinct_count_stream, drop_late, merge_feeds_stream, merge_stream, with_event_watermark,
@@ -36,7 +36,8 @@ class MergeSettings:
 
     window_size: str = "100 milliseconds"
     watermark_delay: str = "60100 milliseconds"
-    max_files_per_trigger: int | None = None
+    #: Files of each feed that one micro-batch reads, so that a backlog is worked off in bounded steps.
+    max_files_per_trigger: int | None = 1000
     #: ``"rocksdb"`` keeps streaming state in RocksDB (off-heap, spills to disk) instead of the
     #: executor heap; it applies to checkpoints started with it.
     state_store: str | None = None
@@ -85,8 +86,9 @@ def _merge_job(spark: SparkSession, base_dir: str, settings: MergeSettings, per_
     root = _root(spark, root, name)
     table, audit = f"{root}/timeline", f"{root}/audit"
     tap = _tap_input(spark, _feeds(spark, base_dir, settings), audit, f"{root}/checkpoint-tap")
+    silent = [i for i, f in enumerate(read_feeds(spark, base_dir)) if valid_rows(f).isEmpty()] if per_feed_watermark else []
     merged = merge_feeds_stream(_feeds(spark, base_dir, settings), settings.size_ms, settings.delay_ms,
-                                per_feed_watermark=per_feed_watermark, columns=UNION_COLUMNS)
+                                per_feed_watermark=per_feed_watermark, columns=UNION_COLUMNS, silent=silent)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -160,8 +162,6 @@ def late_data_drop(spark: SparkSession, base_dir: str, settings: MergeSettings =
 
 
 def _watermarked_union(spark: SparkSession, base_dir: str, settings: MergeSettings) -> DataFrame:
-    from eventloom.operators.conform import valid_rows
-
     united = valid_rows(union_streams(*_feeds(spark, base_dir, settings)))
     return with_event_watermark(united, settings.delay_ms)
 

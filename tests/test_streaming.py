@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from eventloom.plans import feeds
@@ -84,6 +85,17 @@ def test_watermark_per_feed_keeps_lagging_rows(spark, scratch):
     assert _lagging(spark, scratch, per_feed=True) == [1000, 1500, 2000, 2500, 5000, 5500, 6000, 6500]
 
 
+@pytest.mark.parametrize("silent", range(3))
+def test_a_feed_without_rows_holds_no_window_open(spark, scratch, silent):
+    rows = [[(1, "v0", 5000, 1)], [(2, "v0", 90000, 1)]]
+    for i in range(3):
+        _write_files(f"{scratch}/{i}", [[]] if i == silent else rows)
+    streams = [_stream(spark, f"{scratch}/{i}") for i in range(3)]
+    merged = merge_feeds_stream(streams, 100, 50, per_feed_watermark=True, columns=["seq", "vin", "eventTime"], silent=[silent])
+    run_available(merged, f"{scratch}/ck", output_path=f"{scratch}/out")
+    assert [r.eventTime for r in spark.read.parquet(f"{scratch}/out").collect()] == [5000]
+
+
 def test_late_filter_keeps_open_windows_and_drops_copies(spark, scratch):
     files = LATE_FILES[:2] + [LATE_FILES[1]] + LATE_FILES[2:]  # file 1 delivered twice
     _write_files(f"{scratch}/in", files)
