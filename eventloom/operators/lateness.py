@@ -75,6 +75,16 @@ def late_rows_by_bucket(df: DataFrame, delay_ms: int = MERGE_DELAY_MS, size_ms:
     )
 
 
+def late_rows_by_vehicle(df: DataFrame, delay_ms: int = MERGE_DELAY_MS, size_ms: int = WINDOW_MS,
+                         bucket_ms: int = 86_400_000, **kw) -> DataFrame:
+    """Per vehicle and UTC day: valid rows, late rows and the greatest lateness."""
+    rows = delivery_watermark(df, delay_ms, size_ms, **kw)
+    lateness = F.when(F.col("late"), F.col("watermark") - (F.col("windowStart") + size_ms))
+    return rows.groupBy("vin", window_start("eventTime", bucket_ms).alias("dayStart")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(lateness).alias("late_rows"), F.max(lateness).alias("max_lateness_ms")
+    )
+
+
 def watermark_delay_sweep(df: DataFrame, delays_ms=(0, 1000, 10_000, 60_100, 300_000, 3_600_000),
                           size_ms: int = WINDOW_MS, by: str = "source", time: str = "eventTime",
                           seq: str = "seq", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:

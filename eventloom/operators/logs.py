@@ -15,6 +15,7 @@ from eventloom.functions.logfields import (
     INPUT_FIELDS_PATTERN, OUTPUT_FIELDS_PATTERN, decimal_or_null, extract_fields, integer_or_null,
 )
 from eventloom.functions.render import INPUT_MARKER, OUTPUT_MARKER, WINDOW_ROW_MARKER, WINDOW_SIZE_MARKER
+from eventloom.operators.windows import last_arrivals, merge_ordered
 
 
 def log_marker_filter(logs: DataFrame, text: str, regex: bool = False) -> DataFrame:
@@ -110,6 +111,27 @@ def log_output_duplicates(logs: DataFrame) -> DataFrame:
     )
 
 
+def log_merge_replay_check(logs: DataFrame, size_ms: int = 100) -> DataFrame:
+    """Merge the logged input rows again and compare them with the logged output rows.
+
+    ``status`` is ``missing`` without an output line, ``unexpected`` without an
+    input line, ``differs`` or ``ok``. The latest line of a key and time counts.
+    """
+    lines = log_parse_all(logs).where("vin is not null and eventTime is not null")
+    latest = ["log_ts", "log_seq"]
+    expected = merge_ordered(lines.where(F.col("marker") == INPUT_MARKER).drop("windowStart", "cnt"), size_ms, seq=latest)
+    logged = last_arrivals(lines.where(F.col("marker") == OUTPUT_MARKER), ["vin"], "eventTime", latest)
+    told = ["windowStart", "cnt", "distance", "sourceType", "source", "speed", "attr21", "attr31", "attr32"]
+    both = expected.select("vin", "eventTime", F.struct(*told).alias("expected")).join(
+        logged.select("vin", "eventTime", F.struct(*told).alias("logged")), ["vin", "eventTime"], "full")
+    status = (
+        F.when(F.col("logged").isNull(), "missing").when(F.col("expected").isNull(), "unexpected")
+        .when(~F.col("expected").eqNullSafe(F.col("logged")), "differs").otherwise("ok")
+    )
+    return both.select("vin", "eventTime", F.col("expected.cnt").alias("expected_cnt"), F.col("logged.cnt").alias("logged_cnt"),
+                       status.alias("status"))
+
+
 TAP_MARKERS = (INPUT_MARKER, WINDOW_ROW_MARKER, OUTPUT_MARKER)
 _PARSED_TYPES = {
     "distance": "double", "sourceType": "int", "windowStart": "bigint", "eventTime": "bigint", "cnt": "int",

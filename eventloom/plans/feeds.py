@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.operators import audit, lateness, running, windows
+from eventloom.operators import audit, lateness, logs, running, trips, windows
 from eventloom.operators.conform import (
     feed_validate as _feed_validate, keyed_tumbling_window as _keyed_window, source_conform as _conform,
     timestamp_normalize as _ts_normalize, union_streams as _union, valid_rows,
 )
-from eventloom.functions.render import WINDOW_SIZE_MARKER
+from eventloom.functions.render import WINDOW_ROW_MARKER, WINDOW_SIZE_MARKER
 from eventloom.plans import backfill
 from eventloom.session import ensure_checkpoint_dir, fresh_path
 from eventloom.sources.feeds import read_feeds, read_table
@@ -200,12 +200,13 @@ def window_size_tap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_merge_job(spark: SparkSession, base_dir: str, audit_path: str, out_path: str) -> None:
-    """The backfill merge with its taps: input, output and window-size lines go to the audit table."""
+    """The backfill merge with its taps: input, window-row, output and window-size lines go to the audit table."""
     rows = united(spark, base_dir)
     audit.append_audit(audit.stage_audit_tap(rows), audit_path, "WARN", "Watermarking")
     merged = backfill.merged_feeds(spark, base_dir, WINDOW_MS)
     backfill.write_timeline(merged, out_path)
     timeline = backfill.read_timeline(spark, out_path)
+    audit.append_audit(audit.output_audit_tap(timeline, WINDOW_ROW_MARKER, carry=("seq",)), audit_path, "INFO", "Window")
     audit.append_audit(audit.output_audit_tap(timeline, carry=("seq",)), audit_path, "WARN", "Window")
     # A window's largest position is its number of distinct times.
     sizes = timeline.groupBy("vin", "windowStart").agg(F.max("cnt").alias("n"), F.max("seq").alias("seq"))
@@ -272,12 +273,44 @@ def valid_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The backfill merge with its input, output and window-size taps, returned as the audit log it wrote."""
+    """The backfill merge with all its taps, returned as the audit log it wrote."""
     root = fresh_path(spark, "audited-merge")
     audit_merge_job(spark, base_dir, f"{root}/audit", f"{root}/timeline")
     return spark.read.parquet(f"{root}/audit").select("log_seq", "log_ts", "level", "task", "message")
 
 
+def audit_log_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each merged row as its lines in the audit log tell it, and whether they read back as the row.
+
+    The log console's four traces run over the log first; one that finds no
+    line although rows were merged is an error.
+    """
+    root = fresh_path(spark, "audit-roundtrip")
+    audit_merge_job(spark, base_dir, f"{root}/audit", f"{root}/timeline")
+    log = spark.read.parquet(f"{root}/audit")
+    timeline = backfill.read_timeline(spark, f"{root}/timeline")
+    if not timeline.isEmpty():
+        for trace in (logs.log_input_trace, logs.log_output_trace, logs.log_window_trace, logs.log_window_sizes):
+            if trace(log, 1).isEmpty():
+                raise RuntimeError(f"{trace.__name__} finds no line in the audit log")
+    return audit.lines_against_rows(log, timeline)
+
+
+def late_rows_by_vehicle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late rows per vehicle and day, to find units whose clocks or uplinks lag."""
+    return lateness.late_rows_by_vehicle(united(spark, base_dir), MERGE_DELAY_MS, WINDOW_MS)
+
+
+def vehicle_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips of each vehicle, cut at silences of more than five minutes."""
+    return trips.trips(united(spark, base_dir))
+
+
+def vehicle_state_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last known reading of each feed at every moment a vehicle reported."""
+    return trips.latest_readings(dict(zip(("can", "iis", "sms"), read_feeds(spark, base_dir))))
+
+
 def late_rows_job(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Write the rows a streaming merge would drop as late to a side table."""
     write_table(late_rows(spark, base_dir), out_path)

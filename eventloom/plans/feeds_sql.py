@@ -140,6 +140,47 @@ SELECT source, eventTime - (((eventTime % 3600000) + 3600000) % 3600000) AS hour
        count(*) FILTER (WHERE windowStart + 100 <= max_before - 60100) AS late_rows
 FROM m GROUP BY 1, 2"""
 
+LATE_ROWS_BY_VEHICLE = f"""
+WITH {_DELIVERY}
+SELECT vin, eventTime - (((eventTime % 86400000) + 86400000) % 86400000) AS dayStart, count(*) AS rows,
+       count(*) FILTER (WHERE windowStart + 100 <= max_before - 60100) AS late_rows,
+       max(max_before - 60100 - (windowStart + 100)) FILTER (WHERE windowStart + 100 <= max_before - 60100) AS max_lateness_ms
+FROM m GROUP BY 1, 2"""
+
+VEHICLE_TRIPS = f"""
+WITH {UNITED}, {SURVIVORS},
+pauses AS (SELECT vin, eventTime, speed, lead(eventTime) OVER w - eventTime AS pause, eventTime - lag(eventTime) OVER w AS before
+           FROM survivors WINDOW w AS (PARTITION BY vin ORDER BY eventTime)),
+numbered AS (SELECT *, sum(CASE WHEN before > 300000 THEN 1 ELSE 0 END) OVER (PARTITION BY vin ORDER BY eventTime) AS trip FROM pauses)
+SELECT vin, min(eventTime) AS tripStart, max(eventTime) AS tripEnd, count(*) AS readings, max(speed) AS max_speed,
+       coalesce(sum(CASE WHEN pause <= 300000 THEN CAST(speed AS DOUBLE) / 3.6 * pause / 1000 END), 0) AS distance_m
+FROM numbered GROUP BY vin, trip"""
+
+_READING = """
+{c} AS (SELECT vin, eventTime, speed, distance FROM {c}_feed WHERE vin IS NOT NULL AND eventTime IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY vin, eventTime ORDER BY seq DESC) = 1)"""
+
+VEHICLE_STATE_TIMELINE = f"""
+WITH {UNITED}, {_READING.format(c="can")}, {_READING.format(c="iis")}, {_READING.format(c="sms")},
+moments AS (SELECT DISTINCT vin, eventTime FROM valid)
+SELECT m.vin, m.eventTime, can.eventTime AS can_time, can.speed AS can_speed, can.distance AS can_distance,
+       iis.eventTime AS iis_time, iis.speed AS iis_speed, iis.distance AS iis_distance,
+       sms.eventTime AS sms_time, sms.speed AS sms_speed, sms.distance AS sms_distance
+FROM moments m
+ASOF LEFT JOIN can ON can.vin = m.vin AND m.eventTime >= can.eventTime
+ASOF LEFT JOIN iis ON iis.vin = m.vin AND m.eventTime >= iis.eventTime
+ASOF LEFT JOIN sms ON sms.vin = m.vin AND m.eventTime >= sms.eventTime"""
+
+# The console's pattern ends after another field behind source, so a line whose row has none doesn't match.
+AUDIT_LOG_ROUNDTRIP = f"""
+WITH {UNITED}, {SURVIVORS},
+found AS (SELECT *, speed IS NOT NULL OR attr21 IS NOT NULL OR attr32 IS NOT NULL AS ok FROM merged)
+SELECT marker, vin, eventTime, CASE WHEN ok THEN CAST(sourceType AS VARCHAR) END AS log_sourceType,
+       CASE WHEN ok THEN CAST(windowStart AS VARCHAR) END AS log_windowStart,
+       CASE WHEN ok THEN CAST(eventTime AS VARCHAR) END AS log_eventTime, CASE WHEN ok THEN CAST(cnt AS VARCHAR) END AS log_cnt,
+       CASE WHEN ok THEN vin END AS log_vin, CASE WHEN ok THEN source END AS log_source, ok AS parses_back
+FROM found, (VALUES ('windowed_value'), ('ProcessWindowFunction')) AS t(marker)"""
+
 WATERMARK_DELAY_SWEEP = f"""
 WITH {_DELIVERY}, delays AS (SELECT unnest([0, 1000, 10000, 60100, 300000, 3600000]) AS delay_ms)
 SELECT CAST(delay_ms AS BIGINT) AS delay_ms, source, count(*) AS rows,

@@ -56,6 +56,11 @@ def log_output_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.log_output_duplicates(_log(spark, base_dir))
 
 
+def log_merge_replay_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The logged input merged again and compared with the logged output, row by row."""
+    return ops.log_merge_replay_check(_log(spark, base_dir))
+
+
 def parsed_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row-tap line as a typed row (lazy)."""
     return ops.log_parse_all(_log(spark, base_dir))

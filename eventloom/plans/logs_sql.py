@@ -83,6 +83,9 @@ def _field(name: str, kind: str) -> str:
     return _int(v, kind)
 
 
+_LATEST = "QUALIFY row_number() OVER (PARTITION BY vin, eventTime ORDER BY log_ts DESC, log_seq DESC) = 1"
+_TOLD = "row({0}.windowStart, {0}.cnt, {0}.distance, {0}.sourceType, {0}.source, {0}.speed, {0}.attr21, {0}.attr31, {0}.attr32)"
+
 LOG_PARSE_ALL = f"""
 WITH taps AS (
   SELECT DISTINCT log_seq, log_ts, level, message FROM task_log
@@ -101,3 +104,15 @@ SELECT log_seq, log_ts, level, marker, {_field('distance', 'double')} AS distanc
        {_field('attr21', 'INTEGER')} AS attr21, {_field('attr31', 'INTEGER')} AS attr31,
        {_field('attr32', 'INTEGER')} AS attr32
 FROM p"""
+
+LOG_MERGE_REPLAY_CHECK = f"""
+WITH parsed AS ({LOG_PARSE_ALL}),
+valid AS (SELECT * FROM parsed WHERE vin IS NOT NULL AND eventTime IS NOT NULL),
+latest AS (SELECT * REPLACE (eventTime - (((eventTime % 100) + 100) % 100) AS windowStart)
+           FROM valid WHERE marker = 'watermarkedStream' {_LATEST}),
+e AS (SELECT * REPLACE (CAST(row_number() OVER (PARTITION BY vin, windowStart ORDER BY eventTime) AS INTEGER) AS cnt) FROM latest),
+o AS (SELECT * FROM valid WHERE marker = 'windowed_value' {_LATEST})
+SELECT coalesce(e.vin, o.vin) AS vin, coalesce(e.eventTime, o.eventTime) AS eventTime, e.cnt AS expected_cnt, o.cnt AS logged_cnt,
+       CASE WHEN o.vin IS NULL THEN 'missing' WHEN e.vin IS NULL THEN 'unexpected'
+            WHEN {_TOLD.format('e')} IS DISTINCT FROM {_TOLD.format('o')} THEN 'differs' ELSE 'ok' END AS status
+FROM e FULL JOIN o ON e.vin = o.vin AND e.eventTime = o.eventTime"""

@@ -33,6 +33,11 @@ CASES = {
     "watermark_bounded": (feeds.watermark_bounded, feeds_sql.WATERMARK_BOUNDED),
     "late_row_report": (feeds.late_row_report, feeds_sql.LATE_ROW_REPORT),
     "late_rows_by_feed": (feeds.late_rows_by_feed, feeds_sql.LATE_ROWS_BY_FEED),
+    "late_rows_by_vehicle": (feeds.late_rows_by_vehicle, feeds_sql.LATE_ROWS_BY_VEHICLE),
+    "vehicle_trips": (feeds.vehicle_trips, feeds_sql.VEHICLE_TRIPS),
+    "vehicle_state_timeline": (feeds.vehicle_state_timeline, feeds_sql.VEHICLE_STATE_TIMELINE),
+    "audit_log_roundtrip": (feeds.audit_log_roundtrip, feeds_sql.AUDIT_LOG_ROUNDTRIP),
+    "log_merge_replay_check": (logs.log_merge_replay_check, logs_sql.LOG_MERGE_REPLAY_CHECK),
     "watermark_delay_sweep": (feeds.watermark_delay_sweep, feeds_sql.WATERMARK_DELAY_SWEEP),
     "window_close_latency": (feeds.window_close_latency, feeds_sql.WINDOW_CLOSE_LATENCY),
     "out_of_order_rows": (feeds.out_of_order_rows, feeds_sql.OUT_OF_ORDER_ROWS),
