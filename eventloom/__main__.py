@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--window-size", default="100 milliseconds")
     p.add_argument("--watermark-delay", default="60100 milliseconds")
     p.add_argument("--per-feed-watermark", action="store_true")
-    p.add_argument("--max-files-per-trigger", type=int, default=None)
+    p.add_argument("--max-files-per-trigger", type=int, default=1000)
     p.add_argument("--state-store", choices=["rocksdb"], default=None)
 
     p = sub.add_parser("parse-log", help="parse every row-tap line of a job log into a table")
