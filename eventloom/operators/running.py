@@ -88,7 +88,7 @@ def bounded_running_total(df: DataFrame, key: str = "vin", order=("eventTime", "
     rows = valid_rows(df, (key,), t)
     base = rows.select(F.col(key).alias("_k"), F.col(t).alias("_t"), F.col(rid).alias("_id"),
                        F.col(delta).alias("_d"))
-    base, _ = assign_chunks(base, ["_k"], "_t", rows_per_chunk)
+    base, _ = assign_chunks(base, ["_k"], "_t", rows_per_chunk, tie_col="_id")
     prefixes = base.groupBy("_k", "_chunk").applyInPandas(_prefix_function(lo, hi), _PREFIX_SCHEMA)
     # One row per chunk, combined map-side: only chunk totals are shuffled.
     totals = prefixes.groupBy("_k", "_chunk").agg(

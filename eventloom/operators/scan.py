@@ -3,11 +3,11 @@
 A running max, min or sum per key (or over the whole table) is computed in
 two levels:
 
-1. Rows are cut into chunks along the first order column. A key with at most
+1. Rows are cut into chunks along the order. A key with at most
    ``rows_per_chunk`` rows is one chunk; larger keys -- or the whole table when
-   there are no keys -- are split at approximate quantiles of the order
-   column, so a hot key (say, a placeholder id carrying a third of all rows)
-   spreads over many tasks, bursts included.
+   there are no keys -- are split at sampled quantiles of the order, so a hot
+   key (say, a placeholder id carrying a third of all rows) spreads over many
+   tasks, bursts and stuck clocks included.
 2. Within each ``(key, chunk)`` a window function computes the local running
    value; each chunk's total goes to a small table where a window over the
    chunks of the key gives the offset from all earlier chunks; the offset is
@@ -15,8 +15,8 @@ two levels:
 
 The table of hot keys has at most ``rows / rows_per_chunk`` rows by
 construction; it is broadcast only when its counted size is within
-``broadcast_rows`` and joined by shuffle otherwise. Cut points come back to
-the driver as a list bounded by the number of ranges.
+``broadcast_rows`` and joined by shuffle otherwise. Cut points are taken from
+a sample whose size is bounded by the number of ranges.
 """
 
 from __future__ import annotations
@@ -25,19 +25,23 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 DEFAULT_BROADCAST_ROWS = 200_000
+SAMPLES_PER_RANGE = 64  # a range then strays from the wanted row count by about an eighth
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
 def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                   name: str = "_chunk", broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                  min_chunks: int | None = None, stats: tuple[int, int, int] | None = None) -> tuple[DataFrame, bool]:
-    """Add ``name``: a chunk id that never decreases along ``order_col`` within a key.
+                  min_chunks: int | None = None, stats: tuple[int, int, int] | None = None,
+                  tie_col: str | None = None) -> tuple[DataFrame, bool]:
+    """Add ``name``: a chunk id that never decreases along ``order_col``, then ``tie_col``, within a key.
 
-    Rows with equal key and order value always share a chunk. Returns the
+    Rows equal in key and both columns always share a chunk. Without a (numeric)
+    ``tie_col``, so do all rows of one order value. Returns the
     frame and whether any key was split (if not, every chunk id is 0). With no
     keys the table is always split, into at least ``min_chunks`` ranges
     (default: the cluster's parallelism), so the scan runs in parallel;
@@ -53,7 +57,7 @@ def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk
             chunks = max(min_chunks, math.ceil(n / rows_per_chunk), 1)
             width = max(1, math.ceil((hi - lo + 1) / chunks))
             return df.withColumn(name, F.expr(f"(`{order_col}` - ({lo}L)) div ({width}L)")), True
-        return quantile_chunks(df, order_col, min_chunks, name, rows_per_chunk), True
+        return quantile_chunks(df, order_col, min_chunks, name, rows_per_chunk, tie_col=tie_col), True
 
     # Keys above the chunk size. Their table has at most rows / rows_per_chunk
     # rows, so it is broadcast when its counted size is within the bound.
@@ -67,43 +71,55 @@ def assign_chunks(df: DataFrame, keys: list[str], order_col: str, rows_per_chunk
     # One set of quantile cut points over all hot rows: any key's share of a
     # range is at most the range itself, so no (key, range) exceeds the size.
     chunks = math.ceil(stats["rows"] / rows_per_chunk)
-    cut = quantile_chunks(joined, order_col, chunks, "_range", rows_per_chunk, where=F.col("_hot"))
+    cut = quantile_chunks(joined, order_col, chunks, "_range", rows_per_chunk, where=F.col("_hot"), tie_col=tie_col)
     chunk = F.when(F.col("_hot"), F.col("_range")).otherwise(F.lit(0)).cast("bigint")
     return cut.withColumn(name, chunk).drop("_hot", "_range"), True
 
 
 def quantile_chunks(df: DataFrame, order_col: str, min_chunks: int, name: str = "_chunk",
-                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, where: Column | None = None) -> DataFrame:
-    """Cut ``order_col`` into ranges of about equal row counts, at most ``rows_per_chunk`` each.
-
-    Cut points are approximate quantiles (a list of one value per range comes
-    back to the driver, bounded by the range count); each row finds its range
-    by binary search in the JVM. A burst of rows in a narrow part of the
-    order column is thus cut as finely as the rest. One aggregation counts
-    the rows and cuts ``min_chunks`` ranges; a second one runs only when more
-    ranges are needed. The range id never decreases along the order column.
-    ``where`` restricts the rows the cut points are taken from.
+                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, where: Column | None = None,
+                    tie_col: str | None = None) -> DataFrame:
+    """Cut the order ``(order_col, tie_col)`` into at least ``min_chunks`` ranges of about equal row counts.
+
+    Cut points come from a sample of ``SAMPLES_PER_RANGE`` rows a range, drawn
+    where the rows lie: 16 bytes a sampled row reach the driver, and no task
+    sees more than its own rows. Each row finds its range by binary search in
+    the JVM. A burst of rows in a narrow part of the order is thus cut as
+    finely as the rest, and an order value that fills several ranges by itself
+    (a clock that is stuck) is split along ``tie_col``. The range id never
+    decreases along the order. ``where`` restricts the rows that are sampled.
     """
+    rows = df if where is None else df.where(where)
+    n = rows.count()
+    chunks = max(1, min_chunks, math.ceil(n / rows_per_chunk))
+    if chunks == 1 or not n:
+        return df.withColumn(name, F.lit(0).cast("bigint"))
+    tie = F.col(tie_col) if tie_col else F.lit(0)
+    points = rows.select(F.col(order_col).cast("double").alias("value"), tie.cast("double").alias("tie")).dropna(subset=["value"])
+    share = 1.25 * SAMPLES_PER_RANGE * chunks / n
+    points = (points if share >= 1 else points.sample(share, seed=17)).toPandas().sort_values(["value", "tie"], na_position="first")
+    cuts = points.iloc[sorted({len(points) * i // chunks for i in range(1, chunks)})] if len(points) else points
+    times = cuts["value"].value_counts()
+    # Beyond 2^53 a double stands for several order values, which the tie column must not reorder.
+    stuck = [v for v in times.index[times > 1].tolist() if abs(v) < 2**53] if tie_col else []
+    # A stuck value is a range of its own, cut again along the tie column.
+    splits = sorted({*cuts["value"], *(math.nextafter(v, math.inf) for v in stuck)})
+    out = _with_range(df, order_col, splits, name)
+    if not stuck:
+        return out
+    ties = sorted(set(cuts.loc[cuts["value"].isin(stuck), "tie"].dropna()))
+    within = F.when(F.col(order_col).cast("double").isin(stuck), F.col("_within")).otherwise(F.lit(0))
+    return _with_range(out, tie_col, ties, "_within").withColumn(name, F.col(name) * (len(ties) + 1) + within).drop("_within")
+
+
+def _with_range(df: DataFrame, column: str, splits: list[float], name: str) -> DataFrame:
+    """Add ``name``: how many of the ascending ``splits`` are at most ``column``; 0 for null."""
     from pyspark.ml.feature import Bucketizer
 
-    def cuts_for(chunks: int) -> list[float]:
-        probs = [i / chunks for i in range(1, chunks)] or [0.5]
-        accuracy = min(1_000_000, max(10_000, 20 * chunks))
-        sample = df if where is None else df.where(where)
-        row = sample.agg(F.count(F.lit(1)).alias("n"),
-                         F.percentile_approx(order_col, probs, accuracy).alias("q")).first()
-        return row["n"], [] if chunks <= 1 else (row["q"] or [])
-
-    chunks = max(1, min_chunks)
-    n, cuts = cuts_for(chunks)
-    needed = math.ceil(n / rows_per_chunk)
-    if needed > chunks:
-        _, cuts = cuts_for(needed)
-    splits = sorted({float(c) for c in cuts if c is not None})
     if not splits:
-        return df.withColumn(name, F.when(F.col(order_col).isNotNull(), F.lit(0)).otherwise(F.lit(0)).cast("bigint"))
+        return df.withColumn(name, F.lit(0).cast("bigint"))
     bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_order_value", outputCol="_bucket")
-    out = bucketizer.transform(df.withColumn("_order_value", F.col(order_col).cast("double")))
+    out = bucketizer.transform(df.withColumn("_order_value", F.coalesce(F.col(column).cast("double"), F.lit(-math.inf))))
     return out.withColumn(name, F.col("_bucket").cast("bigint")).drop("_order_value", "_bucket")
 
 
@@ -123,8 +139,9 @@ def running_aggregate(df: DataFrame, keys, order, value: Column | str, op: str,
     val = F.col(value) if isinstance(value, str) else value
     # Ranges are cut on the rows as delivered: a copy gets the same range id
     # as its original, so collapsing copies afterwards loses nothing.
+    tie = order[1] if len(order) > 1 and isinstance(df.schema[order[1]].dataType, NumericType) else None
     df, chunked = assign_chunks(df.withColumn("_val", val), keys, order[0], rows_per_chunk, min_chunks=min_chunks,
-                                stats=stats)
+                                stats=stats, tie_col=tie)
     if dedup_on:
         df = df.distinct()
     part = [*keys, "_chunk"] if chunked else keys

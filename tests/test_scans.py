@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventloom.operators.lateness import delivery_watermark, out_of_order_rows, window_close_latency
 from eventloom.operators.running import bounded_running_total, running_distance
@@ -139,3 +140,24 @@ def test_quantile_chunks_cut_a_burst_finely(spark):
     assert len(sizes) >= 12 and max(sizes) <= 2 * len(seqs) / 16
     ordered = sorted((r.seq, r._chunk) for r in quantile_chunks(df, "seq", 16).collect())  # monotone
     assert all(a[1] <= b[1] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_a_stuck_clock_is_split_over_chunks(spark):
+    from eventloom.operators.scan import assign_chunks
+
+    # One vehicle whose clock stands still for most of its rows.
+    rows = [(i, "HOT", "CAN", 1000 if i % 10 else i, i % 7) for i in range(3000)]
+    df = spark.createDataFrame(rows, FEED)
+    cut, split = assign_chunks(df, ["vin"], "eventTime", 250, tie_col="seq")
+    sizes = [r["count"] for r in cut.groupBy("_chunk").count().collect()]
+    assert split and max(sizes) <= 600
+    placed = sorted((r.eventTime, r.seq, r._chunk) for r in cut.collect())
+    assert all(a[2] <= b[2] for a, b in zip(placed, placed[1:]))
+    got = {r.seq: r.distance_run for r in running_distance(df, rows_per_chunk=250).collect()}
+    total = 0
+    for seq, _, _, _, speed in sorted(rows, key=lambda r: (r[3], r[0])):
+        total += speed
+        assert got[seq] == total / 3.6
+    steps = df.select(F.col("seq").alias("step_id"), "vin", "eventTime", (F.col("speed").cast("int") * 9 - 27).alias("delta"))
+    levels = {r.step_id: r.level for r in bounded_running_total(steps, rows_per_chunk=250).collect()}
+    assert levels == _clamp_loop([tuple(r) for r in steps.collect()])
