@@ -1,9 +1,9 @@
 """Field extraction from job-log lines.
 
-A field pattern such as ``"sourceType={}, eventTime={}, "`` is matched at its
-first occurrence, each placeholder taking the shortest text that lets the rest
-of the pattern match (lazy groups). A line without a match keeps its place,
-with null fields.
+A field pattern is a regex whose named groups become columns, such as
+``"sourceType=(?<sourceType>.*?), eventTime=(?<eventTime>.*?), "``. It is matched
+at its first occurrence, and a dot also stands for a line break, since values
+may hold one. A line without a match keeps its place, with null fields.
 """
 
 from __future__ import annotations
@@ -14,38 +14,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Field patterns of the log console's queries.
-INPUT_FIELDS_PATTERN = "sourceType={sourceType}, eventTime={eventTime}, vin={vin}, source={source}, "
+INPUT_FIELDS_PATTERN = "sourceType=(?<sourceType>.*?), eventTime=(?<eventTime>.*?), vin=(?<vin>.*?), source=(?<source>.*?), "
 OUTPUT_FIELDS_PATTERN = (
-    "sourceType={sourceType}, windowStart={windowStart}, eventTime={eventTime}, cnt={cnt}, vin={vin}, source={source}, "
+    "sourceType=(?<sourceType>.*?), windowStart=(?<windowStart>.*?), eventTime=(?<eventTime>.*?), cnt=(?<cnt>.*?), "
+    "vin=(?<vin>.*?), source=(?<source>.*?), "
 )
 
+# An escaped character, a character class, or the start of a capturing group with its name, if any.
+_GROUP = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]])*\]|(?P<group>\((?:(?!\?)|\?<(?P<name>[A-Za-z]\w*)>))", re.DOTALL)
 
-def compile_pattern(pattern: str) -> tuple[str, list[str]]:
-    """Turn ``name={group}`` text into a Java regex with one lazy group per placeholder."""
-    names: list[str] = []
-    out: list[str] = []
-    pos = 0
-    for m in re.finditer(r"\{(\w+)\}", pattern):
-        out.append(re.escape(pattern[pos:m.start()]))
-        out.append("(.*?)")
-        names.append(m.group(1))
-        pos = m.end()
-    out.append(re.escape(pattern[pos:]))
-    return "".join(out), names
+
+def named_groups(pattern: str) -> dict[str, int]:
+    """The number of each named group of a regex; unnamed groups count, but are left out."""
+    groups = [m["name"] for m in _GROUP.finditer(pattern) if m["group"]]
+    return {name: i for i, name in enumerate(groups, 1) if name}
 
 
 def extract_fields(message: Column, pattern: str) -> dict[str, Column]:
-    """One text column per placeholder of ``pattern``; all null when it does not match."""
-    regex, names = compile_pattern(pattern)
+    """One text column per named group of ``pattern``; all null when it does not match."""
+    regex = f"(?s){pattern}"
     matched = message.rlike(regex)
-    return {n: F.when(matched, F.regexp_extract(message, regex, i + 1)) for i, n in enumerate(names)}
+    return {name: F.when(matched, F.regexp_extract(message, regex, i)) for name, i in named_groups(pattern).items()}
 
 
 def integer_or_null(text: Column, type_name: str = "bigint") -> Column:
     """A plain integer in text form, else null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(type_name))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(type_name))
 
 
 def decimal_or_null(text: Column) -> Column:
     """A decimal number in text form, else null."""
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))

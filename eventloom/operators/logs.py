@@ -33,7 +33,7 @@ def ordered_limit(df: DataFrame, order: list, n: int, columns: list[str]) -> Dat
 
 
 def log_field_extract(logs: DataFrame, pattern: str = OUTPUT_FIELDS_PATTERN, keep=("log_seq", "log_ts")) -> DataFrame:
-    """The placeholders of ``pattern`` as text columns, for every line with a message."""
+    """The named groups of the regex ``pattern`` as text columns, for every line with a message."""
     rows = logs.where(F.col("message").isNotNull())
     fields = extract_fields(F.col("message"), pattern)
     return rows.select(*keep, *[c.alias(n) for n, c in fields.items()])
@@ -86,11 +86,11 @@ def log_input_output_diff(logs: DataFrame) -> DataFrame:
     Shipper copies share ``log_seq`` and are exact, so a hash ``distinct``
     over the few parsed columns removes them after the filter.
     """
-    fin = extract_fields(F.col("message"), "eventTime={eventTime}, vin={vin}, ")
+    fin = extract_fields(F.col("message"), "eventTime=(?<eventTime>.*?), vin=(?<vin>.*?), ")
     inputs = logs.where(F.col("message").contains(INPUT_MARKER)).select(
         "log_seq", "log_ts", fin["vin"].alias("vin"), integer_or_null(fin["eventTime"]).alias("eventTime")
     ).where(F.col("eventTime").isNotNull()).distinct()
-    fout = extract_fields(F.col("message"), "eventTime={eventTime}, cnt={cnt}, vin={vin}, ")
+    fout = extract_fields(F.col("message"), "eventTime=(?<eventTime>.*?), cnt=(?<cnt>.*?), vin=(?<vin>.*?), ")
     outputs = logs.where(F.col("message").contains(OUTPUT_MARKER)).select(
         fout["vin"].alias("vin"), integer_or_null(fout["eventTime"]).alias("eventTime")
     ).where(F.col("eventTime").isNotNull()).distinct()
@@ -99,7 +99,7 @@ def log_input_output_diff(logs: DataFrame) -> DataFrame:
 
 def log_output_duplicates(logs: DataFrame) -> DataFrame:
     """Window positions ``(vin, windowStart, cnt)`` emitted on more than one log line."""
-    f = extract_fields(F.col("message"), "windowStart={windowStart}, eventTime={eventTime}, cnt={cnt}, vin={vin}, ")
+    f = extract_fields(F.col("message"), "windowStart=(?<windowStart>.*?), eventTime=(?<eventTime>.*?), cnt=(?<cnt>.*?), vin=(?<vin>.*?), ")
     rows = logs.where(F.col("message").contains(OUTPUT_MARKER)).select(
         "log_seq", f["vin"].alias("vin"), integer_or_null(f["windowStart"]).alias("windowStart"),
         integer_or_null(f["cnt"], "int").alias("cnt"),

@@ -313,3 +313,14 @@ def test_log_parser_matches_a_direct_reading_of_every_tap_line(spark, sf001):
             else:
                 expected = text
             assert getattr(row, name) == expected, (message, name)
+
+
+def test_named_groups_of_any_pattern_become_columns(spark):
+    from eventloom.operators.logs import log_field_extract
+
+    # Log lines made up for this test: a value with a line break, and a line without the fields.
+    rows = [(1, "a (x) vin=V\n1, cnt=12;"), (2, "vin=V2, cnt=;"), (3, None)]
+    logs = spark.createDataFrame(rows, "log_seq long, message string")
+    found = log_field_extract(logs, r"(a|b)? ?(?:\(x\) )?vin=(?<vin>.*?), cnt=(?<cnt>[(0-9]+)(?=;)", keep=("log_seq",))
+    assert found.columns == ["log_seq", "vin", "cnt"]
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "V\n1", "12"), (2, None, None)]
