@@ -55,14 +55,7 @@ DEFAULT = MergeSettings()
 MERGED_COLUMNS = UNION_COLUMNS + ["windowStart", "cnt"]
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def _feeds(spark: SparkSession, base_dir: str, settings: MergeSettings) -> list[DataFrame]:
-    if settings.state_store == "rocksdb":
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    elif settings.state_store is not None:
-        raise ValueError("state_store must be None or 'rocksdb'")
     return stream_feeds(spark, base_dir, max_files_per_trigger=settings.max_files_per_trigger)
 
 
@@ -100,7 +93,7 @@ def _merge_job(spark: SparkSession, base_dir: str, settings: MergeSettings, per_
             batch.unpersist()
 
     # The tap and the merge run side by side, each with its own checkpoint.
-    await_all(tap, start_available(merged, f"{root}/checkpoint", on_batch=on_batch))
+    await_all(tap, start_available(merged, f"{root}/checkpoint", on_batch=on_batch, state_store=settings.state_store))
     return read_batches(spark, table).select(*MERGED_COLUMNS)
 
 
@@ -174,7 +167,7 @@ def window_sort_stream(spark: SparkSession, base_dir: str, settings: MergeSettin
     windows = buffered_windows(rows, settings.size_ms, payload=[])
     out = windows.select("vin", "windowStart", F.transform("_kept", lambda x: x["eventTime"]).alias("event_times"),
                          F.transform("_kept", lambda x: x["seq"]).alias("seqs"))
-    run_available(out, f"{root}/checkpoint", output_path=f"{root}/out")
+    run_available(out, f"{root}/checkpoint", output_path=f"{root}/out", state_store=settings.state_store)
     return spark.read.parquet(f"{root}/out")
 
 
@@ -183,7 +176,7 @@ def window_distinct_count_stream(spark: SparkSession, base_dir: str, settings: M
     """Distinct event times per closed vehicle window, appended once per window."""
     root = _root(spark, root, "count-stream")
     counts = distinct_count_stream(_watermarked_union(spark, base_dir, settings), settings.size_ms)
-    run_available(counts, f"{root}/checkpoint", output_path=f"{root}/out")
+    run_available(counts, f"{root}/checkpoint", output_path=f"{root}/out", state_store=settings.state_store)
     return spark.read.parquet(f"{root}/out")
 
 
@@ -192,7 +185,8 @@ def dedup_last_wins_stream(spark: SparkSession, base_dir: str, settings: MergeSe
     """Last arrival per vehicle and millisecond, emitted once its window closes."""
     root = _root(spark, root, "dedup-stream")
     merged = merge_stream(_watermarked_union(spark, base_dir, settings), settings.size_ms, columns=UNION_COLUMNS)
-    run_available(merged.select(*UNION_COLUMNS), f"{root}/checkpoint", output_path=f"{root}/out")
+    run_available(merged.select(*UNION_COLUMNS), f"{root}/checkpoint", output_path=f"{root}/out",
+                  state_store=settings.state_store)
     return spark.read.parquet(f"{root}/out").select(*UNION_COLUMNS)
 
 
@@ -230,13 +224,13 @@ def merge_ordered_json_stream(spark: SparkSession, base_dir: str, start_at: str
                               settings: MergeSettings = DEFAULT, root: str | None = None) -> DataFrame:
     """Raw records validated and merged into ordered, numbered vehicle windows; rejects quarantined."""
     root = _root(spark, root, "json-merge-stream")
-    rejected = quarantine_reasons(record_stream(spark, base_dir, start_at))
+    rejected = quarantine_reasons(record_stream(spark, base_dir, start_at, settings.max_files_per_trigger))
     quarantine = start_available(rejected.select("record_id", "shard", "arrival_ts", "value", "reason"),
                                  f"{root}/checkpoint-quarantine", output_path=f"{root}/quarantine")
-    rows = telemetry_from_records(record_stream(spark, base_dir, start_at))
+    rows = telemetry_from_records(record_stream(spark, base_dir, start_at, settings.max_files_per_trigger))
     cols = [c for c in JSON_COLUMNS if c not in ("windowStart", "cnt")]
     merged = merge_stream(with_event_watermark(rows.select(*cols), settings.delay_ms), settings.size_ms,
                           seq=JSON_SEQ, columns=cols)
     await_all(quarantine, start_available(merged.select(*JSON_COLUMNS), f"{root}/checkpoint",
-                                          output_path=f"{root}/out"))
+                                          output_path=f"{root}/out", state_store=settings.state_store))
     return spark.read.parquet(f"{root}/out").select(*JSON_COLUMNS)

@@ -1,6 +1,7 @@
 """Scripted micro-batches: late rows, watermark placement, restarts, stream against batch."""
 
 import os
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -241,15 +242,13 @@ def test_dedup_stream_matches_batch_dedup_on_closed_windows(spark, sf0001):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, closed.collect()))
 
 
-def test_rocksdb_state_store_gives_the_same_merge(spark, sf0001):
+def test_rocksdb_state_store_gives_the_same_merge_and_leaves_the_session_alone(spark, sf0001, scratch):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key, None)
-    try:
-        plain = sorted(map(tuple, jobs.merge_ordered_stream(spark, sf0001).collect()))
-        rocks = jobs.merge_ordered_stream(spark, sf0001, jobs.MergeSettings(state_store="rocksdb"))
-        assert sorted(map(tuple, rocks.collect())) == plain
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    plain = sorted(map(tuple, jobs.merge_ordered_stream(spark, sf0001).collect()))
+    root = f"{scratch}/rocks"
+    rocks = jobs.merge_ordered_stream(spark, sf0001, jobs.MergeSettings(state_store="rocksdb"), root)
+    assert sorted(map(tuple, rocks.collect())) == plain
+    assert spark.conf.get(key, None) == before
+    kinds = {f.suffix for f in Path(root, "checkpoint", "state").rglob("*") if f.is_file()}
+    assert kinds & {".zip", ".changelog"} and ".delta" not in kinds
