@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.llm.tables import staged, texts_of
-from eventloom.llm.words import words
+from eventloom.llm.words import U64, Words, first_places, run_hashes, words
 
 
 _MATCH = "part long, key {key}, a long, at_a int, b long, at_b int, words int"
@@ -94,6 +94,8 @@ def _extend(least: int):
                 done: dict[int, int] = {}
                 for place in sorted(places, key=lambda p: p["at_a"]):
                     at_a, at_b = place["at_a"], place["at_b"]
+                    if at_a > len(words_a) or at_b > len(words_b):  # another text under the same id
+                        continue
                     if done.get(at_a - at_b, -1) > at_a:
                         continue
                     left, right = common_span(words_a, words_b, at_a, at_b)
@@ -119,3 +121,123 @@ def repeated_passages(matches: DataFrame, docs: DataFrame, min_words: int) -> Da
     texts = staged(texts_of(docs, ids), "matched-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.select("a", "b", "places", "text_a", "text_b").mapInArrow(_extend(min_words), "doc_id long, first_word long, words long, other_id long").distinct()
+
+
+PLACES = "key {key}, around long, doc_id long, at int, windows int"
+_BESIDE = "part long, key {key}, around long, same boolean, a long, at_a int, windows_a int, b long, at_b int, windows_b int"
+
+
+def anchors(w: Words, values: np.ndarray, lead: int, width: int, length: int) -> tuple[np.ndarray, ...]:
+    """Where the windows of ``length`` words have their anchors: ``doc, anchor, first, windows, around``.
+
+    A window's anchor is the first least of the ``width`` values from its word
+    number ``lead`` on, so equal windows have it at the same word. The
+    ``windows`` windows from ``first`` on share an anchor, and ``around`` is a hash
+    of all their words. Each document gives equal surroundings once.
+    """
+    if len(w.hash) < length:
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, U64),)
+    views = np.lib.stride_tricks.sliding_window_view(values[lead:], width)[: len(w.hash) - length + 1]
+    at = np.arange(len(views))
+    doc = np.searchsorted(w.bounds, at, side="right") - 1
+    at = np.flatnonzero(at + length <= w.bounds[doc + 1])
+    anchor, doc = views.argmin(1)[at] + at + lead, doc[at]
+    begin = np.flatnonzero(np.diff(anchor, prepend=-1))
+    windows = np.diff(np.append(begin, len(at)))
+    anchor, doc, first = anchor[begin], doc[begin], at[begin]
+    around = run_hashes(w.hash, first, first + windows - 1 + length) + (anchor - first).astype(U64)
+    once, _ = first_places(doc, around)
+    return doc[once], anchor[once], first[once], windows[once], around[once]
+
+
+def _beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbours with equal keys in a sorted part; its first and last row come back too, for the parts beside it."""
+    part, last = TaskContext.get().partitionId(), None
+    names = ["part", "key", "around", "same", "a", "at_a", "windows_a", "b", "at_b", "windows_b"]
+
+    def edge(row: pa.RecordBatch, side: int) -> pa.RecordBatch:
+        empty = [pa.nulls(1, t) for t in (pa.bool_(), pa.int64(), pa.int32(), pa.int32())]
+        return pa.RecordBatch.from_arrays([pa.array([2 * part + side], pa.int64()), *row.columns[:2], *empty, *row.columns[2:]], names=names)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if last is None:
+            yield edge(batch.slice(0, 1), 0)
+        else:
+            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+        last = batch.slice(batch.num_rows - 1)
+        keys, around, doc = batch.column(0), batch.column(1).to_numpy(), batch.column(2).to_numpy()
+        equal, same = pc.equal(keys[:-1], keys[1:]).to_numpy(zero_copy_only=False), around[1:] == around[:-1]
+        at = np.flatnonzero(equal & ~(same & (doc[1:] == doc[:-1])))
+        sides = [batch.column(c).take(pa.array(at + k)) for k in (0, 1) for c in (2, 3, 4)]
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(at), pa.int64()), pa.nulls(len(at), keys.type), pa.nulls(len(at), pa.int64()), pa.array(same[at]), *sides], names=names)
+    if last is not None:
+        yield edge(last, 1)
+
+
+def beside(places: DataFrame) -> DataFrame:
+    """Neighbours ``same, a, at_a, windows_a, b, at_b, windows_b`` with equal keys in the order of ``key, around, doc_id, at``.
+
+    The rows are sorted across the cluster, so a key that very many documents
+    have is spread over several tasks. ``same`` tells whether the surroundings are
+    equal too; then the neighbours are different documents.
+    """
+    order = ["key", "around", "doc_id", "at"]
+    ordered = places.select(*order, "windows").repartitionByRange(*order).sortWithinPartitions(*order)
+    found = staged(ordered.mapInArrow(_beside, _BESIDE.format(key=places.schema["key"].dataType.simpleString())), "neighbours")
+    # The last row of a part beside the first of the next: two rows a part.
+    before = Window.orderBy("part")
+    edges = found.where("part is not null").select(
+        F.col("key") == F.lag("key").over(before), F.col("around") == F.lag("around").over(before),
+        *[F.lag(c).over(before) for c in ("b", "at_b", "windows_b")], "b", "at_b", "windows_b")
+    edges = edges.toDF("equal", "same", "a", "at_a", "windows_a", "b", "at_b", "windows_b").where("equal and not (same and a = b)").drop("equal")
+    return found.where("part is null").select(*edges.columns).unionByName(edges)
+
+
+def _windows(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w in words(batch.column(2)):
+                places = batch.column(1).slice(w.first, len(w.bounds) - 1)
+                doc = np.repeat(np.arange(len(places)), pc.list_value_length(places).to_numpy())
+                first, windows = (x.to_numpy().astype(np.int64) for x in places.flatten().flatten())
+                doc, first = np.repeat(doc, windows), np.repeat(first, windows)
+                at = first + np.arange(len(first)) - np.repeat(np.cumsum(windows) - windows, windows)
+                inside = w.bounds[doc] + at + length <= w.bounds[doc + 1]
+                doc, at = doc[inside], at[inside]
+                start = w.bounds[doc] + at
+                key = run_hashes(w.hash, start, start + length)
+                once, _ = first_places(doc, key)
+                n = len(once)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[once].view(np.int64)), pa.array(np.zeros(n, np.int64)), batch.column(0).take(pa.array(w.first + doc[once])),
+                     pa.array(at[once].astype(np.int32)), pa.array(np.ones(n, np.int32))], names=["key", "around", "doc_id", "at", "windows"])
+
+    return run
+
+
+def shared_passages(places: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id, first_word, words, other_id``: spans of at least ``min_words`` words that both documents hold.
+
+    ``places`` has a row ``key, around, doc_id, at, windows`` for each anchor of
+    a document's windows of ``min_words`` words; equal windows have equal keys.
+    Documents with equal surroundings are matched in turn. Where surroundings
+    differ under one key, some windows may still be equal: there the windows
+    themselves are matched, for one or two documents of each surroundings. So
+    documents that are compared always share a whole window, and each window
+    that several documents hold is compared in every one of them.
+    """
+    found = beside(places)
+    sides = F.array(*[F.struct(F.col(x).alias("doc_id"), F.struct(F.col(f"at_{x}").alias("at"), F.col(f"windows_{x}").alias("windows")).alias("place")) for x in "ab"])
+    unlike = found.where("not same").select(F.explode(sides).alias("x")).select("x.*")
+    unlike = staged(unlike.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "unlike-places")
+    windows = unlike.join(texts_of(docs, unlike), "doc_id").select("doc_id", "places", "text").mapInArrow(_windows(min_words), PLACES.format(key="long"))
+    matches = found.where("same").unionByName(beside(staged(windows, "windows")).where("same")).where("a != b")
+    one, other = (F.struct(F.col(x).alias("id"), F.col(f"at_{x}").alias("at")) for x in "ab")
+    matches = matches.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    pairs = matches.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.collect_set(F.struct(F.col("a.at").alias("at_a"), F.col("b.at").alias("at_b"))).alias("places"))
+    pairs = staged(pairs, "matches")
+    texts = staged(texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "matched-texts")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.select("a", "b", "places", "text_a", "text_b").mapInArrow(_extend(min_words), "doc_id long, first_word long, words long, other_id long").distinct()

@@ -95,6 +95,15 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return out
 
 
+def run_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each run of words, given the hashes of the words, from running sums."""
+    n = len(hashes)
+    up, down = (_UP, _DOWN) if n < _SLICE_BYTES else (_powers(_BASE, n + 1), _powers(_INVERSE, n + 1))
+    sums = np.zeros(n + 1, dtype=U64)
+    np.cumsum(hashes * up[:n], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 def prefixes(w: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The words of at least ``length`` bytes, and the hashes of their first ``length`` bytes."""
     at = np.flatnonzero(w.end - w.start >= length)

@@ -84,6 +84,18 @@ def test_shared_passages_are_found_and_exact(spark, copies, find):
     assert {0, 3, *range(12, 20), n - 4, n - 3, n - 2, n - 1} == found
 
 
+@pytest.mark.parametrize("find", [suffixes.repeated_suffixes])
+def test_fragments_in_documents_between_hide_no_passage(spark, find):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(40):
+        words = _text(rng, 50).split()
+        for part in (words, words[:45], words[1:], words[:49], words[3:], words):
+            texts.append(" ".join([_text(rng, 30), *part, _text(rng, 30)]))
+    found = {(r.doc_id, r.other_id) for r in find(_frame(spark, texts)).collect() if r.words >= 50}
+    assert {(i, i + 5) for i in range(0, len(texts), 6)} <= found
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     rng = random.Random(2)
     texts = [_text(rng, 30) + "\n  all rights reserved\n\n" + _text(rng, 20) for _ in range(12)] + ["all rights reserved", None, ""]
