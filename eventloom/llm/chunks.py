@@ -1,9 +1,11 @@
 """Repeated passages by content-defined chunks.
 
-A gear hash rolls over the bytes of each text's words, and a chunk ends where the hash
-is the least within its surroundings. Boundaries depend on nearby bytes alone,
-so an insertion moves only the chunks that it touches. Chunks are deduplicated
-by a digest of their bytes, without any text being compared with another.
+A gear hash rolls over the bytes of each text's words, and a chunk begins at a
+word where the hash is the least within its surroundings. Beginnings depend on
+nearby bytes alone, so an insertion moves only the chunks that it touches.
+Every chunk has the same number of words, so chunks overlap and each passage of
+the wanted length holds a whole one, however short its words are. Chunks are
+deduplicated by a digest of their bytes.
 """
 
 from __future__ import annotations
@@ -15,72 +17,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm.passages import neighbours, repeated_passages
+from eventloom.llm.passages import PLACES, anchors, shared_passages
 from eventloom.llm.tables import staged
-from eventloom.llm.words import first_places, span_hashes, words
+from eventloom.llm.words import span_hashes, words
 
-REACH = 24  # bytes on either side among which a boundary has the least hash
+MEMORY = 8  # bytes that the gear hash remembers
 _GEAR = np.random.Generator(np.random.PCG64(3)).integers(0, 2**32, 256, dtype=np.uint32)
 
 
 def gear(data: np.ndarray) -> np.ndarray:
-    """The gear hash ``h = (h << 2) + G[byte]`` at every byte; 32 bits remember 16 bytes."""
+    """The gear hash ``h = (h << 4) + G[byte]`` at every byte; 32 bits remember 8 bytes."""
     h = _GEAR[data]
-    for step in (1, 2, 4, 8):
-        h[step:] = h[step:] + (h[:-step] << np.uint32(2 * step))
+    for step in (1, 2, 4):
+        h[step:] = h[step:] + (h[:-step] << np.uint32(4 * step))
     return h
 
 
-def boundaries(data: np.ndarray) -> np.ndarray:
-    """Where chunks begin: positions whose hash none within ``REACH`` bytes before or after is below.
-
-    Text that repeats a short pattern is so cut once every repetition.
-    """
-    h = gear(data)
-    if len(h) <= 2 * REACH:
-        return np.zeros(0, dtype=np.int64)
-    least, span = h, 1  # least[i]: over h[i : i + span]
-    while span < REACH:
-        step = min(span, REACH - span)
-        least, span = np.minimum(least[: len(least) - step], least[step:]), span + step
-    inner = h[REACH:-REACH]
-    return np.flatnonzero((inner <= least[: len(inner)]) & (inner <= least[REACH + 1 : REACH + 1 + len(inner)])) + REACH
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for w in words(batch.column(1)):
-            # Bytes of words alone: how texts are spaced and broken into lines makes no difference.
-            solid = np.zeros(len(w.data) + 1, dtype=np.int64)
-            solid[w.start] = 1
-            solid[w.end] -= 1
-            solid = np.cumsum(solid).astype(bool)
-            data, place = w.data[solid[:-1]], np.concatenate([[0], np.cumsum(solid[:-1])])
-            start, offsets = place[w.start], place[w.offsets]
-            cuts = np.unique(np.concatenate([boundaries(data), offsets]))
-            begin, stop = cuts[:-1], cuts[1:]
-            doc = np.searchsorted(offsets, begin, side="right") - 1
-            first = np.searchsorted(start, begin)
-            begun = np.searchsorted(start, stop) - first
-            some = np.flatnonzero(begun > 0)  # a chunk in which no word begins says nothing
-            digest = span_hashes(data, begin[some], stop[some])
-            once, times = first_places(doc[some], digest)
-            some, digest = some[once], digest[once]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digest.view(np.int64)), batch.column(0).take(pa.array(w.first + doc[some])),
-                 pa.array((first - w.bounds[doc])[some].astype(np.int32)), pa.array((begun[some] * times).astype(np.int32))],
-                names=["key", "doc_id", "at", "words"])
+def _chunks(chunk_words: int, min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w in words(batch.column(1)):
+                if not len(w.hash):
+                    continue
+                # Bytes of words alone: how texts are spaced and broken into lines makes no difference.
+                solid = np.zeros(len(w.data) + 1, dtype=np.int64)
+                solid[w.start] = 1
+                solid[w.end] -= 1
+                solid = np.cumsum(solid[:-1]).astype(bool)
+                data, place = w.data[solid], np.concatenate([[0], np.cumsum(solid)])
+                start, end = place[w.start], place[w.end]
+                # The hash of the first bytes from each word on, which lie within a chunk that begins there.
+                values = gear(data)[np.minimum(start + MEMORY - 1, len(data) - 1)]
+                doc, at, first, windows, around = anchors(w, values, min_words - chunk_words + 1, min_words)
+                digest = span_hashes(data, start[at], end[at + chunk_words - 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(digest.view(np.int64)), pa.array(around.view(np.int64)), batch.column(0).take(pa.array(w.first + doc)),
+                     pa.array((first - w.bounds[doc]).astype(np.int32)), pa.array(windows.astype(np.int32))],
+                    names=["key", "around", "doc_id", "at", "windows"])
+
+    return run
 
 
 def repeated_chunks(documents: DataFrame, min_words: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, first_word, words, other_id``: passages of ``min_words`` or more words that documents share.
 
-    Each copy of a chunk is matched with the one before it, in the order of
-    documents, and the passage around it is extended and confirmed word by
-    word.
+    Copies of a chunk are matched where all of ``min_words`` words around them
+    agree, and the passage is extended and confirmed word by word.
     Case of ASCII letters and kinds of white space don't count. Null, empty
     and short texts repeat nothing; rows without an id are left out.
     """
     docs = documents.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    chunks = staged(docs.mapInArrow(_chunks, "key long, doc_id long, at int, words int"), "chunks")
-    return repeated_passages(neighbours(chunks), docs, min_words)
+    chunks = staged(docs.mapInArrow(_chunks(max(min_words // 2, min(min_words, MEMORY)), min_words), PLACES.format(key="long")), "chunks")
+    return shared_passages(chunks, docs, min_words)

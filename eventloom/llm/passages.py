@@ -20,55 +20,6 @@ from eventloom.llm.tables import staged, texts_of
 from eventloom.llm.words import U64, Words, first_places, run_hashes, words
 
 
-_MATCH = "part long, key {key}, a long, at_a int, b long, at_b int, words int"
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches between neighbours of a sorted part; its first and last row come back too, for the parts beside it."""
-    part, last, names = TaskContext.get().partitionId(), None, ["part", "key", "a", "at_a", "b", "at_b", "words"]
-
-    def edge(row: pa.RecordBatch, side: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([2 * part + side], pa.int64()), *row.columns[:3], pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), row.column(3)], names=names)
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        if last is None:
-            yield edge(batch.slice(0, 1), 0)
-        else:
-            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-        last = batch.slice(batch.num_rows - 1)
-        keys, doc, at, words_ = batch.columns
-        equal = pc.equal(keys[:-1], keys[1:]).to_numpy(zero_copy_only=False)
-        same = np.flatnonzero(equal & (doc.to_numpy()[1:] != doc.to_numpy()[:-1]))
-        one, next_ = pa.array(same), pa.array(same + 1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(same), pa.int64()), pa.nulls(len(same), keys.type), doc.take(one), at.take(one), doc.take(next_), at.take(next_), words_.take(next_)], names=names)
-    if last is not None:
-        yield edge(last, 1)
-
-
-def neighbours(places: DataFrame) -> DataFrame:
-    """Matches ``a, at_a, b, at_b, words`` between neighbours in the order of ``key, doc_id, at``.
-
-    The rows ``key, doc_id, at, words`` are sorted across the cluster, so a key
-    that very many documents have is spread over several tasks. A document
-    should give each key once, at its first place. Each place is
-    matched with the one before it, if that has the same key and belongs to
-    another document; ``a`` is the smaller id.
-    """
-    ordered = places.select("key", "doc_id", "at", "words").repartitionByRange("key", "doc_id", "at").sortWithinPartitions("key", "doc_id", "at")
-    found = staged(ordered.mapInArrow(_compare, _MATCH.format(key=places.schema["key"].dataType.simpleString())), "neighbours")
-    # The last row of a part beside the first of the next: two rows a part.
-    before = Window.orderBy("part")
-    edges = found.where("part is not null").select(
-        "key", F.lag("key").over(before).alias("other"), F.lag("a").over(before).alias("a"), F.lag("at_a").over(before).alias("at_a"), F.col("a").alias("b"), F.col("at_a").alias("at_b"), "words")
-    columns = ["a", "at_a", "b", "at_b", "words"]
-    matches = found.where("part is null").select(*columns).unionByName(edges.where("key = other").select(*columns)).where("a != b")
-    turned = F.col("a") > F.col("b")
-    return matches.select(*[F.when(turned, F.col(y)).otherwise(F.col(x)).alias(x) for x, y in (("a", "b"), ("at_a", "at_b"), ("b", "a"), ("at_b", "at_a"))], "words")
-
-
 def common_span(a: np.ndarray, b: np.ndarray, at_a: int, at_b: int) -> tuple[int, int]:
     """How many words agree to the left of a place, and from it on to the right."""
     most = min(at_a, at_b)
@@ -108,40 +59,25 @@ def _extend(least: int):
     return run
 
 
-def repeated_passages(matches: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, first_word, words, other_id``: spans of at least ``min_words`` words that both documents hold.
-
-    ``matches`` has a row ``a, at_a, b, at_b, words`` for each place at which so
-    many words agree. Pairs that agree in less than a third of the wanted
-    length in all are left out; the texts of the others are read again.
-    """
-    pairs = matches.groupBy("a", "b").agg(F.collect_set(F.struct("at_a", "at_b")).alias("places"), F.sum("words").alias("words"))
-    pairs = staged(pairs.where(F.col("words") * 3 >= min_words).drop("words"), "matches")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    texts = staged(texts_of(docs, ids), "matched-texts")
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.select("a", "b", "places", "text_a", "text_b").mapInArrow(_extend(min_words), "doc_id long, first_word long, words long, other_id long").distinct()
-
-
 PLACES = "key {key}, around long, doc_id long, at int, windows int"
 _BESIDE = "part long, key {key}, around long, same boolean, a long, at_a int, windows_a int, b long, at_b int, windows_b int"
 
 
-def anchors(w: Words, values: np.ndarray, lead: int, width: int, length: int) -> tuple[np.ndarray, ...]:
+def anchors(w: Words, values: np.ndarray, width: int, length: int) -> tuple[np.ndarray, ...]:
     """Where the windows of ``length`` words have their anchors: ``doc, anchor, first, windows, around``.
 
-    A window's anchor is the first least of the ``width`` values from its word
-    number ``lead`` on, so equal windows have it at the same word. The
+    A window's anchor is the first least of the values of its first ``width``
+    words, so equal windows have it at the same word. The
     ``windows`` windows from ``first`` on share an anchor, and ``around`` is a hash
     of all their words. Each document gives equal surroundings once.
     """
     if len(w.hash) < length:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, U64),)
-    views = np.lib.stride_tricks.sliding_window_view(values[lead:], width)[: len(w.hash) - length + 1]
+    views = np.lib.stride_tricks.sliding_window_view(values, width)[: len(w.hash) - length + 1]
     at = np.arange(len(views))
     doc = np.searchsorted(w.bounds, at, side="right") - 1
     at = np.flatnonzero(at + length <= w.bounds[doc + 1])
-    anchor, doc = views.argmin(1)[at] + at + lead, doc[at]
+    anchor, doc = views.argmin(1)[at] + at, doc[at]
     begin = np.flatnonzero(np.diff(anchor, prepend=-1))
     windows = np.diff(np.append(begin, len(at)))
     anchor, doc, first = anchor[begin], doc[begin], at[begin]

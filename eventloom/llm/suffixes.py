@@ -30,7 +30,7 @@ def _suffixes(window: int, key_words: int, min_words: int):
                 grams = w.hash.copy()
                 for k in range(1, GRAM):
                     grams[:-k] = grams[:-k] * np.uint64(0x9E3779B97F4A7C15) + w.hash[k:]
-                doc, at, first, windows, around = anchors(w, grams >> np.uint64(1), 0, window, min_words)
+                doc, at, first, windows, around = anchors(w, grams >> np.uint64(1), window, min_words)
                 keys = (w.hash >> np.uint64(48)).astype(">u2")[at[:, None] + np.arange(key_words)]
                 data = pa.Array.from_buffers(pa.binary(2 * key_words), len(at), [None, pa.py_buffer(np.ascontiguousarray(keys))]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(

@@ -84,7 +84,19 @@ def test_shared_passages_are_found_and_exact(spark, copies, find):
     assert {0, 3, *range(12, 20), n - 4, n - 3, n - 2, n - 1} == found
 
 
-@pytest.mark.parametrize("find", [suffixes.repeated_suffixes])
+@pytest.mark.parametrize("find", [chunks.repeated_chunks, suffixes.repeated_suffixes])
+def test_passages_of_short_words_are_found(spark, find):
+    rng = random.Random(9)
+    short = lambda n, most: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, most))) for _ in range(n))
+    texts = []
+    for i in range(200):
+        passage = short(50 + i % 11, 1 + i % 5)
+        texts += [" ".join([short(20, 6), passage, short(20, 6)]) for _ in range(2)]
+    found = {(r.doc_id, r.other_id) for r in find(_frame(spark, texts)).collect()}
+    assert {(i, i + 1) for i in range(0, len(texts), 2)} <= found
+
+
+@pytest.mark.parametrize("find", [chunks.repeated_chunks, suffixes.repeated_suffixes])
 def test_fragments_in_documents_between_hide_no_passage(spark, find):
     rng = random.Random(8)
     texts = []
