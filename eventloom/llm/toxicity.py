@@ -134,7 +134,7 @@ class Model:
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and other documents have each word beginning."""
+    """How many toxic and other documents of a task have each word beginning; only sums over all tasks tell which are rare."""
     parts = []
     for batch in batches:
         toxic = batch.column(1).to_numpy()
@@ -151,9 +151,8 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, toxic = (np.concatenate(x) for x in zip(*parts))
         found, at = np.unique(hashes, return_inverse=True)
         t = np.bincount(at, toxic, len(found)).astype(np.int64)
-        some = np.flatnonzero(t > 1)
         n = np.bincount(at, minlength=len(found))
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)[some]), pa.array(t[some]), pa.array((n - t)[some])], names=["beginning", "toxic", "other"])
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(t), pa.array(n - t)], names=["beginning", "toxic", "other"])
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

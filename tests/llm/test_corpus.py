@@ -188,6 +188,17 @@ def test_toxic_documents_are_found_when_held_out(spark):
     assert len(none) == 9 and not any(r.predicted for r in none)
 
 
+def test_insults_do_not_depend_on_how_many_tasks_count(spark):
+    rng = random.Random(10)
+    rows = [(_text(rng, 20) + (f" grobian{i % 8}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(160)]  # made-up insults
+
+    def counts(parts):
+        found = spark.createDataFrame(rows, "text string, toxic int").repartition(parts).mapInArrow(toxicity._beginnings, "beginning long, toxic long, other long")
+        return {tuple(r) for r in found.groupBy("beginning").agg(F.sum("toxic"), F.sum("other")).collect()}
+
+    assert counts(1) == counts(16)
+
+
 def test_grammar_reads_clauses():
     insult, threat, target, negation, report = toxicity.INSULT, toxicity.THREAT, toxicity.TARGET, toxicity.NEGATION, toxicity.REPORT
     assert toxicity.clause((insult,)) == (1, 0, 0, 0, 0)
