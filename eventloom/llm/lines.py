@@ -21,9 +21,8 @@ def _hashes(text):
     return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
-def widespread_lines(documents: DataFrame, min_sites: int, text_column: str = "text", site_column: str = "source") -> DataFrame:
-    """``line`` hashes carried by at least ``min_sites`` different sites; a null site counts for none."""
-    lines = documents.select(F.col(site_column).alias("site"), F.explode(F.array_distinct(_hashes(F.col(text_column)))).alias("line"))
+def _carried(lines: DataFrame, min_sites: int) -> DataFrame:
+    """The ``line`` hashes that at least ``min_sites`` different sites have, of rows ``site, line``."""
     lines = lines.where("line is not null and site is not null")
     sites = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
     sites = staged(sites.where(F.col("sites") >= int(min_sites * (1 - MARGIN))), "line-sites")
@@ -33,23 +32,41 @@ def widespread_lines(documents: DataFrame, min_sites: int, text_column: str = "t
     return sure.unionByName(counted.select("line"))
 
 
+def widespread_lines(documents: DataFrame, min_sites: int, text_column: str = "text", site_column: str = "source") -> DataFrame:
+    """``line`` hashes carried by at least ``min_sites`` different sites; a null site counts for none."""
+    return _carried(documents.select(F.col(site_column).alias("site"), F.explode(F.array_distinct(_hashes(F.col(text_column)))).alias("line")), min_sites)
+
+
 def without_boilerplate(documents: DataFrame, min_sites: int = 10, most_share: float = 0.5,
                         id_column: str = "doc_id", text_column: str = "text", site_column: str = "source") -> DataFrame:
     """The documents with widespread lines cut from their texts, and ``removed_lines``.
 
-    A text of which such lines make up more than ``most_share`` of the
-    characters is a copy of another document, not a page with boilerplate, and
-    stays whole for near-duplicate removal. Null and empty texts, blank lines
-    and rows without an id stay as they are. Other columns are unchanged.
+    Where such lines make up more than ``most_share`` of the characters, the text
+    may be a copy of another document or a short page with long boilerplate.
+    What tells them apart is where else the lines stand: those that
+    ``min_sites`` sites carry on pages with mostly other text are boilerplate
+    and go here too, while lines of a copied document stay for near-duplicate
+    removal. A text without any line of its own stays whole, as do null and
+    empty texts and blank lines. Other columns are unchanged.
     """
     spread = staged(widespread_lines(documents, min_sites, text_column, site_column), "widespread-lines")
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    each = texts.select("id", F.length("text").alias("all"), F.explode(F.arrays_zip(_hashes(F.col("text")).alias("line"), F.split("text", "\n").alias("part"))).alias("x"))
-    each = each.select("id", "all", F.col("x.line").alias("line"), F.length("x.part").alias("chars")).where("line is not null")
-    cut = each.join(spread, "line", "left_semi").groupBy("id").agg(
-        F.collect_set("line").alias("cut_lines"), F.count("*").alias("removed_lines"), (F.sum("chars") / F.max("all")).alias("share"))
-    cut = cut.where(F.col("share") <= most_share).select(F.col("id").alias("cut_id"), "cut_lines", F.col("removed_lines").alias("cut_count"))
-    joined = documents.join(cut, F.col(id_column) == F.col("cut_id"), "left")
-    kept = F.filter(F.split(text_column, "\n"), lambda line: ~F.coalesce(F.array_contains("cut_lines", F.xxhash64(F.trim(line))), F.lit(False)))
-    text = F.when(F.col("cut_id").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*[text.alias(c) if c == text_column else F.col(c) for c in documents.columns], F.coalesce("cut_count", F.lit(0)).cast("int").alias("removed_lines"))
+    row = F.xxhash64(id_column, site_column, text_column)
+    parts = F.arrays_zip(_hashes(F.col(text_column)).alias("line"), F.split(text_column, "\n").alias("part"))
+    each = documents.select(row.alias("row"), F.col(site_column).alias("site"), F.length(text_column).alias("all"), F.posexplode(parts).alias("at", "x"))
+    each = each.select("row", "site", "all", "at", F.col("x.line").alias("line"), F.length("x.part").alias("chars")).where("line is not null")
+    # A set of places, so that rows that are there twice count once.
+    found = each.join(spread, "line", "left_semi").groupBy("row").agg(
+        F.first("site").alias("site"), F.max("all").alias("all"), F.collect_set(F.struct("at", "line", "chars")).alias("places"))
+    share = F.aggregate("places", F.lit(0).cast("long"), lambda total, x: total + x["chars"]) / F.col("all")
+    found = staged(found.select("row", "site", F.array_distinct(F.col("places.line")).alias("cut_lines"), (share <= most_share).alias("minor")), "pages-with-widespread-lines")
+    minor, major = found.where("minor"), found.where("not minor").select("row", F.explode("cut_lines").alias("line"))
+    boilerplate = _carried(minor.select("site", F.explode("cut_lines").alias("line")), min_sites)
+    major = major.join(boilerplate, "line", "left_semi").groupBy("row").agg(F.collect_set("line").alias("cut_lines"))
+    cut = minor.select("row", "cut_lines").unionByName(major).withColumnRenamed("row", "cut_row")
+    joined = documents.join(cut, row == F.col("cut_row"), "left")
+    whole = F.split(text_column, "\n")
+    kept = F.filter(whole, lambda line: ~F.coalesce(F.array_contains("cut_lines", F.xxhash64(F.trim(line))), F.lit(False)))
+    cuts = F.col("cut_row").isNotNull() & F.exists(kept, lambda line: F.trim(line) != "")
+    text = F.when(cuts, F.array_join(kept, "\n")).otherwise(F.col(text_column))
+    removed = F.when(cuts, F.size(whole) - F.size(kept)).otherwise(0).cast("int")
+    return joined.select(*[text.alias(c) if c == text_column else F.col(c) for c in documents.columns], removed.alias("removed_lines"))

@@ -119,6 +119,21 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert few.where("removed_lines > 0").count() == 0
 
 
+def test_boilerplate_goes_from_short_pages_and_once_a_row(spark):
+    rng = random.Random(11)
+    notice = "all rights reserved by the owners of this page and of all others"
+    pages = [_text(rng, 60) + "\n" + notice for _ in range(12)]
+    article = [_text(rng, 12) for _ in range(8)]
+    copied = ["\n".join([*article[:i % 8], _text(rng, 12), *article[i % 8 + 1:]]) for i in range(12)]  # each has another line changed
+    texts = pages + ["short page\n" + notice] + copied
+    frame = _frame(spark, texts, lambda i: f"site{i % 13}")
+    again = frame.where("doc_id = 0")
+    rows = lines.without_boilerplate(frame.unionByName(again).unionByName(again), min_sites=10).collect()
+    assert len(rows) == len(texts) + 2
+    for r in rows:
+        assert (r.text, r.removed_lines) == ((texts[r.doc_id].replace("\n" + notice, ""), 1) if r.doc_id < 13 else (texts[r.doc_id], 0))
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     texts = [_text(rng, rng.randint(1, 200)) for _ in range(300)] + [None, ""]
