@@ -28,8 +28,8 @@ def boilerplate_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return nearcopies.without_near_copies(docs)
+    """Keeps one document of each group of near copies, which share four fifths of their shingles or more."""
+    return nearcopies.without_near_copies(docs, percent=80)
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventloom.llm import chunks, language, lines, mixing, nearcopies, packing, suffixes, toxicity, vectors
 from eventloom.llm.components import components
 
@@ -60,6 +61,13 @@ def test_near_copies_equal_all_pairs(spark, copies):
     assert kept.columns == _frame(spark, []).columns and {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_prepared_corpus_has_no_copies_from_four_fifths_on(spark):
+    words = _text(random.Random(12), 104).split()
+    changed = [*words[:30], "changed", *words[31:60], "changed", *words[61:]]  # 90 of 110 shingles are shared: 0.82
+    kept = corpus_pipeline.near_duplicates(spark, _frame(spark, [" ".join(words), " ".join(changed)]), "")
+    assert [r.doc_id for r in kept.collect()] == [0]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(60)] + [(100, 101), (100, 101), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
