@@ -95,6 +95,23 @@ def learn(documents: DataFrame, rows_per_language: int = 5000) -> tuple[list[str
     return languages, logs.astype(np.float32)
 
 
+def _likeliest(column: pa.Array, names: list[str], weights: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Each text's likeliest language, or ``und``, and its probability."""
+    best, chance = ["und"] * len(column), np.zeros(len(column))
+    for first, bounds, letters, found in grams(column, max(1 << 14, (1 << 21) // max(len(names), 4))):
+        known = np.flatnonzero(np.diff(letters)) if names else []
+        if not len(known):
+            continue
+        starts = bounds[:-1][np.diff(bounds) > 0]
+        sums = sum(np.add.reduceat(weights[found[k]], starts, axis=0, dtype=np.float64) for k in range(len(GRAMS)))
+        sums = sums[np.diff(letters)[np.diff(bounds) > 0] > 0]
+        top = sums.argmax(1)
+        chance[first + known] = 1 / np.exp(sums - sums.max(1, keepdims=True)).sum(1)
+        for at, language in zip((first + known).tolist(), top.tolist()):
+            best[at] = names[language]
+    return best, chance
+
+
 def identify(documents: DataFrame, rows_per_language: int = 5000, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """``doc_id, held_out, lang_pred, score``: each text's likeliest language and its posterior probability.
 
@@ -107,20 +124,8 @@ def identify(documents: DataFrame, rows_per_language: int = 5000, id_column: str
     model = documents.sparkSession.sparkContext.broadcast((languages, logs))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, weights = model.value
         for batch in batches:
-            best, chance = ["und"] * batch.num_rows, np.zeros(batch.num_rows)
-            for first, bounds, letters, found in grams(batch.column(1), max(1 << 14, (1 << 21) // max(len(names), 4))):
-                known = np.flatnonzero(np.diff(letters)) if names else []
-                if not len(known):
-                    continue
-                starts = bounds[:-1][np.diff(bounds) > 0]
-                sums = sum(np.add.reduceat(weights[found[k]], starts, axis=0, dtype=np.float64) for k in range(len(GRAMS)))
-                sums = sums[np.diff(letters)[np.diff(bounds) > 0] > 0]
-                top = sums.argmax(1)
-                chance[first + known] = 1 / np.exp(sums - sums.max(1, keepdims=True)).sum(1)
-                for at, language in zip((first + known).tolist(), top.tolist()):
-                    best[at] = names[language]
+            best, chance = _likeliest(batch.column(1), *model.value)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(best), pa.array(chance)], names=["doc_id", "held_out", "lang_pred", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -129,5 +134,12 @@ def identify(documents: DataFrame, rows_per_language: int = 5000, id_column: str
 
 def with_language(documents: DataFrame) -> DataFrame:
     """The documents whose language can be told, columns unchanged; texts without any letter go."""
-    known = identify(documents).where("lang_pred != 'und'").select("doc_id").distinct()
-    return documents.join(known, "doc_id", "left_semi")
+    model = documents.sparkSession.sparkContext.broadcast(learn(documents.select("doc_id", "text", "lang")))
+    text = documents.columns.index("text")
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best, _ = _likeliest(batch.column(text), *model.value)
+            yield batch.filter(pa.array([language != "und" for language in best], pa.bool_()))
+
+    return documents.mapInArrow(known, documents.schema)

@@ -87,6 +87,12 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int =
 
 def mixed(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3) -> DataFrame:
     """The documents as the mix takes them, a row for each copy, columns unchanged."""
-    copies = mix(documents, weights, most).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    taken = documents.join(copies, "doc_id")
+    # Rows are known by all their values: ids may be null or repeat. Equal rows are taken as often as all of them together.
+    rows = documents.withColumn("mix_row", F.xxhash64(*documents.columns))
+    copies = mix(rows, weights, most, id_column="mix_row").groupBy(F.col("doc_id").alias("mix_row")).agg(F.sum("copies").cast("int").alias("mix_copies"), F.count("*").alias("mix_rows"))
+    copies = staged(copies.where("mix_copies > 0"), "copies")
+    taken = rows.join(copies.where("mix_rows = 1"), "mix_row")
+    repeated = copies.where("mix_rows > 1")
+    if not repeated.isEmpty():
+        taken = taken.unionByName(rows.join(repeated, "mix_row").dropDuplicates(["mix_row"]))
     return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*documents.columns)

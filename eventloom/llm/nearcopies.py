@@ -243,7 +243,16 @@ def near_copies(documents: DataFrame, percent: int = 85, block: int = 1024, id_c
 
 
 def without_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
-    """The documents less all but one of each group of near copies, columns unchanged."""
-    kept = near_copies(documents, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(documents.where("doc_id is null"))
+    """The documents less all but one of each group of near copies, columns unchanged.
+
+    Rows whose id is null or repeats are told apart by their texts.
+    """
+    unclear = staged(documents.groupBy("doc_id").count().where("doc_id is null or count > 1").select(F.col("doc_id").alias("unclear_id")), "unclear-ids")
+    if unclear.isEmpty():
+        kept = near_copies(documents, percent).where("kept").select("doc_id")
+        return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    rows = documents.join(unclear, F.col("doc_id") == F.col("unclear_id"), "left")
+    clear = F.col("doc_id").isNotNull() & F.col("unclear_id").isNull()
+    rows = staged(rows.withColumn("row_id", F.when(clear, F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "text"))).drop("unclear_id"), "rows")
+    kept = near_copies(rows, percent, id_column="row_id").where("kept").select(F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(kept, "row_id", "left_semi").dropDuplicates(["row_id"]).select(*documents.columns)

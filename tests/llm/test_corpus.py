@@ -68,6 +68,17 @@ def test_prepared_corpus_has_no_copies_from_four_fifths_on(spark):
     assert [r.doc_id for r in kept.collect()] == [0]
 
 
+def test_texts_with_null_and_repeated_ids_stay(spark):
+    rng = random.Random(13)
+    texts = [_text(rng, 60) for _ in range(12)]
+    rows = [(None if i < 4 else 7 if i < 8 else i, t, "xx", "s", len(t), "other", 7) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[5]], SCHEMA)
+    told = language.with_language(docs)
+    assert sorted(r.text for r in told.collect()) == sorted([*texts, texts[0], texts[5]])
+    assert sorted(r.text for r in mixing.mixed(told).collect()) == sorted([*texts, texts[0], texts[5]])
+    assert sorted(r.text for r in nearcopies.without_near_copies(told).collect()) == sorted(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(60)] + [(100, 101), (100, 101), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
