@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.llm import chunks, language, lines, mixing, nearcopies, packing, suffixes, toxicity, vectors
+from eventloom.llm import chunks, language, lines, mixing, nearcopies, packing, quality, suffixes, toxicity, vectors
 from eventloom.llm.tables import read
 
 
@@ -60,3 +60,8 @@ def largest_vector_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return mixing.mix(read(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, to keep good texts or to weigh them."""
+    return quality.score_quality(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
