@@ -13,6 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,14 +133,22 @@ def identify(documents: DataFrame, rows_per_language: int = 5000, id_column: str
     return docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out")).mapInArrow(score, f"doc_id {kind}, held_out boolean, lang_pred string, score double")
 
 
-def with_language(documents: DataFrame) -> DataFrame:
-    """The documents whose language can be told, columns unchanged; texts without any letter go."""
-    model = documents.sparkSession.sparkContext.broadcast(learn(documents.select("doc_id", "text", "lang")))
-    text = documents.columns.index("text")
+def with_language(documents: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+    """The documents that are in some language, those without a ``lang`` with the likeliest one filled in.
 
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Null texts and texts without any letter go. Languages are learned from the
+    documents that have one; where none has, ``lang`` stays null and every text
+    with a letter stays. Other columns are unchanged.
+    """
+    model = documents.sparkSession.sparkContext.broadcast(learn(documents.select("doc_id", F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))))
+    text, lang = documents.columns.index(text_column), documents.columns.index(lang_column)
+
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, _ = _likeliest(batch.column(text), *model.value)
-            yield batch.filter(pa.array([language != "und" for language in best], pa.bool_()))
+            likeliest = pa.array([None if language == "und" else language for language in best], batch.column(lang).type)
+            columns = [pc.coalesce(c, likeliest) if i == lang else c for i, c in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
-    return documents.mapInArrow(known, documents.schema)
+    lettered = F.col(text_column).rlike(r"\p{L}")
+    return documents.where(lettered).mapInArrow(told, documents.schema)

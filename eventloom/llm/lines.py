@@ -37,7 +37,43 @@ def widespread_lines(documents: DataFrame, min_sites: int, text_column: str = "t
     return _carried(documents.select(F.col(site_column).alias("site"), F.explode(F.array_distinct(_hashes(F.col(text_column)))).alias("line")), min_sites)
 
 
-def without_boilerplate(documents: DataFrame, min_sites: int = 10, most_share: float = 0.5,
+def _among(line: str, hashes: list[int]) -> str:
+    return f"xxhash64(trim({line})) in ({', '.join(f'{h}L' for h in hashes)})" if hashes else "false"
+
+
+def _in_place(documents: DataFrame, spread: DataFrame, min_sites: int, most_share: float, text_column: str, site_column: str) -> tuple[DataFrame, str]:
+    """Documents as ``doc``, and the condition on which a ``line`` goes, tested against the hashes themselves."""
+    wide = [r["line"] for r in spread.collect()]
+    docs = documents.select(F.struct(*documents.columns).alias("doc"))
+    lines = f"filter(split(doc.`{text_column}`, '\\n'), line -> trim(line) != '' and {_among('line', wide)})"
+    share = f"aggregate({lines}, 0L, (total, line) -> total + length(line)) <= {most_share} * length(doc.`{text_column}`)"
+    minor = documents.sparkSession.createDataFrame([], "site string, line long")
+    if wide:
+        minor = docs.where(F.expr(share)).select(
+            F.col("doc").getField(site_column).alias("site"), F.expr(f"explode(array_distinct(transform({lines}, line -> xxhash64(trim(line)))))").alias("line"))
+    boilerplate = [r["line"] for r in _carried(staged(minor, "lines-of-minor-share"), min_sites).collect()]
+    return docs.withColumn("minor", F.expr(share)), f"if(minor, {_among('line', wide)}, {_among('line', boilerplate)})"
+
+
+def _by_join(documents: DataFrame, spread: DataFrame, min_sites: int, most_share: float, id_column: str, text_column: str, site_column: str) -> tuple[DataFrame, str]:
+    """The same for any number of lines: each document is joined with those of its lines that go."""
+    row = F.xxhash64(id_column, site_column, text_column).alias("row")
+    parts = F.arrays_zip(_hashes(F.col(text_column)).alias("line"), F.split(text_column, "\n").alias("part"))
+    each = documents.select(row, F.col(site_column).alias("site"), F.length(text_column).alias("all"), F.posexplode(parts).alias("at", "x"))
+    each = each.select("row", "site", "all", "at", F.col("x.line").alias("line"), F.length("x.part").alias("chars")).where("line is not null")
+    # A set of places, so that rows that are there twice count once.
+    found = each.join(spread, "line", "left_semi").groupBy("row").agg(
+        F.first("site").alias("site"), F.max("all").alias("all"), F.collect_set(F.struct("at", "line", "chars")).alias("places"))
+    share = F.aggregate("places", F.lit(0).cast("long"), lambda total, x: total + x["chars"]) / F.col("all")
+    found = staged(found.select("row", "site", F.array_distinct(F.col("places.line")).alias("cut"), (share <= most_share).alias("minor")), "pages-with-widespread-lines")
+    minor, major = found.where("minor"), found.where("not minor").select("row", F.explode("cut").alias("line"))
+    boilerplate = _carried(minor.select("site", F.explode("cut").alias("line")), min_sites)
+    major = major.join(boilerplate, "line", "left_semi").groupBy("row").agg(F.collect_set("line").alias("cut"))
+    docs = documents.select(F.struct(*documents.columns).alias("doc"), row)
+    return docs.join(minor.select("row", "cut").unionByName(major), "row", "left"), "coalesce(array_contains(cut, xxhash64(trim(line))), false)"
+
+
+def without_boilerplate(documents: DataFrame, min_sites: int = 10, most_share: float = 0.5, most_in_place: int = 10_000,
                         id_column: str = "doc_id", text_column: str = "text", site_column: str = "source") -> DataFrame:
     """The documents with widespread lines cut from their texts, and ``removed_lines``.
 
@@ -48,25 +84,18 @@ def without_boilerplate(documents: DataFrame, min_sites: int = 10, most_share: f
     and go here too, while lines of a copied document stay for near-duplicate
     removal. A text without any line of its own stays whole, as do null and
     empty texts and blank lines. Other columns are unchanged.
+
+    Up to ``most_in_place`` widespread lines are sent to the texts; beyond that
+    texts are shuffled to meet their lines, with the same result.
     """
     spread = staged(widespread_lines(documents, min_sites, text_column, site_column), "widespread-lines")
-    row = F.xxhash64(id_column, site_column, text_column)
-    parts = F.arrays_zip(_hashes(F.col(text_column)).alias("line"), F.split(text_column, "\n").alias("part"))
-    each = documents.select(row.alias("row"), F.col(site_column).alias("site"), F.length(text_column).alias("all"), F.posexplode(parts).alias("at", "x"))
-    each = each.select("row", "site", "all", "at", F.col("x.line").alias("line"), F.length("x.part").alias("chars")).where("line is not null")
-    # A set of places, so that rows that are there twice count once.
-    found = each.join(spread, "line", "left_semi").groupBy("row").agg(
-        F.first("site").alias("site"), F.max("all").alias("all"), F.collect_set(F.struct("at", "line", "chars")).alias("places"))
-    share = F.aggregate("places", F.lit(0).cast("long"), lambda total, x: total + x["chars"]) / F.col("all")
-    found = staged(found.select("row", "site", F.array_distinct(F.col("places.line")).alias("cut_lines"), (share <= most_share).alias("minor")), "pages-with-widespread-lines")
-    minor, major = found.where("minor"), found.where("not minor").select("row", F.explode("cut_lines").alias("line"))
-    boilerplate = _carried(minor.select("site", F.explode("cut_lines").alias("line")), min_sites)
-    major = major.join(boilerplate, "line", "left_semi").groupBy("row").agg(F.collect_set("line").alias("cut_lines"))
-    cut = minor.select("row", "cut_lines").unionByName(major).withColumnRenamed("row", "cut_row")
-    joined = documents.join(cut, row == F.col("cut_row"), "left")
-    whole = F.split(text_column, "\n")
-    kept = F.filter(whole, lambda line: ~F.coalesce(F.array_contains("cut_lines", F.xxhash64(F.trim(line))), F.lit(False)))
-    cuts = F.col("cut_row").isNotNull() & F.exists(kept, lambda line: F.trim(line) != "")
-    text = F.when(cuts, F.array_join(kept, "\n")).otherwise(F.col(text_column))
-    removed = F.when(cuts, F.size(whole) - F.size(kept)).otherwise(0).cast("int")
-    return joined.select(*[text.alias(c) if c == text_column else F.col(c) for c in documents.columns], removed.alias("removed_lines"))
+    if spread.count() <= most_in_place:
+        docs, goes = _in_place(documents, spread, min_sites, most_share, text_column, site_column)
+    else:
+        docs, goes = _by_join(documents, spread, min_sites, most_share, id_column, text_column, site_column)
+    whole = f"split(doc.`{text_column}`, '\\n')"
+    docs = docs.withColumn("kept", F.expr(f"filter({whole}, line -> trim(line) = '' or not {goes})"))
+    removed = F.expr(f"if(exists(kept, line -> trim(line) != ''), size({whole}) - size(kept), 0)")
+    text = F.when(removed > 0, F.array_join("kept", "\n")).otherwise(F.col("doc").getField(text_column))
+    columns = [text.alias(c) if c == text_column else F.col("doc").getField(c).alias(c) for c in documents.columns]
+    return docs.select(*columns, F.coalesce(removed, F.lit(0)).cast("int").alias("removed_lines"))

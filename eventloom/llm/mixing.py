@@ -85,14 +85,29 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int =
     )
 
 
-def mixed(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3) -> DataFrame:
-    """The documents as the mix takes them, a row for each copy, columns unchanged."""
-    # Rows are known by all their values: ids may be null or repeat. Equal rows are taken as often as all of them together.
-    rows = documents.withColumn("mix_row", F.xxhash64(*documents.columns))
-    copies = mix(rows, weights, most, id_column="mix_row").groupBy(F.col("doc_id").alias("mix_row")).agg(F.sum("copies").cast("int").alias("mix_copies"), F.count("*").alias("mix_rows"))
-    copies = staged(copies.where("mix_copies > 0"), "copies")
-    taken = rows.join(copies.where("mix_rows = 1"), "mix_row")
-    repeated = copies.where("mix_rows > 1")
-    if not repeated.isEmpty():
-        taken = taken.unionByName(rows.join(repeated, "mix_row").dropDuplicates(["mix_row"]))
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*documents.columns)
+def mixed(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, steps: int = 1 << 16,
+          most_sources: int = 100_000, text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """The documents as the mix takes them, a row for each copy, columns unchanged.
+
+    A source's rate is rounded down for some of its documents and up for the
+    others. Which is told by a hash of the row, so texts stay where they are:
+    a histogram of each source's words over ``steps`` ranges of the hash
+    gives the range up to which the rate is rounded up. A target is so met to
+    within half the words of one range. Equal rows are taken alike; documents
+    without words aren't taken. Up to ``most_sources`` sources are sent to the texts.
+    """
+    words = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long")
+    step = F.pmod(F.xxhash64(*documents.columns), F.lit(steps))
+    sizes = documents.select(F.col(source_column).alias("source"), step.alias("step"), words.alias("size"))
+    sizes = staged(sizes.groupBy("source", "step").agg(F.sum("size").alias("size")), "source-words")
+    rates = source_targets(sizes, weights, most).select(F.col("source").alias("s"), "source_size", F.round("rate", 9).alias("rate"))
+    filled = sizes.join(rates, F.col("source").eqNullSafe(F.col("s")))
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("step")) - F.col("size") / 2
+    rates = filled.withColumn("up", F.when(before <= F.col("rate") % 1 * F.col("source_size"), F.col("step")))
+    rates = staged(rates.groupBy("source").agg(F.floor(F.first("rate")).alias("copies"), F.coalesce(F.max("up"), F.lit(-1)).alias("up")), "source-copies")
+    rates = F.broadcast(rates) if rates.count() <= most_sources else rates
+    docs = documents.select(F.struct(*documents.columns).alias("doc"), F.col(source_column).alias("of"), step.alias("step"), (words > 0).alias("filled"))
+    taken = docs.where("filled").join(rates, F.col("of").eqNullSafe(F.col("source")))
+    copies = (F.col("copies") + F.when(F.col("step") <= F.col("up"), 1).otherwise(0)).cast("int")
+    taken = taken.where(copies > 0).select("doc", F.explode(F.sequence(F.lit(1), copies)))
+    return taken.select(*[F.col("doc").getField(c).alias(c) for c in documents.columns])

@@ -156,7 +156,10 @@ def overlaps(tokens: list[np.ndarray]) -> np.ndarray:
 def _across(percent: int):
     def run(rows: pa.Table) -> pa.Table:
         doc, component, n, part = (rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "part"))
-        common = overlaps([np.frombuffer(t, np.uint32) for t in rows["tokens"].to_pylist()])
+        tokens = [np.frombuffer(t, np.uint32) for t in rows["tokens"].to_pylist()]
+        lost = n - [len(t) for t in tokens]
+        # As many shared shingles may have fallen together as either set has lost.
+        common = overlaps(tokens) + np.minimum(lost[:, None], lost[None, :])
         wanted = common * (100 + percent) >= (n[:, None] + n[None, :]) * percent
         wanted &= (doc[:, None] < doc[None, :]) & (component[:, None] != component[None, :])
         if rows["low_part"][0].as_py() != rows["high_part"][0].as_py():
@@ -168,7 +171,7 @@ def _across(percent: int):
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set in 32 bits a shingle: a rare collision can only make two sets look more alike."""
+    """Each set in 32 bits a shingle; values that fall together are missing from the tokens, but not from the count."""
     for batch in batches:
         for w in words(batch.column(1)):
             values, bounds = distinct(*shingles(w, SHINGLE_WORDS))
@@ -251,8 +254,10 @@ def without_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     if unclear.isEmpty():
         kept = near_copies(documents, percent).where("kept").select("doc_id")
         return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
-    rows = documents.join(unclear, F.col("doc_id") == F.col("unclear_id"), "left")
+    ids = documents.select(F.struct(*documents.columns).alias("doc"), "doc_id", "text")
+    ids = ids.join(unclear, F.col("doc_id") == F.col("unclear_id"), "left")
     clear = F.col("doc_id").isNotNull() & F.col("unclear_id").isNull()
-    rows = staged(rows.withColumn("row_id", F.when(clear, F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "text"))).drop("unclear_id"), "rows")
-    kept = near_copies(rows, percent, id_column="row_id").where("kept").select(F.col("doc_id").alias("row_id")).distinct()
-    return rows.join(kept, "row_id", "left_semi").dropDuplicates(["row_id"]).select(*documents.columns)
+    rows = staged(ids.select("doc", "text", F.when(clear, F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "text")).alias("row")), "rows")
+    kept = near_copies(rows, percent, id_column="row").where("kept").select(F.col("doc_id").alias("row")).distinct()
+    rows = rows.join(kept, "row", "left_semi").dropDuplicates(["row"])
+    return rows.select(*[F.col("doc").getField(c).alias(c) for c in documents.columns])

@@ -127,18 +127,23 @@ def test_fragments_in_documents_between_hide_no_passage(spark, find):
     assert {(i, i + 5) for i in range(0, len(texts), 6)} <= found
 
 
-def test_boilerplate_goes_and_copies_stay(spark):
+@pytest.fixture(params=[10_000, 0], ids=["in place", "by join"])
+def cut_lines(request):
+    return lambda docs, sites: lines.without_boilerplate(docs, min_sites=sites, most_in_place=request.param)
+
+
+def test_boilerplate_goes_and_copies_stay(spark, cut_lines):
     rng = random.Random(2)
     texts = [_text(rng, 30) + "\n  all rights reserved\n\n" + _text(rng, 20) for _ in range(12)] + ["all rights reserved", None, ""]
-    rows = {r.doc_id: r for r in lines.without_boilerplate(_frame(spark, texts, lambda i: f"site{i}"), min_sites=10).collect()}
+    rows = {r.doc_id: r for r in cut_lines(_frame(spark, texts, lambda i: f"site{i}"), 10).collect()}
     for i in range(12):
         assert rows[i].text == texts[i].replace("  all rights reserved\n", "") and rows[i].removed_lines == 1
     assert [rows[i].text for i in (12, 13, 14)] == texts[12:]
-    few = lines.without_boilerplate(_frame(spark, texts, lambda i: f"site{i % 9}"), min_sites=10)
+    few = cut_lines(_frame(spark, texts, lambda i: f"site{i % 9}"), 10)
     assert few.where("removed_lines > 0").count() == 0
 
 
-def test_boilerplate_goes_from_short_pages_and_once_a_row(spark):
+def test_boilerplate_goes_from_short_pages_and_once_a_row(spark, cut_lines):
     rng = random.Random(11)
     notice = "all rights reserved by the owners of this page and of all others"
     pages = [_text(rng, 60) + "\n" + notice for _ in range(12)]
@@ -147,7 +152,7 @@ def test_boilerplate_goes_from_short_pages_and_once_a_row(spark):
     texts = pages + ["short page\n" + notice] + copied
     frame = _frame(spark, texts, lambda i: f"site{i % 13}")
     again = frame.where("doc_id = 0")
-    rows = lines.without_boilerplate(frame.unionByName(again).unionByName(again), min_sites=10).collect()
+    rows = cut_lines(frame.unionByName(again).unionByName(again), 10).collect()
     assert len(rows) == len(texts) + 2
     for r in rows:
         assert (r.text, r.removed_lines) == ((texts[r.doc_id].replace("\n" + notice, ""), 1) if r.doc_id < 13 else (texts[r.doc_id], 0))
@@ -167,6 +172,50 @@ def test_mix_meets_its_targets(spark):
         assert sum(r.taken for r in group) == pytest.approx(group[0].target, abs=20)
 
 
+def test_mixed_documents_meet_the_targets(spark):
+    rng = random.Random(14)
+    texts = [_text(rng, rng.randint(1, 200)) for _ in range(900)] + [None, ""]
+    docs = _frame(spark, texts, lambda i: [None, "a", "b", "c"][i % 4 if i % 40 else 1])
+    taken, size = {}, {}
+    for r in mixing.mixed(docs).collect():
+        taken[r.source] = taken.get(r.source, 0) + len(r.text.split())
+    targets = {r.source: r.target for r in mixing.source_targets(docs.select("source", F.size(F.split("text", " ")).alias("size")).where("text != ''")).collect()}
+    assert taken.keys() == targets.keys()
+    assert all(taken[s] == pytest.approx(targets[s], abs=200) for s in targets)
+
+
+ODD_COLUMNS = ["doc", "row", "row_id", "cut", "cut_lines", "kept", "minor", "step", "of", "filled", "copies", "mix_row", "line", "unclear_id"]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.known_language, corpus_pipeline.boilerplate_lines, corpus_pipeline.near_duplicates, corpus_pipeline.source_weights], ids=lambda f: f.__name__)
+def test_stages_leave_other_columns_alone(spark, stage):
+    rng = random.Random(15)
+    texts = [_text(rng, 60) + "\nall rights reserved by their owners" for _ in range(24)]
+    rows = [(None if i < 3 else 5 if i < 6 else i, t, None, f"s{i % 12}", len(t), *[f"{c} {i}" for c in ODD_COLUMNS]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in ODD_COLUMNS))
+    found = stage(spark, docs, "")
+    assert found.columns == docs.columns
+    names = {tuple(r)[5:] for r in found.collect()}
+    assert names <= {r[5:] for r in rows} and (len(names) == 24 or stage is corpus_pipeline.source_weights)
+    assert stage(spark, docs.where("false"), "").count() == 0
+
+
+def test_languages_are_filled_in(spark):
+    rng = random.Random(16)
+    texts = [" ".join("".join(rng.choices("abcdeé" if i % 2 else "vwxyzü", k=5)) for _ in range(8)) for i in range(100)] + [None, "12 !!"]
+    rows = language.with_language(_frame(spark, texts, lang=lambda i: None if i < 20 else "aa" if i % 2 else "bb")).collect()
+    assert {r.doc_id: r.lang for r in rows} == {i: "aa" if i % 2 else "bb" for i in range(100)}
+
+
+def test_the_whole_preparation_of_a_small_corpus(spark, tmp_path):
+    rng = random.Random(17)
+    texts = [_text(rng, 60) for _ in range(40)]
+    rows = [(i if i % 5 else None, t, None, "s", len(t or "")) for i, t in enumerate([*texts, texts[1], None, ""])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sum(r.words for r in packed) == 60 * 40
+
+
 def test_packed_bins_hold_every_word_once_without_conflicts(spark, copies):
     texts = copies + copies[:12]
     source = lambda i: None if i % 5 == 0 else f"s{i % 2}"
