@@ -15,7 +15,7 @@ from eventloom.llm.tables import read, staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told: null texts and those without any letter."""
+    """Fills in missing languages and drops documents in none: null texts and those without any letter."""
     return language.with_language(docs)
 
 
