@@ -37,22 +37,27 @@ def widespread_lines(documents: DataFrame, min_sites: int, text_column: str = "t
     return _carried(documents.select(F.col(site_column).alias("site"), F.explode(F.array_distinct(_hashes(F.col(text_column)))).alias("line")), min_sites)
 
 
-def _among(line: str, hashes: list[int]) -> str:
-    return f"xxhash64(trim({line})) in ({', '.join(f'{h}L' for h in hashes)})" if hashes else "false"
+def _among(hashes: list[int]) -> str:
+    return f"xxhash64(trim(line)) in ({', '.join(f'{h}L' for h in hashes)})" if hashes else "false"
+
+
+def _without(text_column: str, goes: str) -> str:
+    """The lines of a document's text less those for which a condition on ``line`` holds; blank ones stay."""
+    return f"filter(split(doc.`{text_column}`, '\\n'), line -> trim(line) = '' or not {goes})"
 
 
 def _in_place(documents: DataFrame, spread: DataFrame, min_sites: int, most_share: float, text_column: str, site_column: str) -> tuple[DataFrame, str]:
-    """Documents as ``doc``, and the condition on which a ``line`` goes, tested against the hashes themselves."""
+    """Documents as ``doc``, and the lines that each one keeps, tested against the hashes themselves."""
     wide = [r["line"] for r in spread.collect()]
     docs = documents.select(F.struct(*documents.columns).alias("doc"))
-    lines = f"filter(split(doc.`{text_column}`, '\\n'), line -> trim(line) != '' and {_among('line', wide)})"
+    lines = f"filter(split(doc.`{text_column}`, '\\n'), line -> trim(line) != '' and {_among(wide)})"
     share = f"aggregate({lines}, 0L, (total, line) -> total + length(line)) <= {most_share} * length(doc.`{text_column}`)"
     minor = documents.sparkSession.createDataFrame([], "site string, line long")
     if wide:
         minor = docs.where(F.expr(share)).select(
             F.col("doc").getField(site_column).alias("site"), F.expr(f"explode(array_distinct(transform({lines}, line -> xxhash64(trim(line)))))").alias("line"))
     boilerplate = [r["line"] for r in _carried(staged(minor, "lines-of-minor-share"), min_sites).collect()]
-    return docs.withColumn("minor", F.expr(share)), f"if(minor, {_among('line', wide)}, {_among('line', boilerplate)})"
+    return docs, f"if({share}, {_without(text_column, _among(wide))}, {_without(text_column, _among(boilerplate))})"
 
 
 def _by_join(documents: DataFrame, spread: DataFrame, min_sites: int, most_share: float, id_column: str, text_column: str, site_column: str) -> tuple[DataFrame, str]:
@@ -70,7 +75,7 @@ def _by_join(documents: DataFrame, spread: DataFrame, min_sites: int, most_share
     boilerplate = _carried(minor.select("site", F.explode("cut").alias("line")), min_sites)
     major = major.join(boilerplate, "line", "left_semi").groupBy("row").agg(F.collect_set("line").alias("cut"))
     docs = documents.select(F.struct(*documents.columns).alias("doc"), row)
-    return docs.join(minor.select("row", "cut").unionByName(major), "row", "left"), "coalesce(array_contains(cut, xxhash64(trim(line))), false)"
+    return docs.join(minor.select("row", "cut").unionByName(major), "row", "left"), _without(text_column, "coalesce(array_contains(cut, xxhash64(trim(line))), false)")
 
 
 def without_boilerplate(documents: DataFrame, min_sites: int = 10, most_share: float = 0.5, most_in_place: int = 10_000,
@@ -90,11 +95,11 @@ def without_boilerplate(documents: DataFrame, min_sites: int = 10, most_share: f
     """
     spread = staged(widespread_lines(documents, min_sites, text_column, site_column), "widespread-lines")
     if spread.count() <= most_in_place:
-        docs, goes = _in_place(documents, spread, min_sites, most_share, text_column, site_column)
+        docs, kept = _in_place(documents, spread, min_sites, most_share, text_column, site_column)
     else:
-        docs, goes = _by_join(documents, spread, min_sites, most_share, id_column, text_column, site_column)
+        docs, kept = _by_join(documents, spread, min_sites, most_share, id_column, text_column, site_column)
     whole = f"split(doc.`{text_column}`, '\\n')"
-    docs = docs.withColumn("kept", F.expr(f"filter({whole}, line -> trim(line) = '' or not {goes})"))
+    docs = docs.withColumn("kept", F.expr(kept))
     removed = F.expr(f"if(exists(kept, line -> trim(line) != ''), size({whole}) - size(kept), 0)")
     text = F.when(removed > 0, F.array_join("kept", "\n")).otherwise(F.col("doc").getField(text_column))
     columns = [text.alias(c) if c == text_column else F.col("doc").getField(c).alias(c) for c in documents.columns]
