@@ -1,6 +1,6 @@
 """Typed fields from JSON text, with strict JSON typing.
 
-Each record is parsed once by ``from_json`` with a declared schema. Numbers
+A record's fields are parsed by ``from_json`` with a declared schema. Numbers
 are typed by the parser itself, which rejects a quoted number or a decimal
 for an integer field. Text fields are declared as ``variant`` so that their
 JSON type can be checked: a number is not a ``string``. Absent fields, JSON
@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventloom.functions.time import integer_text_to_long, representable_time
+from eventloom.functions.time import integer_text_to_long
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -32,15 +32,14 @@ def parse_record(value: Column) -> Column:
     return F.try_parse_json(value)
 
 
-def is_object(value: Column, parsed: Column | None = None) -> Column:
+def is_object(value: Column) -> Column:
     """True when the text is one complete JSON object.
 
     Arrays, scalars, truncated text, single quotes, a repeated field, and
     anything before or after the object make it false.
     """
     alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    whole = (F.size(alone) == 1) & alone.getItem(0).isNotNull() & F.try_parse_json(value).isNotNull()
-    return F.coalesce(F.json_object_keys(value).isNotNull() & whole, F.lit(False))
+    return F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull() & F.try_parse_json(value).isNotNull(), F.lit(False))
 
 
 def declared_schema(fields) -> T.StructType:
@@ -71,9 +70,9 @@ def declared_field(parsed: Column, name: str, kind: str) -> Column:
 
     ``string``: only a JSON string. ``int``/``bigint``: only a JSON integer
     that fits. ``double``: any JSON number (a quoted ``"NaN"`` is text, not a
-    number, so NaN and infinities read as null). ``integer_text``: an integer,
-    bare or quoted, spaces around allowed, within the years 1 to 9999 (the
-    event-time rule).
+    number, so NaN and infinities read as null). ``integer_text``: an integer
+    that fits a bigint, bare or quoted, spaces around allowed (the event-time
+    rule).
     """
     c = parsed
     for p in name.split("."):
@@ -83,7 +82,7 @@ def declared_field(parsed: Column, name: str, kind: str) -> Column:
     if kind == "double":
         return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
     if kind == "integer_text":
-        return representable_time(integer_text_to_long(c))
+        return integer_text_to_long(c)
     return c
 
 
@@ -99,7 +98,7 @@ def typed_field(parsed_variant: Column, name: str, kind: str) -> Column:
         numeric = jtype.isin(*_INTEGRAL, "DOUBLE", "FLOAT") | jtype.startswith("DECIMAL")
         return F.when(numeric, F.try_variant_get(value, "$", "double"))
     if kind == "integer_text":
-        return representable_time(
+        return (
             F.when(jtype.isin(*_INTEGRAL), F.try_variant_get(value, "$", "bigint"))
             .when(jtype == "STRING", integer_text_to_long(F.try_variant_get(value, "$", "string")))
         )

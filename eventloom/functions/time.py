@@ -43,9 +43,13 @@ def millis_to_timestamp(time_ms: Column | str) -> Column:
     return F.timestamp_millis(representable_time(t))
 
 
+#: The first and last epoch millisecond of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def representable_time(time_ms: Column) -> Column:
     """Epoch milliseconds within the years 1 to 9999; null beyond, where no timestamp exists."""
-    return F.when(time_ms.between(-62_135_596_800_000, 253_402_300_799_999), time_ms)
+    return F.when(time_ms.between(FIRST_MS, LAST_MS), time_ms)
 
 
 def integer_text_to_long(text: Column) -> Column:

@@ -137,8 +137,9 @@ _PARSED_TYPES = {
     "distance": "double", "sourceType": "int", "windowStart": "bigint", "eventTime": "bigint", "cnt": "int",
     "vin": "string", "source": "string", "speed": "int", "attr21": "int", "attr31": "int", "attr32": "int",
 }
-# A pair is name=value ended by ", " or "}"; a truncated last pair never matches.
-_PAIR_REGEX = r"([^=,{}]+)=(.*?)(?:, |\})"
+# A pair begins at the start or after ", " and ends before ", " or "}", so a truncated last pair never matches.
+# Values may hold line breaks, and pieces without "=" hide no pair after them.
+_PAIR_REGEX = r"(?s)(?:^|, )([^=,{}]+)=(.*?)(?=, |\})"
 
 
 def log_parse_all(logs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Raw JSON telemetry records: typed rows, quarantine, semi-structured ingest.
 
-Typed jobs parse each record once with a declared schema; the schemaless
+Typed jobs parse records with a declared schema; the schemaless
 ingest keeps the whole object as a ``variant``. Fields are read with strict
 JSON typing (``eventloom.functions.jsonfields``). Works on batch and
 streaming DataFrames alike.

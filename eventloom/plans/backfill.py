@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.functions.time import FIRST_MS, LAST_MS, window_start
 from eventloom.operators.conform import union_streams, valid_rows
 from eventloom.operators.records import quarantine_reasons, telemetry_from_records
 from eventloom.operators.windows import merge_ordered
@@ -26,7 +27,8 @@ PARTITIONS = ["day", "hour"]
 
 def with_day(df: DataFrame) -> DataFrame:
     """Add the partition columns: UTC day and hour of ``windowStart``, whatever the session time zone."""
-    ws = F.col("windowStart")
+    # Times beyond the calendar share its first or last day.
+    ws = F.greatest(F.least("windowStart", F.lit(LAST_MS)), F.lit(FIRST_MS))
     return df.withColumns({
         "day": F.date_from_unix_date(F.floor(ws / DAY_MS).cast("int")),
         "hour": F.pmod(F.floor(ws / HOUR_MS), F.lit(24)).cast("int"),
@@ -130,13 +132,43 @@ def upsert_windows(spark: SparkSession, new_rows: DataFrame, table_path: str, si
     write_timeline(result.checkpoint(eager=True), table_path)
 
 
+def read_groups(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """A timeline of several runs: each ``(vin, windowStart)`` group as its latest run wrote it.
+
+    ``before`` leaves out that run and later ones. Only runs after the first,
+    which hold the groups rewritten since, are searched for the latest one.
+    """
+    rows = spark.read.parquet(path)
+    rows = rows if before is None else rows.where(F.col("run") < before)
+    latest = rows.where("run > 0").groupBy("vin", "windowStart").agg(F.max("run").alias("latest"))
+    rows = rows.join(latest, ["vin", "windowStart"], "left").where(F.col("run") == F.coalesce("latest", F.lit(0)))
+    return rows.drop("run", "latest", "batch", *PARTITIONS)
+
+
+def upsert_groups(spark: SparkSession, new_rows: DataFrame, path: str, run: int, part: str = "", size_ms: int = 100) -> None:
+    """Write the groups that ``new_rows`` touch, rebuilt from their rows so far and the new ones, as run ``run``.
+
+    Other groups are neither read again nor written. The table holds each
+    millisecond's last arrival so far, so a group's result equals a merge of
+    all its rows. The same run again replaces itself and changes nothing.
+    ``part`` is a folder below the run, for tables that have one.
+    """
+    before = read_groups(spark, path, before=run)
+    columns = [c for c in before.columns if c not in ("windowStart", "cnt")]
+    fresh = valid_rows(new_rows).select(*columns)
+    touched = fresh.select("vin", window_start("eventTime", size_ms).alias("windowStart")).distinct()
+    old = before.join(touched, ["vin", "windowStart"], "left_semi").select(*columns)
+    rebuilt = merge_ordered(old.unionByName(fresh), size_ms, validate=False)
+    write_table(rebuilt, f"{path}/run={run}{part}", mode="overwrite")
+
+
 def upsert_job(spark: SparkSession, base_dir: str, table_path: str, cutoff: str, size_ms: int = 100) -> DataFrame:
-    """Two runs over the feeds split at an arrival instant: backfill, then upsert."""
+    """Two runs over the feeds split at an arrival instant: a backfill, then the groups that later rows touch."""
     united = union_streams(*read_feeds(spark, base_dir))
     cut = F.to_timestamp(F.lit(cutoff))
-    write_timeline(merge_ordered(united.where(F.col("arrival_ts") < cut), size_ms), table_path)
-    upsert_windows(spark, united.where(F.col("arrival_ts") >= cut), table_path, size_ms)
-    return read_timeline(spark, table_path)
+    write_table(merge_ordered(united.where(F.col("arrival_ts") < cut), size_ms), f"{table_path}/run=0", mode="overwrite")
+    upsert_groups(spark, united.where(F.col("arrival_ts") >= cut), table_path, 1, size_ms=size_ms)
+    return read_groups(spark, table_path)
 
 
 JSON_SEQ = ["arrival_ts", "record_id"]

@@ -71,7 +71,8 @@ SELECT vin, windowStart, cnt, count(DISTINCT log_seq) AS lines FROM o
 WHERE vin IS NOT NULL AND windowStart IS NOT NULL AND cnt IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(DISTINCT log_seq) > 1"""
 
-_PAIR = "([^=,{}]+)=(.*?)(?:, |\\})"
+# Pieces between ", "; the last one counts only if a brace ends it.
+_PIECES = "list_filter(string_split(body, ', '), (x, i) -> contains(x, '}') OR i < len(string_split(body, ', ')))"
 
 
 def _field(name: str, kind: str) -> str:
@@ -93,9 +94,9 @@ WITH taps AS (
      OR starts_with(message, 'windowed_value: +I{{')
 ), p AS (
   SELECT log_seq, log_ts, level, split_part(message, ': ', 1) AS marker,
-         regexp_extract_all(substr(message, strpos(message, '{{') + 1), '{_PAIR}', 1) AS names,
-         regexp_extract_all(substr(message, strpos(message, '{{') + 1), '{_PAIR}', 2) AS vals
-  FROM taps
+         list_transform({_PIECES}, x -> regexp_extract(x, '^([^=,{{}}]+)=', 1)) AS names,
+         list_transform({_PIECES}, x -> regexp_extract(x, '^[^=,{{}}]+=([^}}]*)', 1)) AS vals
+  FROM (SELECT *, substr(message, strpos(message, '{{') + 1) AS body FROM taps)
 )
 SELECT log_seq, log_ts, level, marker, {_field('distance', 'double')} AS distance,
        {_field('sourceType', 'INTEGER')} AS sourceType, {_field('windowStart', 'BIGINT')} AS windowStart,

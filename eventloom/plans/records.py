@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.jsonfields import declared_field, parse_declared
+from eventloom.functions.jsonfields import declared_field, is_object, parse_declared
 from eventloom.operators import records as ops
 from eventloom.operators.conform import event_time_assign as _event_time_assign
 from eventloom.plans import backfill
@@ -20,7 +20,7 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_time_assign(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records with a whole-number event time (others dropped), as epoch ms and timestamp."""
-    recs = _records(spark, base_dir)
+    recs = _records(spark, base_dir).where(is_object(F.col("value")))
     time = declared_field(parse_declared(F.col("value"), [("eventTime", "integer_text")]), "eventTime",
                           "integer_text")
     return _event_time_assign(recs, time, on_invalid="drop").select("record_id", "eventTime", "event_ts")

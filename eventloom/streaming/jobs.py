@@ -8,18 +8,19 @@ table read back. Window size and watermark delay are duration settings.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.streaming import StreamingQuery
 
-from eventloom.functions.time import duration_ms
+from eventloom.functions.render import WINDOW_ROW_MARKER, WINDOW_SIZE_MARKER
+from eventloom.functions.time import FIRST_MS, LAST_MS, duration_ms, representable_time, window_start
 from eventloom.operators.audit import audit_lines, output_audit_tap, stage_audit_tap
 from eventloom.operators.conform import union_streams, valid_rows
 from eventloom.operators.records import parse_records, quarantine_reasons, telemetry_from_records
-from eventloom.plans.backfill import JSON_COLUMNS, JSON_SEQ
+from eventloom.plans.backfill import JSON_COLUMNS, JSON_SEQ, read_groups, upsert_groups
 from eventloom.schemas import RECORD_SCHEMA, UNION_COLUMNS
 from eventloom.session import fresh_path
 from eventloom.sources.feeds import read_feeds, stream_feeds, table_glob
@@ -59,42 +60,115 @@ def _feeds(spark: SparkSession, base_dir: str, settings: MergeSettings) -> list[
     return stream_feeds(spark, base_dir, max_files_per_trigger=settings.max_files_per_trigger)
 
 
-def _tap_input(spark: SparkSession, feeds: list[DataFrame], audit_path: str, checkpoint: str) -> StreamingQuery:
-    """Start appending an audit line for every row entering the window stage."""
-    lines = stage_audit_tap(union_streams(*feeds))
+def _root(spark: SparkSession, root: str | None, name: str) -> str:
+    """Where a job keeps its output and checkpoints: the caller's folder (to resume), else a new one."""
+    return root.rstrip("/") if root else fresh_path(spark, name)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(audit_lines(batch, "WARN", "Watermarking", "seq"), f"{audit_path}/stage=input", batch_id)
 
-    return start_available(lines, checkpoint, on_batch=on_batch)
+AUDIT_COLUMNS = ["stage", "log_seq", "log_ts", "level", "task", "message", "vin", "eventTime", "windowStart"]
 
 
-def _root(spark: SparkSession, root: str | None, name: str) -> str:
-    """Where a job keeps its output and checkpoints: the caller's folder (to resume), else a new one."""
-    return root.rstrip("/") if root else fresh_path(spark, name)
+def _batch_log(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """All audit lines of one micro-batch: its input rows, and for each window it closed the size and the rows."""
+    sizes = merged.groupBy("vin", "windowStart").agg(F.max("cnt").alias("n"), F.max("seq").alias("seq"))
+    sizes = sizes.withColumn("message", F.concat(F.lit(f"{WINDOW_SIZE_MARKER}: "), F.col("n").cast("string")))
+    row, group = ["seq", "vin", "eventTime"], ["vin", "windowStart"]
+    stages = [
+        ("input", "WARN", "Watermarking", stage_audit_tap(rows, carry=row)),
+        ("size", "INFO", "Window", sizes.select("seq", *group, "message")),
+        ("window", "INFO", "Window", output_audit_tap(merged, WINDOW_ROW_MARKER, carry=[*row, "windowStart"])),
+        ("output", "WARN", "Window", output_audit_tap(merged, carry=[*row, "windowStart"])),
+    ]
+    log = [audit_lines(lines, level, task, "seq", carry=[c for c in ("vin", "eventTime", "windowStart") if c in lines.columns])
+           .withColumn("stage", F.lit(stage)) for stage, level, task, lines in stages]
+    return union_streams(*log, columns=AUDIT_COLUMNS)
 
 
-def _merge_job(spark: SparkSession, base_dir: str, settings: MergeSettings, per_feed_watermark: bool,
-               name: str, root: str | None) -> DataFrame:
-    root = _root(spark, root, name)
-    table, audit = f"{root}/timeline", f"{root}/audit"
-    tap = _tap_input(spark, _feeds(spark, base_dir, settings), audit, f"{root}/checkpoint-tap")
+def _late(rows: DataFrame, size_ms: int, closed: int | None) -> DataFrame:
+    """Valid rows that no window will emit: theirs ends at or before ``closed``, or their time is beyond the calendar."""
+    lost = ~F.col("eventTime").between(FIRST_MS, LAST_MS)
+    return valid_rows(rows).where(lost if closed is None else lost | (window_start("eventTime", size_ms) + size_ms <= closed))
+
+
+def _run_merge(spark: SparkSession, base_dir: str, settings: MergeSettings, per_feed_watermark: bool, root: str) -> None:
+    """Run the merge over what is available, below ``root``.
+
+    Each micro-batch brings its input rows along with the windows it closes, so
+    one checkpoint covers everything written: ``timeline`` (the merged rows, as
+    run 0), ``audit``, ``late`` (rows whose window had closed) and ``progress``
+    (up to when windows are closed, and the greatest event time so far). Each
+    is a folder a batch, replaced if the batch runs again.
+    """
+    feeds = _feeds(spark, base_dir, settings)
     silent = [i for i, f in enumerate(read_feeds(spark, base_dir)) if valid_rows(f).isEmpty()] if per_feed_watermark else []
-    merged = merge_feeds_stream(_feeds(spark, base_dir, settings), settings.size_ms, settings.delay_ms,
+    merged = merge_feeds_stream(feeds, settings.size_ms, settings.delay_ms,
                                 per_feed_watermark=per_feed_watermark, columns=UNION_COLUMNS, silent=silent)
+    both = union_streams(merged.withColumn("merged", F.lit(True)), union_streams(*feeds).withColumn("merged", F.lit(False)),
+                         columns=[*MERGED_COLUMNS, "merged"])
+
+    def greatest_before(batch_id: int) -> int | None:
+        if not batch_id:
+            return None
+        return read_batches(spark, f"{root}/progress", before=batch_id).agg(F.max("greatest")).first()[0]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(batch, table, batch_id)
-            out_lines = output_audit_tap(batch, carry=("seq",))
-            write_batch(audit_lines(out_lines, "WARN", "Window", "seq"), f"{audit}/stage=output", batch_id)
+            rows, windows = batch.where("not merged").select(*UNION_COLUMNS), batch.where("merged").drop("merged")
+            before = greatest_before(batch_id)
+            closed = None if before is None else before - settings.delay_ms
+            write_batch(windows, f"{root}/timeline/run=0", batch_id)
+            write_batch(_batch_log(rows, windows), f"{root}/audit", batch_id)
+            write_batch(_late(rows, settings.size_ms, closed), f"{root}/late", batch_id)
+            greatest = valid_rows(rows).agg(F.max(representable_time(F.col("eventTime")))).first()[0]
+            known = [t for t in (before, greatest) if t is not None]
+            write_batch(spark.createDataFrame([(closed, max(known, default=None))], "closed bigint, greatest bigint"), f"{root}/progress", batch_id)
         finally:
             batch.unpersist()
 
-    # The tap and the merge run side by side, each with its own checkpoint.
-    await_all(tap, start_available(merged, f"{root}/checkpoint", on_batch=on_batch, state_store=settings.state_store))
-    return read_batches(spark, table).select(*MERGED_COLUMNS)
+    run_available(both, f"{root}/checkpoint", on_batch=on_batch, state_store=settings.state_store)
+
+
+def _merge_job(spark: SparkSession, base_dir: str, settings: MergeSettings, per_feed_watermark: bool,
+               name: str, root: str | None) -> DataFrame:
+    root = _root(spark, root, name)
+    _run_merge(spark, base_dir, settings, per_feed_watermark, root)
+    return read_batches(spark, f"{root}/timeline/run=0").select(*MERGED_COLUMNS)
+
+
+def merge_stream_audit_log(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                           root: str | None = None) -> DataFrame:
+    """The streaming merge's audit log: every input row, and size, window rows and output rows of each closed window."""
+    root = _root(spark, root, "merge-audit")
+    _run_merge(spark, base_dir, settings, False, root)
+    log = read_batches(spark, f"{root}/audit")
+    return log.select(F.substring_index("message", ": ", 1).alias("marker"), F.when(F.col("stage") != "size", F.col("log_seq")).alias("seq"),
+                      "vin", "eventTime", "windowStart", "message")
+
+
+def repair_timeline(spark: SparkSession, base_dir: str, root: str, settings: MergeSettings = DEFAULT) -> None:
+    """Put a stopped merge's late rows into its timeline, and the rows of windows it has not closed yet.
+
+    Only groups with such rows are rewritten, as run 1 of the timeline. Windows
+    still open are found in the feeds by their event times. A repeated repair
+    replaces the first and changes nothing; repair again after the merge has
+    gone on, since windows it closed meanwhile may have more rows.
+    """
+    closed = read_batches(spark, f"{root}/progress").agg(F.max("closed")).first()[0]
+    rows = read_batches(spark, f"{root}/late").select(*UNION_COLUMNS)
+    pending = valid_rows(union_streams(*read_feeds(spark, base_dir)))
+    if closed is not None:
+        pending = pending.where((F.col("eventTime") > closed - settings.size_ms) & (window_start("eventTime", settings.size_ms) + settings.size_ms > closed))
+    upsert_groups(spark, rows.unionByName(pending), f"{root}/timeline", 1, "/batch=0", settings.size_ms)
+
+
+def merge_stream_late_repair(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                             root: str | None = None) -> DataFrame:
+    """The streaming merge, its late rows kept in a side table, and the timeline after they are put in."""
+    root = _root(spark, root, "merge-repair")
+    _run_merge(spark, base_dir, settings, False, root)
+    repair_timeline(spark, base_dir, root, settings)
+    return read_groups(spark, f"{root}/timeline").select(*MERGED_COLUMNS)
 
 
 def merge_ordered_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
@@ -113,6 +187,36 @@ def merge_ordered_feed_watermark(spark: SparkSession, base_dir: str, settings: M
     return _merge_job(spark, base_dir, settings, True, "merge-feed-watermark", root)
 
 
+def vehicle_latest_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                          root: str | None = None) -> DataFrame:
+    """A live table with each vehicle's newest reading, taken whole; on a tie in time the later arrival.
+
+    The table is the state: a micro-batch merges its newest readings into it, so
+    no row comes too late and a restart goes on from what is written. It is
+    written in turn to one of two folders while readers use the other, which
+    the last row of ``written`` names; each has one row a vehicle.
+    """
+    root = _root(spark, root, "latest-readings")
+    newest = F.max_by(F.struct(*UNION_COLUMNS), F.struct("eventTime", "seq"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = valid_rows(batch)
+        if batch_id:
+            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(f"{root}/latest-{(batch_id - 1) % 2}"))
+        rows = rows.groupBy("vin").agg(newest.alias("row")).select("row.*")
+        rows.write.mode("overwrite").parquet(f"{root}/latest-{batch_id % 2}")
+        write_batch(spark.createDataFrame([(batch_id % 2,)], "folder int"), f"{root}/written", batch_id)
+
+    run_available(union_streams(*_feeds(spark, base_dir, settings)), f"{root}/checkpoint", on_batch=on_batch)
+    return latest_readings(spark, root)
+
+
+def latest_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The table of newest readings that ``vehicle_latest_stream`` keeps below ``root``, as last written."""
+    last = spark.read.parquet(f"{root}/written").agg(F.max_by("folder", "batch")).first()[0]
+    return spark.read.parquet(f"{root}/latest-{last}").select(*UNION_COLUMNS)
+
+
 def union_streams_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
                          root: str | None = None) -> DataFrame:
     """The three feed streams united by name, appended to a table."""
@@ -212,14 +316,54 @@ INGEST_COLUMNS = ["record_id", "shard", "arrival_ts", "vin", "speed", "distance"
 
 
 def json_stream_ingest(spark: SparkSession, base_dir: str, start_at: str | None = None,
-                       root: str | None = None) -> DataFrame:
+                       root: str | None = None, settings: MergeSettings = DEFAULT) -> DataFrame:
     """Raw records parsed into typed telemetry rows; undecodable text kept in ``corrupt_record``."""
     root = _root(spark, root, "json-ingest")
-    typed = parse_records(record_stream(spark, base_dir, start_at))
+    typed = parse_records(record_stream(spark, base_dir, start_at, settings.max_files_per_trigger))
     run_available(typed.select(*INGEST_COLUMNS), f"{root}/checkpoint", output_path=f"{root}/out")
     return spark.read.parquet(f"{root}/out").select(*INGEST_COLUMNS)
 
 
+@dataclass(frozen=True)
+class RecordSource:
+    """Where raw records come from: any source that holds them at rest and as a stream."""
+
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    path: str | None = None
+    #: The cut-over: records that arrived before it are history, the stream starts with those from it on.
+    start_at: str = "2024-05-08T00:00:00Z"
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        rows = spark.read.format(self.format).options(**self.options).schema(RECORD_SCHEMA).load(self.path)
+        return rows.where(F.col("arrival_ts") < F.to_timestamp(F.lit(self.start_at)))
+
+    def live(self, spark: SparkSession) -> DataFrame:
+        rows = read_record_stream(spark, self.format, dict(self.options), self.path, RECORD_SCHEMA)
+        return rows.where(F.col("arrival_ts") >= F.to_timestamp(F.lit(self.start_at)))
+
+
+def load_history(spark: SparkSession, source: RecordSource, table: str) -> None:
+    """Write the typed records from before the cut-over; a repeated load replaces them."""
+    write_batch(parse_records(source.stored(spark)).select(*INGEST_COLUMNS), f"{table}/loaded_by=backfill", 0)
+
+
+def follow_records(spark: SparkSession, source: RecordSource, table: str, checkpoint: str) -> None:
+    """Append the typed records from the cut-over on, each once; a restart goes on from the checkpoint."""
+    run_available(parse_records(source.live(spark)).select(*INGEST_COLUMNS), checkpoint,
+                  on_batch=lambda batch, batch_id: write_batch(batch, f"{table}/loaded_by=stream", batch_id))
+
+
+def json_backfill_then_stream(spark: SparkSession, base_dir: str, source: RecordSource | None = None,
+                              root: str | None = None) -> DataFrame:
+    """History up to the cut-over, then the stream from it on, in one table; ``loaded_by`` tells which run a row is from."""
+    root = _root(spark, root, "json-handover")
+    source = source or RecordSource(options={"maxFilesPerTrigger": str(DEFAULT.max_files_per_trigger)}, path=table_glob(base_dir, "feed_json"))
+    load_history(spark, source, f"{root}/records")
+    follow_records(spark, source, f"{root}/records", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/records").select(*INGEST_COLUMNS, "loaded_by")
+
+
 def merge_ordered_json_stream(spark: SparkSession, base_dir: str, start_at: str | None = None,
                               settings: MergeSettings = DEFAULT, root: str | None = None) -> DataFrame:
     """Raw records validated and merged into ordered, numbered vehicle windows; rejects quarantined."""

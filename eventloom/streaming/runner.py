@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -79,6 +80,7 @@ def await_all(*queries: StreamingQuery) -> None:
         q.awaitTermination()
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """A table written per batch (see ``write_batch``), without the batch column."""
-    return spark.read.parquet(path).drop("batch")
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """A table written per batch (see ``write_batch``), without the batch column; on request only earlier batches."""
+    rows = spark.read.parquet(path)
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")

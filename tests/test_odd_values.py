@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.render import plain_double
 from eventloom.functions.time import lenient_clock_timestamp
+from eventloom.operators.logs import log_parse_all
 from eventloom.operators.records import parse_records, quarantine_reasons, schemaless_ingest, telemetry_from_records
+from eventloom.plans.records import event_time_assign
 from eventloom.operators.windows import merge_ordered, window_sort
 
 GOOD = '{"vin": "A", "eventTime": 1715040000000}'
@@ -27,10 +29,22 @@ def test_only_one_whole_object_is_a_record(spark):
     assert parse_records(records).where("corrupt_record is not null").count() == len(BAD)
 
 
-def test_a_time_beyond_the_calendar_is_quarantined(spark):
-    records = _records(spark, [GOOD, GOOD.replace("1715040000000", "99999999999999999")])
-    assert [r.record_id for r in telemetry_from_records(records).collect()] == [0]
-    assert [r.reason for r in quarantine_reasons(records).collect()] == ["invalid_time"]
+def test_any_integer_that_fits_a_bigint_is_a_time(spark):
+    records = _records(spark, [GOOD, GOOD.replace("1715040000000", "99999999999999999"), GOOD.replace("1715040000000", '" 9223372036854775807 "'), GOOD.replace("1715040000000", "9223372036854775808")])
+    assert [r.eventTime for r in telemetry_from_records(records).orderBy("record_id").collect()] == [1715040000000, 99999999999999999, 2**63 - 1]
+    assert [(r.record_id, r.reason) for r in quarantine_reasons(records).collect()] == [(3, "invalid_time")]
+
+
+def test_event_time_comes_from_whole_objects_only(spark, scratch):
+    _records(spark, [GOOD, *BAD]).write.parquet(f"{scratch}/feed_json.parquet")
+    assert [(r.record_id, r.eventTime) for r in event_time_assign(spark, scratch).collect()] == [(0, 1715040000000)]
+
+
+def test_log_values_with_line_breaks_and_commas_hide_no_field(spark):
+    texts = ["windowed_value: +I{vin=A\nB, eventTime=5, source=CAN}", "windowed_value: +I{vin=A, b, eventTime=6, source=x=y}", "watermarkedStream: +I{vin=C, eventTi"]
+    logs = spark.createDataFrame([(i, "INFO", t) for i, t in enumerate(texts)], "log_seq long, level string, message string").withColumn("log_ts", F.timestamp_seconds(F.lit(0)))
+    found = log_parse_all(logs).orderBy("log_seq").select("vin", "eventTime", "source").collect()
+    assert [tuple(r) for r in found] == [("A\nB", 5, "CAN"), ("A", 6, "x=y"), ("C", None, None)]
 
 
 def test_lenient_clock_text_with_huge_numbers_is_null(spark):

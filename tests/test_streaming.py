@@ -252,3 +252,85 @@ def test_rocksdb_state_store_gives_the_same_merge_and_leaves_the_session_alone(s
     assert spark.conf.get(key, None) == before
     kinds = {f.suffix for f in Path(root, "checkpoint", "state").rglob("*") if f.is_file()}
     assert kinds & {".zip", ".changelog"} and ".delta" not in kinds
+
+
+@pytest.fixture(scope="module")
+def delivered(spark, sf0001, tmp_path_factory):
+    """The feeds in eight files each, in delivery order, so that micro-batches see late rows."""
+    folder = str(tmp_path_factory.mktemp("delivered"))
+    _stage_in_delivery_order(spark, sf0001, folder)
+    return folder
+
+
+STEPWISE = jobs.MergeSettings(max_files_per_trigger=1)
+
+
+def _rows(df, columns=None):
+    return sorted(map(repr, map(tuple, df.select(*(columns or df.columns)).collect())))
+
+
+def test_repaired_timeline_equals_the_batch_merge(spark, sf0001, delivered, scratch):
+    want = feeds.merged_timeline(spark, sf0001)
+    first = jobs.merge_stream_late_repair(spark, delivered, STEPWISE, scratch)
+    assert _rows(first, want.columns) == _rows(want)
+    assert spark.read.parquet(f"{scratch}/late").count() > 0
+    rewritten = spark.read.parquet(f"{scratch}/timeline/run=1").count()
+    assert 0 < rewritten < want.count() / 2
+    again = jobs.merge_stream_late_repair(spark, delivered, STEPWISE, scratch)  # goes on from the checkpoint, repairs again
+    assert _rows(again, want.columns) == _rows(want)
+
+
+def test_audit_log_of_the_stream_is_whole(spark, sf0001, delivered, scratch):
+    log = jobs.merge_stream_audit_log(spark, delivered, STEPWISE, scratch)
+    of = {m: log.where(F.col("marker") == m) for m in ("watermarkedStream", "ProcessWindowFunctionTreeMap", "ProcessWindowFunction", "windowed_value")}
+    assert _rows(of["watermarkedStream"], ["seq", "message"]) == _rows(feeds.stage_audit_tap(spark, sf0001))
+    sizes = {(r.vin, r.windowStart): int(r.message.split(": ")[1]) for r in of["ProcessWindowFunctionTreeMap"].collect()}
+    assert len(sizes) == of["ProcessWindowFunctionTreeMap"].count() > 0
+    for marker in ("ProcessWindowFunction", "windowed_value"):
+        lines = of[marker].withColumn("cnt", F.regexp_extract("message", "cnt=([0-9]+)", 1).cast("int"))
+        found = {(r.vin, r.windowStart): sorted(r.cnt) for r in lines.groupBy("vin", "windowStart").agg(F.collect_list("cnt").alias("cnt")).collect()}
+        assert found == {group: list(range(1, n + 1)) for group, n in sizes.items()}
+    assert _rows(jobs.merge_stream_audit_log(spark, delivered, STEPWISE, scratch)) == _rows(log)
+
+
+def test_newest_readings_do_not_depend_on_delivery(spark, sf0001, delivered, scratch):
+    last = feeds.merged_timeline(spark, sf0001).groupBy("vin").agg(F.max_by(F.struct("eventTime", "seq", "source"), "eventTime").alias("row"))
+    want = _rows(last.select("vin", "row.*"))
+    for i, (data, settings) in enumerate([(delivered, STEPWISE), (sf0001, jobs.DEFAULT)]):
+        for _ in range(2):  # the second run finds nothing new
+            assert _rows(jobs.vehicle_latest_stream(spark, data, settings, f"{scratch}/{i}"), ["vin", "eventTime", "seq", "source"]) == want
+
+
+def test_a_restart_keeps_newer_readings(spark, scratch):
+    def deliver(i, rows):
+        frame = spark.createDataFrame(rows, "seq long, vin string, eventTime long, speed int")
+        for name in ("can_feed", "iis_feed", "sms_feed"):
+            (frame if name == "iis_feed" else frame.where("false")).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+        return [tuple(r) for r in jobs.vehicle_latest_stream(spark, scratch, root=f"{scratch}/out").orderBy("vin").select("vin", "eventTime", "seq", "speed").collect()]
+
+    assert deliver(0, [(1, "a", 5000, 10), (2, "b", 7000, None), (3, None, 9000, 1)]) == [("a", 5000, 1, 10), ("b", 7000, 2, None)]
+    # An hour late, newer, a tie in time with a later arrival, and a time beyond the calendar.
+    assert deliver(1, [(4, "a", 4000, 20), (5, "b", 7000, 30), (6, "c", 2**60, 1)]) == [("a", 5000, 1, 10), ("b", 7000, 5, 30), ("c", 2**60, 6, 1)]
+
+
+@pytest.mark.parametrize("cut", ["2024-05-01T00:00:00Z", "2024-05-07T09:30:00Z", "2025-01-01T00:00:00Z"])
+def test_history_and_stream_meet_without_gap_or_overlap(spark, sf0001, scratch, cut):
+    from eventloom.plans import records
+    from eventloom.sources.feeds import table_glob
+
+    source = jobs.RecordSource(path=table_glob(sf0001, "feed_json"), start_at=cut)
+    for _ in range(2):
+        found = jobs.json_backfill_then_stream(spark, sf0001, source, scratch)
+        assert _rows(found.drop("loaded_by")) == _rows(records.json_records_typed(spark, sf0001))
+        assert found.where((F.col("loaded_by") == "backfill") != (F.col("arrival_ts") < F.lit(cut).cast("timestamp"))).count() == 0
+
+
+def test_a_time_beyond_the_calendar_stops_no_stream(spark, scratch):
+    files = [[(1, "v0", 1010, 1), (2, "v0", 2**60, 1), (3, "v1", -(2**60), 1)], [(4, "v0", 1020, 1)], [(5, "flush", 9000, 1)]]
+    _write_files(f"{scratch}/in", files)
+    kept = drop_late(_stream(spark, f"{scratch}/in"), 100, 50).select("seq")
+    run_available(kept, f"{scratch}/drop", output_path=f"{scratch}/kept")
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/kept").collect()) == [1, 2, 3, 4, 5]
+    merged = merge_feeds_stream([_stream(spark, f"{scratch}/in")], 100, 50, columns=["seq", "vin", "eventTime"])
+    run_available(merged, f"{scratch}/merge", output_path=f"{scratch}/out")
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 4]
