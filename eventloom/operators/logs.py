@@ -15,6 +15,7 @@ from eventloom.functions.logfields import (
     INPUT_FIELDS_PATTERN, OUTPUT_FIELDS_PATTERN, decimal_or_null, extract_fields, integer_or_null,
 )
 from eventloom.functions.render import INPUT_MARKER, OUTPUT_MARKER, WINDOW_ROW_MARKER, WINDOW_SIZE_MARKER
+from eventloom.functions.time import window_start
 from eventloom.operators.windows import last_arrivals, merge_ordered
 
 
@@ -172,3 +173,22 @@ def log_parse_all(logs: DataFrame) -> DataFrame:
 
     return parsed.select("log_seq", "log_ts", "level", "marker",
                          *[field(n, k).alias(n) for n, k in _PARSED_TYPES.items()])
+
+
+def log_latency_by_hour(logs: DataFrame) -> DataFrame:
+    """``source, hourStart, readings, emitted, p50_ms, p99_ms, max_ms``: from a reading's first input to its first output line.
+
+    Readings are known by vehicle, time and feed, and belong to the hour in
+    which they went in. Log times are in milliseconds, so the exact quantiles
+    keep a count of each distinct wait, of which there are few.
+    """
+    lines = log_parse_all(logs).where("vin is not null and eventTime is not null and source is not null")
+    at = F.unix_micros("log_ts")
+    readings = lines.groupBy("vin", "eventTime", "source").agg(
+        F.min(F.when(F.col("marker") == INPUT_MARKER, at)).alias("into"), F.min(F.when(F.col("marker") == OUTPUT_MARKER, at)).alias("out"))
+    readings = readings.where("into is not null").withColumn("wait", (F.col("out") - F.col("into")) / F.lit(1000.0))
+    hour = F.timestamp_micros(window_start("into", 3_600_000_000))
+    return readings.groupBy("source", hour.alias("hourStart")).agg(
+        F.count("*").alias("readings"), F.count("out").alias("emitted"),
+        *[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY wait)").alias(n) for q, n in ((0.5, "p50_ms"), (0.99, "p99_ms"))],
+        F.max("wait").alias("max_ms"))

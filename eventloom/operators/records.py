@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.jsonfields import declared_field, is_object, parse_declared, parse_record, typed_field
 from eventloom.functions.time import strict_clock_timestamp
+from eventloom.operators.conform import valid_rows
+from eventloom.operators.windows import last_arrivals
 from eventloom.schemas import TELEMETRY_JSON_FIELDS
 
 _SQL_TYPES = {"string": "string", "int": "int", "bigint": "bigint", "double": "double", "integer_text": "bigint"}
@@ -92,3 +94,18 @@ def telemetry_from_records(records: DataFrame) -> DataFrame:
               ("vin", "speed", "distance", "eventTime", "sourceType", "source", "attr21", "attr31", "attr32", "sentAt")]
     rows = parse_records(records, fields, keep=("record_id", "arrival_ts"))
     return rows.where(F.col("vin").isNotNull() & F.col("eventTime").isNotNull()).drop("corrupt_record")
+
+
+def readings_on_both_sides(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """``vin, eventTime, source, seq, record_id, status``: typed feed rows against raw JSON records, reading by reading.
+
+    ``status`` is ``feed_only``, ``json_only``, ``differs`` or ``same``. The last
+    arrival of a reading stands for it on either side, taken whole.
+    """
+    key, told = ["vin", "source"], ["speed", "distance", "sourceType", "attr21", "attr31", "attr32"]
+    fed = last_arrivals(valid_rows(rows, key), key, "eventTime", ["seq"]).select(*key, "eventTime", "seq", F.struct(*told).alias("fed"))
+    sent = last_arrivals(telemetry_from_records(records).where("source is not null"), key, "eventTime", ["arrival_ts", "record_id"])
+    both = fed.join(sent.select(*key, "eventTime", "record_id", F.struct(*told).alias("sent")), [*key, "eventTime"], "full")
+    status = (F.when(F.col("record_id").isNull(), "feed_only").when(F.col("seq").isNull(), "json_only")
+              .when(F.col("fed").eqNullSafe(F.col("sent")), "same").otherwise("differs"))
+    return both.select("vin", "eventTime", "source", "seq", "record_id", status.alias("status"))

@@ -70,3 +70,40 @@ def latest_readings(feeds: dict[str, DataFrame], span_ms: int = HOUR_MS) -> Data
     known = moments.select("vin", "span", "eventTime", *[F.last(n, ignorenulls=True).over(within).alias(n) for n in feeds]).join(ends, ["vin", "span"])
     last = {n: F.coalesce(n, f"{n}_before") for n in feeds}
     return known.select("vin", "eventTime", *[last[n][field].alias(f"{n}_{field}") for n in feeds for field in ("time", "speed", "distance")])
+
+
+def outages(feeds: dict[str, DataFrame], silence_ms: int = 60_000, gap_ms: int = 300_000) -> DataFrame:
+    """``vin, feed, outageStart, outageEnd, tripStart, missed``: a feed silent for over ``silence_ms`` while others reported.
+
+    Trips end where the vehicle is silent for over ``gap_ms``; they bound
+    the outages. ``missed`` counts the moments at which the vehicle reported in
+    between. Silences reach across spans of ``silence_ms``, so each feed's first
+    and last moment in a span are all that is carried along a vehicle.
+    """
+    rows = None
+    for name, feed in feeds.items():
+        own = valid_rows(feed).select("vin", "eventTime", F.lit(name).alias("feed"))
+        rows = own if rows is None else rows.unionByName(own)
+    moments = rows.groupBy("vin", "eventTime").agg(*[F.max(F.col("feed") == n).alias(n) for n in feeds])
+    moments = moments.withColumn("span", window_start("eventTime", silence_ms))
+    place = F.row_number().over(Window.partitionBy("vin", "span").orderBy("eventTime"))
+    moments = moments.withColumn("at", F.struct(F.col("eventTime").alias("time"), place.cast("long").alias("place")))
+
+    ends = [f(F.when(F.col(n), F.col("at"))).alias(f"{n}_{end}") for n in feeds for end, f in (("first", F.min), ("last", F.max))]
+    spans = moments.groupBy("vin", "span").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n"), *ends)
+    along = Window.partitionBy("vin").orderBy("span")
+    before = F.coalesce(F.sum("n").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pause, next_pause = F.col("first.time") - F.lag("last.time").over(along), F.lead("first.time").over(along) - F.col("last.time")
+    spans = spans.withColumns({
+        "before": before,
+        "trip_first": F.when(F.coalesce(pause > gap_ms, F.lit(True)), F.col("first")),
+        "trip_last": F.when(F.coalesce(next_pause > gap_ms, F.lit(True)), F.col("last")),
+    })
+    spans = spans.withColumn("tripStart", F.max("trip_first.time").over(along))
+    marks = F.explode(F.array(*[F.struct(F.lit(n).alias("feed"), F.array(f"{n}_first", f"{n}_last", "trip_first", "trip_last").alias("at")) for n in feeds]))
+    marks = spans.select("vin", "tripStart", "before", marks.alias("m")).select("vin", "tripStart", "before", "m.feed", F.explode(F.array_distinct("m.at")).alias("at"))
+    marks = marks.where("at is not null").select("vin", "feed", "tripStart", F.col("at.time").alias("time"), (F.col("before") + F.col("at.place")).alias("place"))
+    marked = Window.partitionBy("vin", "feed").orderBy("time")
+    found = marks.select("vin", "feed", F.lag("time").over(marked).alias("outageStart"), F.col("time").alias("outageEnd"), "tripStart",
+                         (F.col("place") - F.lag("place").over(marked) - 1).alias("missed"))
+    return found.where((F.col("outageEnd") - F.col("outageStart") > silence_ms) & (F.col("missed") > 0))

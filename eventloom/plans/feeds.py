@@ -7,14 +7,17 @@ work root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.operators import audit, lateness, logs, running, trips, windows
+from eventloom.operators import audit, clocks, lateness, logs, running, trips, windows
 from eventloom.operators.conform import (
     feed_validate as _feed_validate, keyed_tumbling_window as _keyed_window, source_conform as _conform,
     timestamp_normalize as _ts_normalize, union_streams as _union, valid_rows,
 )
+from eventloom.operators.records import readings_on_both_sides
 from eventloom.functions.render import WINDOW_ROW_MARKER, WINDOW_SIZE_MARKER
 from eventloom.plans import backfill
 from eventloom.session import ensure_checkpoint_dir, fresh_path
@@ -311,6 +314,35 @@ def vehicle_state_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return trips.latest_readings(dict(zip(("can", "iis", "sms"), read_feeds(spark, base_dir))))
 
 
+def feed_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of a trip in which one feed fell silent while the others went on."""
+    return trips.outages(dict(zip(("CAN", "IIS", "SMS"), read_feeds(spark, base_dir))))
+
+
+def feed_clock_offset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each vehicle's IIS and SMS clocks are from its CAN clock, day by day."""
+    can, iis, sms = read_feeds(spark, base_dir)
+    return clocks.feed_clock_offset(can, {"IIS": iis, "SMS": sms})
+
+
+def external_stream_cutover_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed feeds against the external JSON stream, reading by reading."""
+    return readings_on_both_sides(united(spark, base_dir), read_table(spark, base_dir, "feed_json"))
+
+
+def arrival_lag_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each feed's arrival lags to date, day by day, from a summary stored for every day.
+
+    A day's run reads the rows that arrived on it (the filter reaches the
+    scan) and the summaries, no older rows.
+    """
+    path, rows = fresh_path(spark, "lag-history"), united(spark, base_dir)
+    days = rows.select(F.floor(F.unix_seconds("arrival_ts") / 86_400).alias("day")).distinct().orderBy("day").collect()
+    for r in days or [(0,)]:
+        clocks.summarise_day(rows, dt.date(1970, 1, 1) + dt.timedelta(days=r[0]), path)
+    return clocks.lag_history(spark, path)
+
+
 def late_rows_job(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Write the rows a streaming merge would drop as late to a side table."""
     write_table(late_rows(spark, base_dir), out_path)

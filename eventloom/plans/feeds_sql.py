@@ -234,3 +234,35 @@ WITH {UNITED}
 SELECT vin, eventTime - (((eventTime % 3600000) + 3600000) % 3600000) AS hourStart,
        count(DISTINCT eventTime) AS distinct_times
 FROM valid GROUP BY 1, 2"""
+
+VEHICLE_LATEST = f"""
+WITH {UNITED}
+SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY vin ORDER BY eventTime DESC, seq DESC) = 1"""
+
+FEED_CLOCK_OFFSET = """
+WITH can AS (SELECT DISTINCT vin, eventTime AS t FROM can_feed WHERE vin IS NOT NULL AND eventTime IS NOT NULL),
+r AS (SELECT DISTINCT vin, eventTime, 'IIS' AS feed FROM iis_feed WHERE vin IS NOT NULL AND eventTime IS NOT NULL
+      UNION ALL SELECT DISTINCT vin, eventTime, 'SMS' FROM sms_feed WHERE vin IS NOT NULL AND eventTime IS NOT NULL),
+p AS (SELECT r.*, b.t AS before, a.t AS after FROM r
+      ASOF LEFT JOIN can b ON b.vin = r.vin AND r.eventTime >= b.t
+      ASOF LEFT JOIN can a ON a.vin = r.vin AND r.eventTime <= a.t),
+o AS (SELECT *, CASE WHEN before IS NULL OR after - eventTime < eventTime - before THEN eventTime - after ELSE eventTime - before END AS d FROM p)
+SELECT vin, feed, eventTime - (((eventTime % 86400000) + 86400000) % 86400000) AS dayStart, count(*) AS readings,
+       count(*) FILTER (WHERE abs(d) <= 250) AS paired, median(d) FILTER (WHERE abs(d) <= 250) AS offset_ms
+FROM o GROUP BY 1, 2, 3"""
+
+FEED_OUTAGES = """
+WITH r AS (SELECT DISTINCT vin, eventTime AS t, feed FROM (
+             SELECT vin, eventTime, 'CAN' AS feed FROM can_feed UNION ALL SELECT vin, eventTime, 'IIS' FROM iis_feed
+             UNION ALL SELECT vin, eventTime, 'SMS' FROM sms_feed) WHERE vin IS NOT NULL AND eventTime IS NOT NULL),
+m AS (SELECT vin, t, t - lag(t) OVER w AS pause, row_number() OVER w AS place
+      FROM (SELECT DISTINCT vin, t FROM r) WINDOW w AS (PARTITION BY vin ORDER BY t)),
+n AS (SELECT *, sum(CASE WHEN pause > 300000 THEN 1 ELSE 0 END) OVER (PARTITION BY vin ORDER BY t) AS trip FROM m),
+trips AS (SELECT vin, trip, min(t) AS tripStart, max(t) AS tripEnd FROM n GROUP BY vin, trip),
+marks AS (SELECT vin, feed, t FROM r
+          UNION SELECT vin, feed, tripStart FROM trips, (VALUES ('CAN'), ('IIS'), ('SMS')) AS f(feed)
+          UNION SELECT vin, feed, tripEnd FROM trips, (VALUES ('CAN'), ('IIS'), ('SMS')) AS f(feed)),
+s AS (SELECT k.vin, k.feed, n.trip, n.t, n.place, lag(n.t) OVER w AS before, lag(n.place) OVER w AS place_before
+      FROM marks k JOIN n ON n.vin = k.vin AND n.t = k.t WINDOW w AS (PARTITION BY k.vin, k.feed, n.trip ORDER BY n.t))
+SELECT s.vin, s.feed, s.before AS outageStart, s.t AS outageEnd, trips.tripStart, s.place - s.place_before - 1 AS missed
+FROM s JOIN trips ON trips.vin = s.vin AND trips.trip = s.trip WHERE s.t - s.before > 60000 AND s.place - s.place_before > 1"""

@@ -76,3 +76,8 @@ def log_parse_all(spark: SparkSession, base_dir: str) -> DataFrame:
     path = fresh_path(spark, "parsed-log")
     parse_log_job(spark, base_dir, path)
     return spark.read.parquet(path)
+
+
+def log_latency_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long readings take through the merge job by its own log, per feed and hour."""
+    return ops.log_latency_by_hour(_log(spark, base_dir))

@@ -72,7 +72,7 @@ WHERE vin IS NOT NULL AND windowStart IS NOT NULL AND cnt IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(DISTINCT log_seq) > 1"""
 
 # Pieces between ", "; the last one counts only if a brace ends it.
-_PIECES = "list_filter(string_split(body, ', '), (x, i) -> contains(x, '}') OR i < len(string_split(body, ', ')))"
+_PIECES = "list_filter(string_split(body, ', '), lambda x, i: contains(x, '}') OR i < len(string_split(body, ', ')))"
 
 
 def _field(name: str, kind: str) -> str:
@@ -94,8 +94,8 @@ WITH taps AS (
      OR starts_with(message, 'windowed_value: +I{{')
 ), p AS (
   SELECT log_seq, log_ts, level, split_part(message, ': ', 1) AS marker,
-         list_transform({_PIECES}, x -> regexp_extract(x, '^([^=,{{}}]+)=', 1)) AS names,
-         list_transform({_PIECES}, x -> regexp_extract(x, '^[^=,{{}}]+=([^}}]*)', 1)) AS vals
+         list_transform({_PIECES}, lambda x: regexp_extract(x, '^([^=,{{}}]+)=', 1)) AS names,
+         list_transform({_PIECES}, lambda x: regexp_extract(x, '^[^=,{{}}]+=([^}}]*)', 1)) AS vals
   FROM (SELECT *, substr(message, strpos(message, '{{') + 1) AS body FROM taps)
 )
 SELECT log_seq, log_ts, level, marker, {_field('distance', 'double')} AS distance,
@@ -117,3 +117,13 @@ SELECT coalesce(e.vin, o.vin) AS vin, coalesce(e.eventTime, o.eventTime) AS even
        CASE WHEN o.vin IS NULL THEN 'missing' WHEN e.vin IS NULL THEN 'unexpected'
             WHEN {_TOLD.format('e')} IS DISTINCT FROM {_TOLD.format('o')} THEN 'differs' ELSE 'ok' END AS status
 FROM e FULL JOIN o ON e.vin = o.vin AND e.eventTime = o.eventTime"""
+
+LOG_LATENCY_BY_HOUR = f"""
+WITH parsed AS ({LOG_PARSE_ALL}),
+r AS (SELECT vin, eventTime, source, min(log_ts) FILTER (WHERE marker = 'watermarkedStream') AS a,
+             min(log_ts) FILTER (WHERE marker = 'windowed_value') AS b
+      FROM parsed WHERE vin IS NOT NULL AND eventTime IS NOT NULL AND source IS NOT NULL GROUP BY 1, 2, 3),
+w AS (SELECT *, CAST(epoch_us(b) - epoch_us(a) AS DOUBLE) / 1000 AS wait FROM r WHERE a IS NOT NULL)
+SELECT source, date_trunc('hour', a) AS hourStart, count(*) AS readings, count(b) AS emitted,
+       quantile_disc(wait, 0.5) AS p50_ms, quantile_disc(wait, 0.99) AS p99_ms, max(wait) AS max_ms
+FROM w GROUP BY 1, 2"""

@@ -1,6 +1,6 @@
 """Result SQL (DuckDB dialect): what the raw JSON record jobs in ``eventloom.plans.records`` return."""
 
-from eventloom.plans.feeds_sql import _STRICT
+from eventloom.plans.feeds_sql import _STRICT, UNITED
 
 # JSON functions see only valid JSON text; anything else reads as NULL.
 _J = "(CASE WHEN json_valid(value) THEN value END)"
@@ -72,3 +72,14 @@ survivors AS (
 SELECT vin, speed, distance, eventTime, sourceType, source, attr21, attr31, attr32, sentAt, record_id, arrival_ts,
        windowStart, CAST(row_number() OVER (PARTITION BY vin, windowStart ORDER BY eventTime) AS INTEGER) AS cnt
 FROM survivors"""
+
+EXTERNAL_STREAM_CUTOVER_CHECK = f"""
+WITH {UNITED}, {_TYPED},
+f AS (SELECT * FROM valid WHERE source IS NOT NULL QUALIFY row_number() OVER (PARTITION BY vin, eventTime, source ORDER BY seq DESC) = 1),
+j AS (SELECT * FROM typed WHERE vin IS NOT NULL AND eventTime IS NOT NULL AND source IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY vin, eventTime, source ORDER BY arrival_ts DESC, record_id DESC) = 1)
+SELECT coalesce(f.vin, j.vin) AS vin, coalesce(f.eventTime, j.eventTime) AS eventTime, coalesce(f.source, j.source) AS source, f.seq, j.record_id,
+       CASE WHEN j.record_id IS NULL THEN 'feed_only' WHEN f.seq IS NULL THEN 'json_only'
+            WHEN f.speed IS DISTINCT FROM j.speed OR f.distance IS DISTINCT FROM j.distance OR f.sourceType IS DISTINCT FROM j.sourceType
+              OR f.attr21 IS DISTINCT FROM j.attr21 OR f.attr31 IS DISTINCT FROM j.attr31 OR f.attr32 IS DISTINCT FROM j.attr32 THEN 'differs' ELSE 'same' END AS status
+FROM f FULL JOIN j ON f.vin = j.vin AND f.eventTime = j.eventTime AND f.source = j.source"""

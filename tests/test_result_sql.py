@@ -37,6 +37,10 @@ CASES = {
     "vehicle_trips": (feeds.vehicle_trips, feeds_sql.VEHICLE_TRIPS),
     "vehicle_state_timeline": (feeds.vehicle_state_timeline, feeds_sql.VEHICLE_STATE_TIMELINE),
     "audit_log_roundtrip": (feeds.audit_log_roundtrip, feeds_sql.AUDIT_LOG_ROUNDTRIP),
+    "feed_clock_offset": (feeds.feed_clock_offset, feeds_sql.FEED_CLOCK_OFFSET),
+    "feed_outages": (feeds.feed_outages, feeds_sql.FEED_OUTAGES),
+    "external_stream_cutover_check": (feeds.external_stream_cutover_check, records_sql.EXTERNAL_STREAM_CUTOVER_CHECK),
+    "log_latency_by_hour": (logs.log_latency_by_hour, logs_sql.LOG_LATENCY_BY_HOUR),
     "log_merge_replay_check": (logs.log_merge_replay_check, logs_sql.LOG_MERGE_REPLAY_CHECK),
     "watermark_delay_sweep": (feeds.watermark_delay_sweep, feeds_sql.WATERMARK_DELAY_SWEEP),
     "window_close_latency": (feeds.window_close_latency, feeds_sql.WINDOW_CLOSE_LATENCY),
