@@ -43,8 +43,12 @@ def merge_ordered(df: DataFrame, size_ms: int = 100, keys=("vin",), time: str =
     keys, seq = _cols(keys), _cols(seq)
     if validate:
         df = valid_rows(df, keys, time)
-    kept = with_window_start(last_arrivals(df, keys, time, seq), size_ms, time)
-    pos = F.row_number().over(Window.partitionBy(*keys, "windowStart").orderBy(time))
+    return number_windows(with_window_start(last_arrivals(df, keys, time, seq), size_ms, time), keys, time)
+
+
+def number_windows(kept: DataFrame, keys=("vin",), time: str = "eventTime") -> DataFrame:
+    """Surviving rows with ``cnt``, their position by time in their key window."""
+    pos = F.row_number().over(Window.partitionBy(*_cols(keys), "windowStart").orderBy(time))
     return kept.withColumn("cnt", pos.cast("int"))
 
 

@@ -20,13 +20,15 @@ from eventloom.functions.time import FIRST_MS, LAST_MS, duration_ms, representab
 from eventloom.operators.audit import audit_lines, output_audit_tap, stage_audit_tap
 from eventloom.operators.conform import union_streams, valid_rows
 from eventloom.operators.records import parse_records, quarantine_reasons, telemetry_from_records
+from eventloom.operators.windows import number_windows
 from eventloom.plans.backfill import JSON_COLUMNS, JSON_SEQ, read_groups, upsert_groups
 from eventloom.schemas import RECORD_SCHEMA, UNION_COLUMNS
 from eventloom.session import fresh_path
 from eventloom.sources.feeds import read_feeds, stream_feeds, table_glob
 from eventloom.sources.records import read_record_stream
 from eventloom.streaming.merge import (
-    buffered_windows, distinct_count_stream, drop_late, merge_feeds_stream, merge_stream, with_event_watermark,
+    buffered_windows, distinct_count_stream, drop_late, last_arrivals_stream, merge_feeds_stream, merge_stream,
+    with_event_watermark,
 )
 from eventloom.streaming.runner import await_all, read_batches, run_available, start_available, write_batch
 
@@ -102,9 +104,9 @@ def _run_merge(spark: SparkSession, base_dir: str, settings: MergeSettings, per_
     feeds = _feeds(spark, base_dir, settings)
     silent = [i for i, f in enumerate(read_feeds(spark, base_dir)) if valid_rows(f).isEmpty()] if per_feed_watermark else []
     merged = merge_feeds_stream(feeds, settings.size_ms, settings.delay_ms,
-                                per_feed_watermark=per_feed_watermark, columns=UNION_COLUMNS, silent=silent)
+                                per_feed_watermark=per_feed_watermark, columns=UNION_COLUMNS, silent=silent, merge=last_arrivals_stream)
     both = union_streams(merged.withColumn("merged", F.lit(True)), union_streams(*feeds).withColumn("merged", F.lit(False)),
-                         columns=[*MERGED_COLUMNS, "merged"])
+                         columns=[*UNION_COLUMNS, "windowStart", "merged"])
 
     def greatest_before(batch_id: int) -> int | None:
         if not batch_id:
@@ -114,7 +116,7 @@ def _run_merge(spark: SparkSession, base_dir: str, settings: MergeSettings, per_
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            rows, windows = batch.where("not merged").select(*UNION_COLUMNS), batch.where("merged").drop("merged")
+            rows, windows = batch.where("not merged").select(*UNION_COLUMNS), number_windows(batch.where("merged").drop("merged"))
             before = greatest_before(batch_id)
             closed = None if before is None else before - settings.delay_ms
             write_batch(windows, f"{root}/timeline/run=0", batch_id)
@@ -288,8 +290,8 @@ def dedup_last_wins_stream(spark: SparkSession, base_dir: str, settings: MergeSe
                            root: str | None = None) -> DataFrame:
     """Last arrival per vehicle and millisecond, emitted once its window closes."""
     root = _root(spark, root, "dedup-stream")
-    merged = merge_stream(_watermarked_union(spark, base_dir, settings), settings.size_ms, columns=UNION_COLUMNS)
-    run_available(merged.select(*UNION_COLUMNS), f"{root}/checkpoint", output_path=f"{root}/out",
+    last = last_arrivals_stream(_watermarked_union(spark, base_dir, settings), settings.size_ms, columns=UNION_COLUMNS)
+    run_available(last.select(*UNION_COLUMNS), f"{root}/checkpoint", output_path=f"{root}/out",
                   state_store=settings.state_store)
     return spark.read.parquet(f"{root}/out").select(*UNION_COLUMNS)
 

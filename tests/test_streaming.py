@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventloom.plans import feeds
 from eventloom.streaming import jobs
-from eventloom.streaming.merge import drop_late, merge_feeds_stream
+from eventloom.streaming.merge import drop_late, last_arrivals_stream, merge_feeds_stream, with_event_watermark
 from eventloom.streaming.runner import run_available
 
 SCHEMA = "seq long, vin string, eventTime long, sourceType int"
@@ -334,3 +334,10 @@ def test_a_time_beyond_the_calendar_stops_no_stream(spark, scratch):
     merged = merge_feeds_stream([_stream(spark, f"{scratch}/in")], 100, 50, columns=["seq", "vin", "eventTime"])
     run_available(merged, f"{scratch}/merge", output_path=f"{scratch}/out")
     assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 4]
+
+
+def test_state_does_not_grow_with_replaced_rows(spark, scratch):
+    _write_files(f"{scratch}/in", [[(i, "v0", 1000 + i % 5, 1) for i in range(k, 400, 4)] for k in range(4)])
+    rows = with_event_watermark(_stream(spark, f"{scratch}/in"), 50)
+    query = run_available(last_arrivals_stream(rows, 100), f"{scratch}/ck", output_path=f"{scratch}/out")
+    assert max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]) == 5
