@@ -25,21 +25,33 @@ def trips(df: DataFrame, gap_ms: int = 300_000, span_ms: int = HOUR_MS) -> DataF
     reading's speed in km/h holds until the next reading of the trip; an
     unknown speed adds no distance.
     """
+    return joined_trips(trip_parts(df, gap_ms, span_ms), gap_ms)
+
+
+def trip_parts(df: DataFrame, gap_ms: int = 300_000, span_ms: int = HOUR_MS) -> DataFrame:
+    """Trips within each vehicle's span of time, with what is needed to join them across spans.
+
+    A span's parts depend on its own rows alone.
+    """
     rows = last_arrivals(valid_rows(df).select("vin", "eventTime", "seq", "speed"), ["vin"], "eventTime", ["seq"])
     rows = rows.withColumn("span", window_start("eventTime", span_ms))
     within = Window.partitionBy("vin", "span").orderBy("eventTime")
     rows = rows.withColumn("pause", F.lead("eventTime").over(within) - F.col("eventTime"))
     rows = rows.withColumn("part", F.count(F.when(F.col("pause") > gap_ms, 1)).over(within.rowsBetween(Window.unboundedPreceding, -1)))
-    parts = rows.groupBy("vin", "span", "part").agg(
+    return rows.groupBy("vin", "span", "part").agg(
         F.min("eventTime").alias("start"), F.max("eventTime").alias("end"), F.count("*").alias("readings"), F.max("speed").alias("speed"),
-        F.sum(F.when(F.col("pause") <= gap_ms, F.col("speed") * F.col("pause"))).alias("run"), F.max_by("speed", "eventTime").alias("last_speed"))
+        F.sum(F.when(F.col("pause") <= gap_ms, F.col("speed") * F.col("pause"))).alias("covered"), F.max_by("speed", "eventTime").alias("last_speed"))
+
+
+def joined_trips(parts: DataFrame, gap_ms: int = 300_000) -> DataFrame:
+    """Whole trips, as ``trips`` returns them, from the parts in all spans."""
     # A span has one part more than it has silences; parts that meet at a span's end are one trip.
     along = Window.partitionBy("vin").orderBy("start")
     pause = F.col("start") - F.lag("end").over(along)
     parts = parts.withColumn("lead_in", F.when(pause <= gap_ms, pause))
     parts = parts.withColumn("lead_run", F.col("lead_in") * F.lag("last_speed").over(along))
     parts = parts.withColumn("trip", F.count(F.when(F.col("lead_in").isNull(), 1)).over(along))
-    km_h_ms = F.coalesce(F.sum("run"), F.lit(0)) + F.coalesce(F.sum("lead_run"), F.lit(0))
+    km_h_ms = F.coalesce(F.sum("covered"), F.lit(0)) + F.coalesce(F.sum("lead_run"), F.lit(0))
     return parts.groupBy("vin", "trip").agg(
         F.min("start").alias("tripStart"), F.max("end").alias("tripEnd"), F.sum("readings").alias("readings"),
         F.max("speed").alias("max_speed"), (km_h_ms / 3600).alias("distance_m")).drop("trip")

@@ -132,16 +132,16 @@ def upsert_windows(spark: SparkSession, new_rows: DataFrame, table_path: str, si
     write_timeline(result.checkpoint(eager=True), table_path)
 
 
-def read_groups(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """A timeline of several runs: each ``(vin, windowStart)`` group as its latest run wrote it.
+def read_groups(spark: SparkSession, path: str, before: int | None = None, keys=("vin", "windowStart")) -> DataFrame:
+    """A table of several runs, such as a timeline: each group as its latest run wrote it.
 
     ``before`` leaves out that run and later ones. Only runs after the first,
     which hold the groups rewritten since, are searched for the latest one.
     """
     rows = spark.read.parquet(path)
     rows = rows if before is None else rows.where(F.col("run") < before)
-    latest = rows.where("run > 0").groupBy("vin", "windowStart").agg(F.max("run").alias("latest"))
-    rows = rows.join(latest, ["vin", "windowStart"], "left").where(F.col("run") == F.coalesce("latest", F.lit(0)))
+    latest = rows.where("run > 0").groupBy(*keys).agg(F.max("run").alias("latest"))
+    rows = rows.join(latest, list(keys), "left").where(F.col("run") == F.coalesce("latest", F.lit(0)))
     return rows.drop("run", "latest", "batch", *PARTITIONS)
 
 

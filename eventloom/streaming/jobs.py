@@ -20,12 +20,14 @@ from eventloom.functions.time import FIRST_MS, LAST_MS, duration_ms, representab
 from eventloom.operators.audit import audit_lines, output_audit_tap, stage_audit_tap
 from eventloom.operators.conform import union_streams, valid_rows
 from eventloom.operators.records import parse_records, quarantine_reasons, telemetry_from_records
+from eventloom.operators.trips import joined_trips, trip_parts
 from eventloom.operators.windows import number_windows
-from eventloom.plans.backfill import JSON_COLUMNS, JSON_SEQ, read_groups, upsert_groups
+from eventloom.plans.backfill import DAY_MS, HOUR_MS, JSON_COLUMNS, JSON_SEQ, read_groups, upsert_groups
 from eventloom.schemas import RECORD_SCHEMA, UNION_COLUMNS
 from eventloom.session import fresh_path
 from eventloom.sources.feeds import read_feeds, stream_feeds, table_glob
 from eventloom.sources.records import read_record_stream
+from eventloom.sources.sinks import write_table
 from eventloom.streaming.merge import (
     buffered_windows, distinct_count_stream, drop_late, last_arrivals_stream, merge_feeds_stream, merge_stream,
     with_event_watermark,
@@ -67,6 +69,7 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
     return root.rstrip("/") if root else fresh_path(spark, name)
 
 
+TRIP_PAUSE_MS = 300_000
 AUDIT_COLUMNS = ["stage", "log_seq", "log_ts", "level", "task", "message", "vin", "eventTime", "windowStart"]
 
 
@@ -195,8 +198,8 @@ def vehicle_latest_stream(spark: SparkSession, base_dir: str, settings: MergeSet
 
     The table is the state: a micro-batch merges its newest readings into it, so
     no row comes too late and a restart goes on from what is written. It is
-    written in turn to one of two folders while readers use the other, which
-    the last row of ``written`` names; each has one row a vehicle.
+    written in turn to one of two folders while readers use the other; each has
+    one row a vehicle.
     """
     root = _root(spark, root, "latest-readings")
     newest = F.max_by(F.struct(*UNION_COLUMNS), F.struct("eventTime", "seq"))
@@ -204,19 +207,51 @@ def vehicle_latest_stream(spark: SparkSession, base_dir: str, settings: MergeSet
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = valid_rows(batch)
         if batch_id:
-            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(f"{root}/latest-{(batch_id - 1) % 2}"))
-        rows = rows.groupBy("vin").agg(newest.alias("row")).select("row.*")
-        rows.write.mode("overwrite").parquet(f"{root}/latest-{batch_id % 2}")
-        write_batch(spark.createDataFrame([(batch_id % 2,)], "folder int"), f"{root}/written", batch_id)
+            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(f"{root}/{(batch_id - 1) % 2}"))
+        _write_in_turn(rows.groupBy("vin").agg(newest.alias("row")).select("row.*"), root, batch_id)
 
     run_available(union_streams(*_feeds(spark, base_dir, settings)), f"{root}/checkpoint", on_batch=on_batch)
-    return latest_readings(spark, root)
+    return read_last_written(spark, root).select(*UNION_COLUMNS)
 
 
-def latest_readings(spark: SparkSession, root: str) -> DataFrame:
-    """The table of newest readings that ``vehicle_latest_stream`` keeps below ``root``, as last written."""
-    last = spark.read.parquet(f"{root}/written").agg(F.max_by("folder", "batch")).first()[0]
-    return spark.read.parquet(f"{root}/latest-{last}").select(*UNION_COLUMNS)
+def _write_in_turn(table: DataFrame, root: str, batch_id: int) -> None:
+    """Write a whole table beside the one that readers use, and then point them to it."""
+    table.write.mode("overwrite").parquet(f"{root}/{batch_id % 2}")
+    write_batch(table.sparkSession.createDataFrame([(batch_id % 2,)], "folder int"), f"{root}/written", batch_id)
+
+
+def read_last_written(spark: SparkSession, root: str) -> DataFrame:
+    """The live table below ``root``, as its stream last wrote it."""
+    return spark.read.parquet(f"{root}/{spark.read.parquet(f'{root}/written').agg(F.max_by('folder', 'batch')).first()[0]}")
+
+
+def vehicle_trips_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,
+                         root: str | None = None) -> DataFrame:
+    """A live table of finished trips, each added when it ends and corrected when late readings arrive.
+
+    A trip is finished once the watermark is past its end and the longest
+    pause. Readings are kept by day; a micro-batch works out again only the
+    vehicles' hours that it brings readings for, and joins the parts of trips
+    in all hours, a few rows each, into trips.
+    """
+    root = _root(spark, root, "trips-stream")
+    kept = "vin string, eventTime long, seq long, speed int, span long, batch int, day int"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = valid_rows(batch).select("vin", "eventTime", "seq", "speed", window_start("eventTime", HOUR_MS).alias("span"))
+        rows = rows.withColumn("day", F.floor(F.greatest(F.least("span", F.lit(LAST_MS)), F.lit(FIRST_MS)) / DAY_MS).cast("int"))
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{root}/readings/batch={batch_id}")
+        readings = spark.read.schema(kept).parquet(f"{root}/readings").where(F.col("batch") <= batch_id)
+        hour = ["day", "vin", "span"]
+        touched = readings.where(F.col("batch") == batch_id).select(*hour).distinct()
+        parts = trip_parts(readings.join(touched, hour, "left_semi"), TRIP_PAUSE_MS, HOUR_MS)
+        write_table(parts, f"{root}/parts/run={batch_id}", mode="overwrite")
+        parts = read_groups(spark, f"{root}/parts", before=batch_id + 1, keys=("vin", "span"))
+        watermark = (parts.agg(F.max("end")).first()[0] or 0) - settings.delay_ms
+        _write_in_turn(joined_trips(parts, TRIP_PAUSE_MS).where(F.col("tripEnd") < watermark - TRIP_PAUSE_MS), root, batch_id)
+
+    run_available(union_streams(*_feeds(spark, base_dir, settings)), f"{root}/checkpoint", on_batch=on_batch)
+    return read_last_written(spark, root)
 
 
 def union_streams_stream(spark: SparkSession, base_dir: str, settings: MergeSettings = DEFAULT,

@@ -341,3 +341,12 @@ def test_state_does_not_grow_with_replaced_rows(spark, scratch):
     rows = with_event_watermark(_stream(spark, f"{scratch}/in"), 50)
     query = run_available(last_arrivals_stream(rows, 100), f"{scratch}/ck", output_path=f"{scratch}/out")
     assert max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]) == 5
+
+
+def test_finished_trips_do_not_depend_on_delivery(spark, sf0001, delivered, scratch):
+    greatest = feeds.valid_feed_rows(spark, sf0001).agg(F.max("eventTime")).first()[0]
+    columns = ["vin", "tripStart", "tripEnd", "readings", "max_speed", F.round("distance_m", 3)]
+    want = _rows(feeds.vehicle_trips(spark, sf0001).where(F.col("tripEnd") + 300_000 < greatest - 60_100), columns)
+    for i, (data, settings) in enumerate([(delivered, STEPWISE), (sf0001, jobs.DEFAULT)]):
+        for _ in range(2):  # the second run finds nothing new
+            assert _rows(jobs.vehicle_trips_stream(spark, data, settings, f"{scratch}/{i}"), columns) == want
