@@ -6,6 +6,7 @@ key with billions of rows is split across tasks.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventloom.operators.conform import valid_rows
 from eventloom.operators.scan import DEFAULT_ROWS_PER_CHUNK, assign_chunks, running_aggregate
+from eventloom.session import ensure_checkpoint_dir
 
 
 def running_distance(df: DataFrame, keys=("vin", "source"), order=("eventTime", "seq"), speed: str = "speed",
@@ -42,24 +44,26 @@ _PREFIX_SCHEMA = ("_k string, _chunk bigint, _t bigint, _id bigint, _a bigint, _
 _START_SCHEMA = "_k string, _chunk bigint, _start bigint"
 
 
+def clamped_prefixes(deltas: np.ndarray, lo: int, hi: int) -> np.ndarray:
+    """``(a, l, h)`` of the first 1, 2, 3, ... steps, composed in doubling strides."""
+    a, l, h = np.stack([deltas, np.full(len(deltas), lo), np.full(len(deltas), hi)]).astype(np.int64)
+    stride = 1
+    while stride < len(deltas):
+        # Each run of steps comes after the run that ends where it begins.
+        low = np.clip(l[:-stride] + a[stride:], l[stride:], h[stride:])
+        high = np.clip(h[:-stride] + a[stride:], l[stride:], h[stride:])
+        a[stride:], l[stride:], h[stride:] = a[stride:] + a[:-stride], low, high
+        stride *= 2
+    return np.stack([a, l, h])
+
+
 def _prefix_function(lo: int, hi: int):
     def prefixes(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["_t", "_id"], kind="mergesort")
-        a, l, h = 0, lo, hi
-        out_a, out_l, out_h = [], [], []
-        for d in pdf["_d"].tolist():
-            if d is not None and d == d:
-                d = int(d)
-                a += d
-                l = min(hi, max(lo, l + d))
-                h = min(hi, max(lo, h + d))
-            out_a.append(a)
-            out_l.append(l)
-            out_h.append(h)
+        found = clamped_prefixes(pdf["_d"].fillna(0).to_numpy(np.int64), lo, hi)
         # The chunk's own total (its last prefix) rides along on every row.
-        return pd.DataFrame({"_k": pdf["_k"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(),
-                             "_t": pdf["_t"].to_numpy(), "_id": pdf["_id"].to_numpy(),
-                             "_a": out_a, "_l": out_l, "_h": out_h, "_ta": a, "_tl": l, "_th": h})
+        out = pdf[["_k", "_chunk", "_t", "_id"]].reset_index(drop=True)
+        return out.assign(**dict(zip(["_a", "_l", "_h"], found)), **dict(zip(["_ta", "_tl", "_th"], found[:, -1])))
     return prefixes
 
 
@@ -89,7 +93,9 @@ def bounded_running_total(df: DataFrame, key: str = "vin", order=("eventTime", "
     base = rows.select(F.col(key).alias("_k"), F.col(t).alias("_t"), F.col(rid).alias("_id"),
                        F.col(delta).alias("_d"))
     base, _ = assign_chunks(base, ["_k"], "_t", rows_per_chunk, tie_col="_id")
-    prefixes = base.groupBy("_k", "_chunk").applyInPandas(_prefix_function(lo, hi), _PREFIX_SCHEMA)
+    # The prefixes are read twice, so they are written once.
+    ensure_checkpoint_dir(df.sparkSession)
+    prefixes = base.groupBy("_k", "_chunk").applyInPandas(_prefix_function(lo, hi), _PREFIX_SCHEMA).checkpoint()
     # One row per chunk, combined map-side: only chunk totals are shuffled.
     totals = prefixes.groupBy("_k", "_chunk").agg(
         F.max("_ta").alias("_a"), F.max("_tl").alias("_l"), F.max("_th").alias("_h")

@@ -141,8 +141,8 @@ def read_groups(spark: SparkSession, path: str, before: int | None = None, keys=
     rows = spark.read.parquet(path)
     rows = rows if before is None else rows.where(F.col("run") < before)
     latest = rows.where("run > 0").groupBy(*keys).agg(F.max("run").alias("latest"))
-    rows = rows.join(latest, list(keys), "left").where(F.col("run") == F.coalesce("latest", F.lit(0)))
-    return rows.drop("run", "latest", "batch", *PARTITIONS)
+    columns = [c for c in rows.columns if c not in ("run", "batch", *PARTITIONS)]
+    return rows.join(latest, list(keys), "left").where(F.col("run") == F.coalesce("latest", F.lit(0))).select(*columns)
 
 
 def upsert_groups(spark: SparkSession, new_rows: DataFrame, path: str, run: int, part: str = "", size_ms: int = 100) -> None:
@@ -163,7 +163,19 @@ def upsert_groups(spark: SparkSession, new_rows: DataFrame, path: str, run: int,
 
 
 def upsert_job(spark: SparkSession, base_dir: str, table_path: str, cutoff: str, size_ms: int = 100) -> DataFrame:
-    """Two runs over the feeds split at an arrival instant: a backfill, then the groups that later rows touch."""
+    """Two runs over the feeds split at an arrival instant, into one timeline table whose touched hours are rewritten.
+
+    Any Parquet reader can use the table as it is; ``upsert_groups_job`` writes less.
+    """
+    united = union_streams(*read_feeds(spark, base_dir))
+    cut = F.to_timestamp(F.lit(cutoff))
+    write_timeline(merge_ordered(united.where(F.col("arrival_ts") < cut), size_ms), table_path)
+    upsert_windows(spark, united.where(F.col("arrival_ts") >= cut), table_path, size_ms)
+    return read_timeline(spark, table_path)
+
+
+def upsert_groups_job(spark: SparkSession, base_dir: str, table_path: str, cutoff: str, size_ms: int = 100) -> DataFrame:
+    """Two runs over the feeds split at an arrival instant: a backfill, then only the groups that later rows touch."""
     united = union_streams(*read_feeds(spark, base_dir))
     cut = F.to_timestamp(F.lit(cutoff))
     write_table(merge_ordered(united.where(F.col("arrival_ts") < cut), size_ms), f"{table_path}/run=0", mode="overwrite")

@@ -108,7 +108,7 @@ UPSERT_CUTOFF = "2024-05-08T00:00:00Z"
 def merge_ordered_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill rows that arrived before the cutoff, then upsert the windows later rows touch."""
     path = fresh_path(spark, "timeline-upsert")
-    return backfill.upsert_job(spark, base_dir, path, UPSERT_CUTOFF, WINDOW_MS)
+    return backfill.upsert_groups_job(spark, base_dir, path, UPSERT_CUTOFF, WINDOW_MS)
 
 
 def dedup_last_wins(spark: SparkSession, base_dir: str) -> DataFrame:
