@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.llm.tables import staged
+
 BLOCK, QUERY_BLOCK = 8192, 2048
 TREES, DEPTH = 64, 24
 SHARE = 0.7  # of a block that the forest proposes for a query
@@ -33,8 +35,10 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _search(vectors: DataFrame, every: int, k: int, method: Callable, score: str, zero: bool, id_column: str, vector_column: str) -> DataFrame:
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector"))
-    rows = rows.where(F.col("vec_id").isNotNull() & _usable(F.col("vector"), zero)).withColumn("width", F.size("vector"))
-    queries = rows.where(F.col("vec_id") % every == 0)
+    rows = rows.where(F.col("vec_id").isNotNull() & _usable(F.col("vector"), zero))
+    # Copies go before the shuffle; of different vectors under one id the least counts.
+    rows = staged(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("width", F.size("vector")), "vectors")
+    queries = rows.where(F.col("vec_id") % every == 0).toDF(*rows.columns)
     n, m = rows.count(), queries.count()
     blocks, query_blocks = max(1, -(-n // BLOCK)), max(1, -(-m // QUERY_BLOCK))
     deal = F.xxhash64("vec_id", "vector")
@@ -152,7 +156,8 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, id_column: str = "
 
     Queries are the rows whose id ``every`` divides; a row is not its own
     neighbour. Null and zero vectors, and those with a null or non-finite
-    component, take no part; vectors meet only others of the same length.
+    component, take no part; vectors meet only others of the same length. Ties
+    go to the smaller id, and rows that repeat an id count once.
     """
     return _search(vectors, every, k, forest_search, "double", False, id_column, vector_column)
 

@@ -311,6 +311,17 @@ def test_vector_searches_against_brute_force(spark):
     assert len(near) == 20 * 20 and hits >= 0.9 * len(near)
 
 
+@pytest.mark.parametrize("search", [vectors.nearest, vectors.largest_products])
+def test_repeated_vectors_count_once(spark, search):
+    x = np.random.default_rng(8).normal(size=(60, 8)).tolist()
+    rows = [(i, v) for i, v in enumerate(x)]
+    once, twice = (spark.createDataFrame(r, "vec_id long, embedding array<float>") for r in (rows, rows + rows[:30] + rows[:1]))
+    found = search(twice).orderBy("query_id", "rank").collect()
+    assert found == search(once).orderBy("query_id", "rank").collect()
+    assert len({(r.query_id, r.vec_id) for r in found}) == len(found) > 0
+    assert search(once.where("false")).count() == 0
+
+
 OPERATORS = {
     "near copies": nearcopies.near_copies, "chunks": chunks.repeated_chunks, "suffixes": suffixes.repeated_suffixes, "lines": lines.without_boilerplate,
     "mix": mixing.mix, "pack": packing.pack, "language": language.identify,
