@@ -63,6 +63,17 @@ PLACES = "key {key}, around long, doc_id long, at int, windows int"
 _BESIDE = "part long, key {key}, around long, same boolean, a long, at_a int, windows_a int, b long, at_b int, windows_b int"
 
 
+def minima(w: Words, values: np.ndarray, width: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``doc, at, least`` of every window of ``length`` words: where it begins, and the first least value of its first ``width`` words."""
+    if len(w.hash) < length:
+        return (np.zeros(0, np.int64),) * 3
+    views = np.lib.stride_tricks.sliding_window_view(values, width)[: len(w.hash) - length + 1]
+    at = np.arange(len(views))
+    doc = np.searchsorted(w.bounds, at, side="right") - 1
+    inside = np.flatnonzero(at + length <= w.bounds[doc + 1])
+    return doc[inside], inside, (views.argmin(1) + at)[inside]
+
+
 def anchors(w: Words, values: np.ndarray, width: int, length: int) -> tuple[np.ndarray, ...]:
     """Where the windows of ``length`` words have their anchors: ``doc, anchor, first, windows, around``.
 
@@ -71,13 +82,9 @@ def anchors(w: Words, values: np.ndarray, width: int, length: int) -> tuple[np.n
     ``windows`` windows from ``first`` on share an anchor, and ``around`` is a hash
     of all their words. Each document gives equal surroundings once.
     """
-    if len(w.hash) < length:
-        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, U64),)
-    views = np.lib.stride_tricks.sliding_window_view(values, width)[: len(w.hash) - length + 1]
-    at = np.arange(len(views))
-    doc = np.searchsorted(w.bounds, at, side="right") - 1
-    at = np.flatnonzero(at + length <= w.bounds[doc + 1])
-    anchor, doc = views.argmin(1)[at] + at, doc[at]
+    doc, at, anchor = minima(w, values, width, length)
+    if not len(at):
+        return (at,) * 4 + (np.zeros(0, U64),)
     begin = np.flatnonzero(np.diff(anchor, prepend=-1))
     windows = np.diff(np.append(begin, len(at)))
     anchor, doc, first = anchor[begin], doc[begin], at[begin]
