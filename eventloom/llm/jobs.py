@@ -43,8 +43,9 @@ def repeated_passages_by_suffixes(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents packed into training sequences of at most 2,048 words."""
-    return packing.pack(read(spark, base_dir, "documents"))
+    """Documents packed into training sequences of at most 2,048 words, none of which holds two near copies."""
+    docs = read(spark, base_dir, "documents")
+    return packing.pack(docs, packing.near_copy_groups(docs))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.mixing import WORD
+from eventloom.llm.nearcopies import near_copies
 from eventloom.llm.tables import staged
 
 
@@ -51,7 +52,10 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
 
 def _pack(capacity: int, per_source: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["words", "doc_id", "first_word"], ascending=[False, True, True], kind="stable")
+        rows = rows.sort_values(["words", "doc_id", "first_word", "text"], ascending=[False, True, True, True], kind="stable")
+        # Equal texts are near copies of the same texts, so a row without an id finds its group by its text.
+        group = rows.groupby("text")["near"].transform("max")
+        rows["cluster"] = rows["text"].where(group < 0, group)
         sources, clusters = (pd.factorize(rows[c], use_na_sentinel=False)[0].tolist() for c in ("source", "cluster"))
         bins = best_fit(rows["words"].tolist(), sources, clusters, capacity, per_source)
         rows = rows.assign(bin=bins)
@@ -62,23 +66,40 @@ def _pack(capacity: int, per_source: int):
     return run
 
 
-def pack(documents: DataFrame, capacity: int = 2048, per_source: int = 4, rows_per_shard: int = 4096,
+def near_copy_groups(documents: DataFrame) -> DataFrame:
+    """``doc_id, near``: groups of documents that share four fifths of their shingles or more, for :func:`pack`."""
+    found = near_copies(documents, percent=80).where("doc_id is not null and n_shingles > 0")
+    return found.groupBy("doc_id").agg(F.min("component_id").alias("near"))
+
+
+def pack(documents: DataFrame, groups: DataFrame | None = None, capacity: int = 2048, per_source: int = 4, rows_per_shard: int = 4096,
          id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """Sequences of at most ``capacity`` words: ``bin_id, slot, doc_id, first_word, words``.
 
     Texts longer than the capacity are cut into pieces; each row places the
     ``words`` words from ``first_word`` on (from 0). Equal texts are one
-    duplicate cluster. Pieces are dealt into shards by hash and each shard is
-    packed by itself, longest first. Texts that are null or without words take
-    no place; a null source is a source; repeated rows are packed each.
+    duplicate cluster, and so are documents with the same ``near`` in ``groups``
+    (``doc_id, near``, an id once). Pieces are dealt into shards by hash, equal
+    rows by their number, and each shard is packed by itself, longest first.
+    Texts that are null or without words take no place; a null source is a
+    source; repeated rows are packed each.
     """
     words = F.regexp_count(F.col(text_column), F.lit(WORD)).cast("long")
-    docs = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), F.xxhash64(text_column).alias("cluster"), words.alias("all_words"))
-    pieces = docs.where("all_words > 0").withColumn("first_word", F.explode(F.sequence(F.lit(0), F.col("all_words") - 1, F.lit(capacity))))
-    pieces = staged(pieces.select("doc_id", "source", "cluster", "first_word", F.least(F.lit(capacity), F.col("all_words") - F.col("first_word")).alias("words")), "pieces")
-    shards = max(1, -(-pieces.count() // rows_per_shard))
+    docs = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), F.xxhash64(text_column).alias("text"), words.alias("all_words"))
+    docs = docs.where("all_words > 0").groupBy("doc_id", "source", "text", "all_words").agg(F.count("*").alias("copies"))
+    if groups is None:
+        docs = docs.withColumn("near", F.lit(-1).cast("long"))
+    else:
+        # Rows without an id match nothing; they are spread, so that no task gets them all.
+        spread = F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(F.lit(0))
+        near = groups.select("doc_id", F.lit(0).cast("long").alias("spread"), F.abs(F.xxhash64("near")).alias("near"))
+        docs = docs.withColumn("spread", spread).join(near, ["doc_id", "spread"], "left").withColumn("near", F.coalesce("near", F.lit(-1)))
+    pieces = docs.withColumn("first_word", F.explode(F.sequence(F.lit(0), F.col("all_words") - 1, F.lit(capacity))))
+    pieces = staged(pieces.select("doc_id", "source", "text", "near", "copies", "first_word", F.least(F.lit(capacity), F.col("all_words") - F.col("first_word")).alias("words")), "pieces")
+    shards = max(1, -(-(pieces.agg(F.sum("copies")).first()[0] or 0) // rows_per_shard))
     kind = pieces.schema["doc_id"].dataType.simpleString()
     return (
-        pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "first_word"), F.lit(shards)))
+        pieces.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text", "first_word", "copy"), F.lit(shards)))
         .groupBy("shard").applyInPandas(_pack(capacity, per_source), f"bin_id long, slot int, doc_id {kind}, first_word long, words long")
     )
