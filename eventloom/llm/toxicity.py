@@ -1,20 +1,21 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words become symbols: insults, threats, targets, negations and words of
-reported speech. Small transducers rewrite the symbol sequence of a clause:
-one mutes abuse after a negation, one mutes abuse that is only reported, one
-marks abuse that comes with a target. Their composition reads each clause once
-and says what kind of clause it is. A document is scored by the clauses it has
-of each kind, with weights learned from labelled documents, never by isolated
-words. Insults are learned too, as word beginnings that toxic documents have
-and others have not, so inflected and new forms count.
+reported speech. Each has a small transducer that rewrites the symbol sequence
+of a clause: one mutes abuse after a negation, one mutes abuse that is only
+reported, one marks abuse in a clause with a target, and the last two put
+weights on insults and threats. Their composition leads each clause along one
+path, and a document is scored by the weights on its clauses' paths, never by
+isolated words. The weights are learned from labelled documents. Insults are
+learned too, as word beginnings that toxic documents have and others have not,
+so inflected and new forms count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,46 +37,76 @@ LENGTHS = range(3, 10)  # bytes of a word's beginning
 _BREAKS = np.zeros(256, dtype=np.int32)
 _BREAKS[[ord(c) for c in ".!?;:,\n"]] = 1
 
-# A transducer maps (state, symbol) to (state, symbols sent on); what it doesn't list passes unchanged. All start in state 0.
-# Abuse sent on as None is muted.
-NEGATED = {(0, NEGATION): (1, NEGATION), (1, INSULT): (0, None), (1, THREAT): (0, None)}
-REPORTED = {(0, REPORT): (1, REPORT), (1, INSULT): (1, None), (1, THREAT): (1, None)}
-MUTED = 6
-
-
-def compose(first: dict, second: dict) -> dict:
-    """The transducer that passes symbols through ``first`` and what it sends on through ``second``."""
-    states = [{0} | {s for s, _ in t} | {s for s, _ in t.values()} for t in (first, second)]
-    out = {}
-    for a in states[0]:
-        for b in states[1]:
-            for symbol in range(MUTED + 1):
-                a_next, sent = first.get((a, symbol), (a, symbol))
-                sent = MUTED if sent is None else sent
-                b_next, last = second.get((b, sent), (b, sent))
-                out[(a, b), symbol] = (a_next, b_next), MUTED if last is None else last
-    return out
-
-
-GRAMMAR = compose(NEGATED, REPORTED)
-#: Kinds of clauses: insult or threat, with a target or without one, and abuse that is muted.
+#: What later transducers pass on: abuse that is muted, and abuse in a clause that has a target.
+MUTED, AIMED_INSULT, AIMED_THREAT = range(6, 9)
+#: Arcs that bear a weight, which is learned: insult or threat, with a target or without one, and abuse that is muted.
 KINDS = ("insult", "insult at a target", "threat", "threat at a target", "muted")
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """``arcs`` map (state, symbol) to (state, symbol sent on, weights met), or to None where no path goes on.
+
+    Symbols that aren't listed pass unchanged and without weight. A path leads
+    from a state of ``starts`` to one of ``ends``; no ``ends`` means that any will do.
+    """
+
+    arcs: dict
+    starts: tuple = (0,)
+    ends: tuple | None = None
+
+    def step(self, state, symbol: int):
+        return self.arcs.get((state, symbol), (state, symbol, ()))
+
+    def states(self) -> set:
+        return {*self.starts, *(state for state, _ in self.arcs), *(arc[0] for arc in self.arcs.values() if arc)}
+
+
+#: A negation mutes the next abuse, and words of reported speech mute all that follows in the clause.
+NEGATED = Transducer({(0, NEGATION): (1, NEGATION, ()), (1, INSULT): (0, MUTED, ()), (1, THREAT): (0, MUTED, ())})
+REPORTED = Transducer({(0, REPORT): (1, REPORT, ()), (1, INSULT): (1, MUTED, ()), (1, THREAT): (1, MUTED, ())})
+#: A target may follow the abuse, so one path takes the clause to have none (0) and another to have one, still to come (1) or seen (2).
+AIMED = Transducer(
+    {(0, TARGET): None, (1, TARGET): (2, TARGET, ())} | {(s, INSULT): (s, AIMED_INSULT, ()) for s in (1, 2)} | {(s, THREAT): (s, AIMED_THREAT, ()) for s in (1, 2)},
+    starts=(0, 1), ends=(0, 2))
+#: Every insult weighs, and so does everything muted.
+INSULTS = Transducer({(0, INSULT): (0, INSULT, (0,)), (0, AIMED_INSULT): (0, AIMED_INSULT, (1,)), (0, MUTED): (0, MUTED, (4,))})
+#: A clause threatens once, however many of its words are violent; without a target it may be any sentence about violence.
+THREATS = Transducer({(0, THREAT): (1, THREAT, (2,)), (0, AIMED_THREAT): (1, AIMED_THREAT, (3,))})
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """The transducer that passes symbols through ``first`` and what it sends on through ``second``; weights of both add up."""
+    arcs = {}
+    for a in first.states():
+        for b in second.states():
+            for symbol in range(AIMED_THREAT + 1):
+                one = first.step(a, symbol)
+                two = one and second.step(b, one[1])
+                arcs[(a, b), symbol] = two and ((one[0], two[0]), two[1], one[2] + two[2])
+    ends = tuple((a, b) for a in first.ends or first.states() for b in second.ends or second.states())
+    return Transducer(arcs, tuple((a, b) for a in first.starts for b in second.starts), ends)
+
+
+GRAMMAR = reduce(compose, (NEGATED, REPORTED, AIMED, INSULTS, THREATS))
+
+
 @lru_cache(maxsize=1 << 16)
 def clause(symbols: tuple[int, ...]) -> tuple[int, ...]:
-    """How many times a clause, given as its symbols, counts for each kind."""
-    state, sent = (0, 0), []
-    for symbol in symbols:
-        state, out = GRAMMAR[state, symbol]
-        sent.append(out)
-    at = int(TARGET in sent)
-    counts = [0] * len(KINDS)
-    counts[at] = sent.count(INSULT)
-    # A threat without a target may be any sentence about violence.
-    counts[2 + at] = int(THREAT in sent)
-    counts[4] = sent.count(MUTED)
-    return tuple(counts)
+    """How often the path of a clause, given as its symbols, meets each weight; a clause has exactly one path."""
+    for state in GRAMMAR.starts:
+        counts = [0] * len(KINDS)
+        for symbol in symbols:
+            arc = GRAMMAR.step(state, symbol)
+            if arc is None:
+                break
+            state = arc[0]
+            for weight in arc[2]:
+                counts[weight] += 1
+        else:
+            if state in GRAMMAR.ends:
+                return tuple(counts)
+    raise ValueError(f"no path for {symbols}")
 
 
 def _known(text: str) -> np.ndarray:

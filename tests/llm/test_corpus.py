@@ -1,15 +1,19 @@
 """Corpus operators against brute force, on small rows made up for these tests and on odd input."""
 
+import itertools
 import random
 import re
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventloom.llm import chunks, language, lines, mixing, nearcopies, packing, suffixes, toxicity, vectors
 from eventloom.llm.components import components
+from eventloom.llm.words import words as read_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words string, score int"
 VOCABULARY = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "r", "st", "")]
@@ -115,6 +119,24 @@ def test_passages_of_short_words_are_found(spark, find):
     assert {(i, i + 1) for i in range(0, len(texts), 2)} <= found
 
 
+@pytest.mark.parametrize("min_words", [14, 20, 50])
+def test_chunks_vary_and_an_insertion_moves_only_those_nearby(min_words):
+    text = _text(random.Random(18), 3000).split()
+
+    def cut(words):
+        (w,) = read_words(pa.array([" ".join(words)]))
+        _, _, start, end, *_ = chunks.cut(w, min_words)
+        return {tuple(words[a:b]) for a, b in zip(start, end)}
+
+    before, after = cut(text), cut([*text[:1500], "inserted", *text[1500:]])
+    assert len({len(c) for c in before}) > 1 and max(map(len, before)) <= min_words
+    near = text[1500 - 2 * min_words : 1500 + 2 * min_words]
+    assert all(" ".join(c) in " ".join(near) for c in before - after)
+    for at in range(0, 2900, 7):  # every passage holds a whole chunk, wherever it stands
+        passage = text[at : at + min_words]
+        assert cut(["x", *passage, "a", "b"]) & cut(["some", "others", *passage, "zz", "y"]) & {tuple(passage[i:j]) for i in range(min_words) for j in range(i + 1, min_words + 1)}
+
+
 @pytest.mark.parametrize("find", [chunks.repeated_chunks, suffixes.repeated_suffixes])
 def test_fragments_in_documents_between_hide_no_passage(spark, find):
     rng = random.Random(8)
@@ -237,6 +259,30 @@ def test_packed_bins_hold_every_word_once_without_conflicts(spark, copies):
         assert max(names.count(n) for n in names) <= 2
 
 
+def test_near_copies_share_no_sequence(spark):
+    rng = random.Random(19)
+    texts = []
+    for _ in range(8):
+        words = _text(rng, 90).split()
+        texts += [" ".join(words), " ".join([*words, "more"]), " ".join(words[1:])]
+    rows = [(i if i % 3 else None, t, f"s{i}") for i, t in enumerate(texts)] + [(100 + i, t, "s") for i, t in enumerate(texts) if i % 3 == 0]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    packed = packing.pack(docs, groups=packing.near_copy_groups(docs), capacity=1000).collect()
+    bins = {}
+    for r in packed:
+        bins.setdefault(r.bin_id, []).append(r.doc_id)
+    assert len(packed) == len(rows)
+    for ids in bins.values():
+        families = [(i % 100) // 3 for i in ids if i is not None]
+        assert len(set(families)) == len(families) and len(ids) <= 8
+
+
+def test_rows_without_ids_spread_over_shards(spark):
+    docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("s").alias("source"), F.when(F.col("id") < 1500, "same text").otherwise(F.concat(F.lit("text "), "id")).alias("text"))
+    packed = packing.pack(docs, capacity=20, rows_per_shard=100).groupBy(F.shiftright("bin_id", 32).alias("shard")).agg(F.count("*").alias("rows")).collect()
+    assert sum(r.rows for r in packed) == 3000 and len(packed) == 30 and max(r.rows for r in packed) < 200
+
+
 def test_best_fit_takes_the_tightest_bin_without_a_conflict():
     # 60 and 70 open bins; 30 fits the second exactly, but shares its cluster, so it goes to the first.
     assert packing.best_fit([70, 60, 30], [0, 1, 2], [5, 6, 5], 100, 9) == [0, 1, 1]
@@ -291,6 +337,39 @@ def test_grammar_reads_clauses():
     assert toxicity.clause((target, threat)) == (0, 0, 0, 1, 0)
 
 
+def test_grammar_equals_a_plain_reading():
+    insult, threat, target, negation, report = toxicity.INSULT, toxicity.THREAT, toxicity.TARGET, toxicity.NEGATION, toxicity.REPORT
+    for n in range(1, 6):
+        for said in itertools.product((insult, threat, target, negation, report), repeat=n):
+            counts, denied, reported = [0] * 5, False, False
+            aimed = int(target in said)
+            for symbol in said:
+                if symbol in (insult, threat):
+                    if denied or reported:
+                        counts[4] += 1
+                    elif symbol == insult:
+                        counts[aimed] += 1
+                    else:
+                        counts[2 + aimed] = 1
+                    denied = False
+                denied |= symbol == negation
+                reported |= symbol == report
+            assert toxicity.clause(said) == tuple(counts), said
+
+
+def test_held_out_labels_teach_nothing(spark):
+    rng = random.Random(20)
+    texts = [_text(rng, 30) + (" grobian" if i % 4 == 0 else "") for i in range(200)]  # a made-up insult
+    docs, held = _frame(spark, texts), lambda i: zlib.crc32(str(i).encode()) % 3 == 1
+    scores = []
+    for lie in (False, True):
+        labels = spark.createDataFrame([(i, int((i % 4 == 0) != (lie and held(i)))) for i in range(200)], "doc_id long, toxic int")
+        found = toxicity.score_toxicity(docs, labels).collect()
+        assert all(r.held_out == held(r.doc_id) for r in found)
+        scores.append({r.doc_id: round(r.score, 9) for r in found})
+    assert scores[0] == scores[1] and len(set(scores[0].values())) > 1
+
+
 def test_vector_searches_against_brute_force(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=(400, 16)).astype(np.float32)
