@@ -1,9 +1,11 @@
 """Search of embedding tables: a stated set of queries against all rows, in blocks.
 
-Vectors are dealt into blocks of bounded size by a hash, and each block of
-queries meets each block of vectors in a task of its own. Two searches run on
-such a pair of blocks: an approximate one in a forest of hash prefixes, and an
-exact one for integer inner products that prunes by vector lengths.
+Vectors are dealt into blocks of bounded size, and a block of queries meets a
+block of vectors in a task of its own. Two searches run on such a pair of
+blocks: an approximate one in a forest of hash prefixes, which deals vectors by
+a hash, and an exact one for integer inner products, which deals them by
+length. The exact one reads the longest vectors first; blocks too short to
+reach what a query has found there are never sent to it.
 """
 
 from __future__ import annotations
@@ -33,28 +35,36 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table["vec_id"].to_numpy(), vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(table), -1)
 
 
-def _search(vectors: DataFrame, every: int, k: int, method: Callable, score: str, zero: bool, id_column: str, vector_column: str) -> DataFrame:
+def _rows(vectors: DataFrame, zero: bool, id_column: str, vector_column: str) -> DataFrame:
+    """``vec_id, vector, width`` of the rows that take part, an id once."""
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector"))
     rows = rows.where(F.col("vec_id").isNotNull() & _usable(F.col("vector"), zero))
     # Copies go before the shuffle; of different vectors under one id the least counts.
-    rows = staged(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("width", F.size("vector")), "vectors")
-    queries = rows.where(F.col("vec_id") % every == 0).toDF(*rows.columns)
-    n, m = rows.count(), queries.count()
-    blocks, query_blocks = max(1, -(-n // BLOCK)), max(1, -(-m // QUERY_BLOCK))
-    deal = F.xxhash64("vec_id", "vector")
-    rows = rows.withColumn("block", F.pmod(deal, F.lit(blocks))).withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    queries = queries.withColumn("queries", F.pmod(deal, F.lit(query_blocks)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    return staged(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("width", F.size("vector")), "vectors")
+
+
+def _compared(rows: DataFrame, queries: DataFrame, method: Callable, score: str) -> DataFrame:
+    """What ``method`` finds in each pair of blocks that share ``width``, ``block`` and ``queries``."""
 
     def run(data: pa.Table, asked: pa.Table) -> pa.Table:
-        found = method(*_matrix(data), *_matrix(asked), k) if len(data) and len(asked) else ([], [], [])
+        found = method(data, asked) if len(data) and len(asked) else ([], [], [])
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()), "score": pa.array(found[2], pa.int64() if score == "long" else pa.float64())})
 
     key = ["width", "block", "queries"]
-    found = rows.groupBy(*key).cogroup(queries.groupBy(*key)).applyInArrow(run, f"query_id long, vec_id long, score {score}")
+    return rows.groupBy(*key).cogroup(queries.groupBy(*key)).applyInArrow(run, f"query_id long, vec_id long, score {score}")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _dealt(rows: DataFrame, size: int, block: str, *order) -> DataFrame:
+    """Rows in blocks of about ``size`` along ``order``, numbered from 0 in the column ``block``."""
+    blocks = max(1, -(-rows.count() // size))
+    return staged(rows.repartitionByRange(blocks, "width", *order, "vec_id").withColumn(block, F.spark_partition_id()), block)
+
+
 def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Positions of each query's k best scores, ties to smaller ids."""
     order = np.lexsort((ids, -scores, query))
@@ -104,8 +114,8 @@ def forest_search(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.n
     return tuple(np.concatenate(part) for part in zip(*out))
 
 
-def length_search(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Exactly the rows with the largest integer inner products.
+def length_search(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Exactly the rows with the largest integer inner products, of those that reach ``least``, a score for each query.
 
     Rows are read from the longest to the shortest, rotated onto the block's
     singular vectors. A partial sum over the leading directions, plus the
@@ -121,7 +131,7 @@ def length_search(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.n
     rest = {h: (np.sqrt((turned[:, h:] ** 2).sum(1)), np.sqrt((asked[:, h:] ** 2).sum(1))) for h in steps}
     lengths, query_lengths = np.linalg.norm(x, axis=1), np.linalg.norm(q, axis=1)
     whole, whole_q = x.astype(np.int64), q.astype(np.int64)
-    least = np.full(len(q), -np.inf)
+    least = least.copy()
     found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
     at, size = 0, 4 * k + 1
     while at < len(x):
@@ -146,7 +156,7 @@ def length_search(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.n
         found = tuple(f[best] for f in found)
         counts = np.bincount(found[0], minlength=len(q))
         full = np.flatnonzero(counts == k)
-        least[full] = found[2][np.cumsum(counts)[full] - 1]
+        least[full] = np.maximum(least[full], found[2][np.cumsum(counts)[full] - 1])
         at, size = part.stop, min(1024, size * 2)
     return query_ids[found[0]], found[1], found[2]
 
@@ -159,12 +169,51 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, id_column: str = "
     component, take no part; vectors meet only others of the same length. Ties
     go to the smaller id, and rows that repeat an id count once.
     """
-    return _search(vectors, every, k, forest_search, "double", False, id_column, vector_column)
+    rows = _rows(vectors, False, id_column, vector_column)
+    queries = rows.where(F.col("vec_id") % every == 0).toDF(*rows.columns)
+    blocks, query_blocks = max(1, -(-rows.count() // BLOCK)), max(1, -(-queries.count() // QUERY_BLOCK))
+    deal = F.xxhash64("vec_id", "vector")
+    rows = rows.withColumn("block", F.pmod(deal, F.lit(blocks))).withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    queries = queries.withColumn("queries", F.pmod(deal, F.lit(query_blocks)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    return _ranked(_compared(rows, queries, lambda data, asked: forest_search(*_matrix(data), *_matrix(asked), k), "double"), k)
+
+
+def open_blocks(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    """``width, block, queries``: the pairs of blocks in which a query may find a score of its ``least`` or more.
+
+    No score exceeds the product of both lengths, so a block is closed to a
+    query once its longest vector is too short for that.
+    """
+    # Rounding moves a length by far less than a billionth.
+    needed = F.when(F.col("length") > 0, F.col("least") / F.col("length") * (1 - 1e-9)).otherwise(0)
+    asked = queries.groupBy("width", "queries").agg(F.min(needed).alias("needed"))
+    return rows.groupBy("width", "block").agg(F.max("length").alias("longest")).join(asked, "width").where("longest >= needed").select("width", "block", "queries")
 
 
-def largest_products(vectors: DataFrame, every: int = 50, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def largest_products(vectors: DataFrame, every: int = 50, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding",
+                     block: int = BLOCK, query_block: int = QUERY_BLOCK) -> DataFrame:
     """``query_id, rank, vec_id, score``: exactly the largest inner products of vectors in integer steps of 1/256.
 
     Queries and exclusions are as in :func:`nearest`, but zero vectors take part.
+    Each query first meets the block of the longest vectors. The k-th best score
+    there decides which of the others can still matter.
     """
-    return _search(vectors, every, k, length_search, "long", True, id_column, vector_column)
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.floor(256 * x.cast("double")).cast("double"), F.lit(2.0)))
+    rows = _dealt(_rows(vectors, True, id_column, vector_column).withColumn("length", F.sqrt(squares)), block, "block", F.desc("length"))
+    queries = rows.where(F.col("vec_id") % every == 0).drop("block").withColumn("least", F.lit(float("-inf")))
+
+    def search(data: pa.Table, asked: pa.Table):
+        return length_search(*_matrix(data), *_matrix(asked), k, asked["least"].to_numpy())
+
+    def compared(pairs: DataFrame, queries: DataFrame) -> DataFrame:
+        asked = queries.join(pairs, ["width", "queries"])
+        return _compared(rows.join(pairs, ["width", "block"]), asked.toDF(*asked.columns), search, "long")
+
+    queries = _dealt(queries, query_block, "queries")
+    longest = rows.groupBy("width").agg(F.min("block").alias("block"))
+    first = staged(compared(longest.join(queries.select("width", "queries").distinct(), "width"), queries), "found")
+    reached = _ranked(first, k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("reached"))
+    queries = queries.drop("queries").join(reached, "vec_id", "left").withColumn("least", F.coalesce("reached", "least")).drop("reached")
+    queries = _dealt(queries, query_block, "queries", F.col("least") / F.greatest("length", F.lit(1.0)))
+    rest = staged(open_blocks(rows, queries).join(longest, ["width", "block"], "left_anti"), "pairs")
+    return _ranked(first.unionByName(compared(rest, queries)), k)

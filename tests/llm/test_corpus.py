@@ -390,6 +390,32 @@ def test_vector_searches_against_brute_force(spark):
     assert len(near) == 20 * 20 and hits >= 0.9 * len(near)
 
 
+def test_short_vectors_are_not_read_once_longer_ones_suffice(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # Lengths fall by a thousand; equal, zero, opposite and shorter rows are among them.
+    x = rng.normal(size=(900, 8)) * np.geomspace(40, 0.04, 900)[:, None]
+    x[100], x[350], x[400], x[650] = x[99], 0, -x[0], x[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900 + i, v.tolist()) for i, v in enumerate(rng.normal(size=(7, 3)))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    planned, open_blocks = [], vectors.open_blocks
+
+    def watched(rows, queries):
+        pairs = open_blocks(rows, queries)
+        planned.append((pairs.count(), rows.select("width", "block").distinct().count() * queries.select("queries").distinct().count()))
+        return pairs
+
+    monkeypatch.setattr(vectors, "open_blocks", watched)
+    found = {}
+    for r in vectors.largest_products(frame, block=60, query_block=6).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    whole = [np.floor(256 * np.array(v)).astype(np.int64) for _, v in rows]
+    for q in range(0, len(rows), 50):
+        scores = [(i, int(v @ whole[q])) for i, v in enumerate(whole) if i != q and len(v) == len(whole[q])]
+        assert found[q] == sorted(scores, key=lambda p: (-p[1], p[0]))[:5]
+    (compared, every), = planned
+    assert compared < every / 2
+
+
 @pytest.mark.parametrize("search", [vectors.nearest, vectors.largest_products])
 def test_repeated_vectors_count_once(spark, search):
     x = np.random.default_rng(8).normal(size=(60, 8)).tolist()
