@@ -59,10 +59,16 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _dealt(rows: DataFrame, size: int, block: str, *order) -> DataFrame:
-    """Rows in blocks of about ``size`` along ``order``, numbered from 0 in the column ``block``."""
+def _dealt(rows: DataFrame, size: int, block: str, order) -> DataFrame:
+    """Rows in blocks of about ``size``, numbered from 0 in the column ``block`` by descending ``order``, 0 or more."""
     blocks = max(1, -(-rows.count() // size))
-    return staged(rows.repartitionByRange(blocks, "width", *order, "vec_id").withColumn(block, F.spark_partition_id()), block)
+    # Equal values are set apart by less than a billionth, so that a block can end among them.
+    spread = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) / (1 << 50)
+    rows = rows.withColumn("place", (order + 1) * (1 + spread))
+    cuts = rows.agg(F.percentile_approx("place", [i / blocks for i in range(blocks)], 100 * blocks)).first()[0] or []
+    # One literal, however many blocks there are; the first cut is the least place.
+    cuts = F.split(F.lit(",".join(map(repr, cuts[1:]))), ",").cast("array<double>") if cuts[1:] else F.array().cast("array<double>")
+    return staged(rows.withColumn(block, F.size(F.filter(cuts, lambda cut: cut >= F.col("place")))).drop("place"), block)
 
 
 def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -178,15 +184,19 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, id_column: str = "
     return _ranked(_compared(rows, queries, lambda data, asked: forest_search(*_matrix(data), *_matrix(asked), k), "double"), k)
 
 
+def _needed_length():
+    """The least length with which a vector can give a query its ``least``."""
+    # Rounding moves a length by far less than a billionth.
+    return F.when((F.col("length") > 0) & (F.col("least") > 0), F.col("least") / F.col("length") * (1 - 1e-9)).otherwise(0.0)
+
+
 def open_blocks(rows: DataFrame, queries: DataFrame) -> DataFrame:
     """``width, block, queries``: the pairs of blocks in which a query may find a score of its ``least`` or more.
 
     No score exceeds the product of both lengths, so a block is closed to a
     query once its longest vector is too short for that.
     """
-    # Rounding moves a length by far less than a billionth.
-    needed = F.when(F.col("length") > 0, F.col("least") / F.col("length") * (1 - 1e-9)).otherwise(0)
-    asked = queries.groupBy("width", "queries").agg(F.min(needed).alias("needed"))
+    asked = queries.groupBy("width", "queries").agg(F.min(_needed_length()).alias("needed"))
     return rows.groupBy("width", "block").agg(F.max("length").alias("longest")).join(asked, "width").where("longest >= needed").select("width", "block", "queries")
 
 
@@ -199,7 +209,7 @@ def largest_products(vectors: DataFrame, every: int = 50, k: int = 5, id_column:
     there decides which of the others can still matter.
     """
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.floor(256 * x.cast("double")).cast("double"), F.lit(2.0)))
-    rows = _dealt(_rows(vectors, True, id_column, vector_column).withColumn("length", F.sqrt(squares)), block, "block", F.desc("length"))
+    rows = _dealt(_rows(vectors, True, id_column, vector_column).withColumn("length", F.sqrt(squares)), block, "block", F.col("length"))
     queries = rows.where(F.col("vec_id") % every == 0).drop("block").withColumn("least", F.lit(float("-inf")))
 
     def search(data: pa.Table, asked: pa.Table):
@@ -209,11 +219,11 @@ def largest_products(vectors: DataFrame, every: int = 50, k: int = 5, id_column:
         asked = queries.join(pairs, ["width", "queries"])
         return _compared(rows.join(pairs, ["width", "block"]), asked.toDF(*asked.columns), search, "long")
 
-    queries = _dealt(queries, query_block, "queries")
+    queries = _dealt(queries, query_block, "queries", F.lit(0))
     longest = rows.groupBy("width").agg(F.min("block").alias("block"))
     first = staged(compared(longest.join(queries.select("width", "queries").distinct(), "width"), queries), "found")
     reached = _ranked(first, k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("reached"))
     queries = queries.drop("queries").join(reached, "vec_id", "left").withColumn("least", F.coalesce("reached", "least")).drop("reached")
-    queries = _dealt(queries, query_block, "queries", F.col("least") / F.greatest("length", F.lit(1.0)))
+    queries = _dealt(queries, query_block, "queries", _needed_length())
     rest = staged(open_blocks(rows, queries).join(longest, ["width", "block"], "left_anti"), "pairs")
     return _ranked(first.unionByName(compared(rest, queries)), k)
