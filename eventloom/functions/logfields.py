@@ -30,11 +30,21 @@ def named_groups(pattern: str) -> dict[str, int]:
     return {name: i for i, name in enumerate(groups, 1) if name}
 
 
+#: Stands between the groups found in a line; lines that hold it themselves are searched group by group.
+_BETWEEN = "\x01"
+
+
 def extract_fields(message: Column, pattern: str) -> dict[str, Column]:
-    """One text column per named group of ``pattern``; all null when it does not match."""
-    regex = f"(?s){pattern}"
-    matched = message.rlike(regex)
-    return {name: F.when(matched, F.regexp_extract(message, regex, i)) for name, i in named_groups(pattern).items()}
+    """One text column per named group of ``pattern``; all null when it does not match.
+
+    The pattern is matched once a line, however many groups it has: a match is
+    replaced by its groups, at which the line is then split.
+    """
+    groups, regex = named_groups(pattern), f"(?s){pattern}"
+    marked = F.regexp_replace(message, regex, "".join(f"{_BETWEEN}${i}" for i in groups.values()) + _BETWEEN)
+    one_by_one = F.when(message.rlike(regex), F.array(F.lit(""), *[F.regexp_extract(message, regex, i) for i in groups.values()]))
+    texts = F.when(message.contains(_BETWEEN), one_by_one).otherwise(F.split(marked, _BETWEEN))
+    return {name: F.get(texts, F.lit(k)) for k, name in enumerate(groups, 1)}
 
 
 def integer_or_null(text: Column, type_name: str = "bigint") -> Column:

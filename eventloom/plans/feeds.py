@@ -18,7 +18,6 @@ from eventloom.operators.conform import (
     timestamp_normalize as _ts_normalize, union_streams as _union, valid_rows,
 )
 from eventloom.operators.records import readings_on_both_sides
-from eventloom.functions.render import WINDOW_ROW_MARKER, WINDOW_SIZE_MARKER
 from eventloom.plans import backfill
 from eventloom.session import ensure_checkpoint_dir, fresh_path
 from eventloom.sources.feeds import read_feeds, read_table
@@ -209,12 +208,8 @@ def audit_merge_job(spark: SparkSession, base_dir: str, audit_path: str, out_pat
     merged = backfill.merged_feeds(spark, base_dir, WINDOW_MS)
     backfill.write_timeline(merged, out_path)
     timeline = backfill.read_timeline(spark, out_path)
-    audit.append_audit(audit.output_audit_tap(timeline, WINDOW_ROW_MARKER, carry=("seq",)), audit_path, "INFO", "Window")
-    audit.append_audit(audit.output_audit_tap(timeline, carry=("seq",)), audit_path, "WARN", "Window")
-    # A window's largest position is its number of distinct times.
-    sizes = timeline.groupBy("vin", "windowStart").agg(F.max("cnt").alias("n"), F.max("seq").alias("seq"))
-    sizes = sizes.select("seq", F.concat(F.lit(f"{WINDOW_SIZE_MARKER}: "), F.col("n").cast("string")).alias("message"))
-    audit.append_audit(sizes, audit_path, "INFO", "Window")
+    audit.append_audit(audit.merged_row_taps(timeline), audit_path, F.col("level"), "Window")
+    audit.append_audit(audit.merged_size_taps(timeline), audit_path, "INFO", "Window")
 
 
 def watermark_bounded(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,12 +3,18 @@
 All texts here are made up for these tests.
 """
 
+import re
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
+from eventloom.functions.logfields import extract_fields
 from eventloom.functions.render import plain_double
 from eventloom.functions.time import lenient_clock_timestamp
+from eventloom.operators import audit
 from eventloom.operators.logs import log_parse_all
 from eventloom.operators.records import parse_records, quarantine_reasons, schemaless_ingest, telemetry_from_records
+from eventloom.plans import feeds
 from eventloom.plans.records import event_time_assign
 from eventloom.operators.windows import merge_ordered, window_sort
 
@@ -64,3 +70,26 @@ def test_a_stuck_clock_gives_one_row(spark):
     rows = spark.range(100_000).select(F.lit("A").alias("vin"), F.lit(50).cast("long").alias("eventTime"), F.col("id").alias("seq"))
     assert [tuple(r) for r in merge_ordered(rows).collect()] == [("A", 50, 99_999, 0, 1)]
     assert [tuple(r) for r in window_sort(rows).collect()] == [("A", 0, [50], [99_999])]
+
+
+def test_rendering_rows_is_compiled_in_small_methods(spark, sf0001, capsys):
+    audit.stage_audit_tap(feeds.united(spark, sf0001)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 4000  # the JVM leaves methods beyond 8,000 bytes to its interpreter, and optimises large ones badly
+
+
+def test_doubles_of_two_decimals_read_back(spark):
+    values = [0.01, 0.07, 0.1, 1.1, -1.25, 4.35, 100.0, 1e7, 38470986.9, 169946138.22, -99999999999.99, 9999999999999.99, 1e13, 0.015, 1.005, 0.0, None]
+    got = [r.t for r in spark.createDataFrame([(v,) for v in values], "v double").select(plain_double(F.col("v")).alias("t")).collect()]
+    assert got == [None if v is None else f"{Decimal(repr(v)):f}" + (".0" if "." not in f"{Decimal(repr(v)):f}" else "") for v in values]
+
+
+def test_fields_are_found_in_one_match_of_the_pattern(spark):
+    # Log lines made up for the test; some hold the character that separates the groups, or a second match.
+    lines = ["x a=1, b=2, c", "a=1\x01, b=2\x01, ", "a=, b=, a=3, b=4, ", "a=1, b=2", "a=$1\\, b=\n, ", "", None]
+    found = extract_fields(F.col("m"), "a=(?<a>.*?), (b)=(?<b>.*?), ")
+    rows = spark.createDataFrame([(i, m) for i, m in enumerate(lines)], "i int, m string").select("i", found["a"].alias("a"), found["b"].alias("b"))
+    assert [(r.a, r.b) for r in rows.orderBy("i").collect()] == [
+        ("1", "2"), ("1\x01", "2\x01"), ("", ""), (None, None), ("$1\\", "\n"), (None, None), (None, None)]
+    # Lines without that character are searched once for all fields.
+    assert "regexp_replace" in rows._jdf.queryExecution().optimizedPlan().toString()
