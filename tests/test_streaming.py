@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from eventloom.operators.audit import output_audit_tap
 from eventloom.plans import feeds
 from eventloom.streaming import jobs
 from eventloom.streaming.merge import drop_late, last_arrivals_stream, merge_feeds_stream, with_event_watermark
@@ -350,3 +351,20 @@ def test_finished_trips_do_not_depend_on_delivery(spark, sf0001, delivered, scra
     for i, (data, settings) in enumerate([(delivered, STEPWISE), (sf0001, jobs.DEFAULT)]):
         for _ in range(2):  # the second run finds nothing new
             assert _rows(jobs.vehicle_trips_stream(spark, data, settings, f"{scratch}/{i}"), columns) == want
+
+
+def test_the_audit_log_numbers_no_window_again(spark, sf0001, scratch, monkeypatch):
+    plans, write = [], jobs.write_batch
+
+    def noted(df, path, batch_id):
+        if path.endswith("/audit"):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(jobs, "write_batch", noted)
+    log = jobs.merge_stream_audit_log(spark, sf0001, root=scratch)
+    assert plans and not any("row_number" in p for p in plans)
+    merged = spark.read.parquet(f"{scratch}/timeline/run=0")
+    for marker in ("ProcessWindowFunction", "windowed_value"):
+        want = output_audit_tap(merged, marker, carry=("seq", "windowStart"))
+        assert _rows(log.where(F.col("marker") == marker), want.columns) == _rows(want)
