@@ -368,3 +368,17 @@ def test_the_audit_log_numbers_no_window_again(spark, sf0001, scratch, monkeypat
     for marker in ("ProcessWindowFunction", "windowed_value"):
         want = output_audit_tap(merged, marker, carry=("seq", "windowStart"))
         assert _rows(log.where(F.col("marker") == marker), want.columns) == _rows(want)
+
+
+@pytest.mark.parametrize("job, of_feeds", [(jobs.merge_ordered_stream, max), (jobs.merge_ordered_feed_watermark, min)])
+def test_of_a_backlog_only_open_windows_are_kept(spark, sf0001, scratch, monkeypatch, job, of_feeds):
+    queries, run = [], jobs.run_available
+    monkeypatch.setattr(jobs, "run_available", lambda *args, **kwargs: queries.append(run(*args, **kwargs)))
+    found = job(spark, sf0001, root=scratch)
+    assert max(op["numRowsTotal"] for p in queries[0].recentProgress for op in p["stateOperators"]) < 10  # one, counted at each reading of the batch
+    greatest = feeds.valid_feed_rows(spark, sf0001).groupBy("source").agg(F.max("eventTime").alias("t")).collect()
+    closed = F.col("windowStart") + 100 <= of_feeds(r.t for r in greatest) - 60_100
+    batch = feeds.merged_timeline(spark, sf0001)
+    assert _rows(found) == _rows(batch.where(closed), found.columns)
+    kept = spark.read.parquet(f"{scratch}/open/0")
+    assert _rows(kept) == _rows(batch.where(~closed), kept.columns) != []
