@@ -382,3 +382,15 @@ def test_of_a_backlog_only_open_windows_are_kept(spark, sf0001, scratch, monkeyp
     assert _rows(found) == _rows(batch.where(closed), found.columns)
     kept = spark.read.parquet(f"{scratch}/open/0")
     assert _rows(kept) == _rows(batch.where(~closed), kept.columns) != []
+
+
+def test_a_repair_reads_no_feed_again(spark, sf0001, scratch, monkeypatch):
+    def repaired(spark, rows, *args):
+        files.extend(rows.inputFiles())
+        upsert(spark, rows, *args)
+
+    files, upsert = [], jobs.upsert_groups
+    monkeypatch.setattr(jobs, "upsert_groups", repaired)
+    found = jobs.merge_stream_late_repair(spark, sf0001, root=scratch)
+    assert files and all(scratch in f for f in files)
+    assert _rows(found) == _rows(feeds.merged_timeline(spark, sf0001), found.columns)
