@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventloom.operators.audit import output_audit_tap
+from eventloom.operators.windows import merge_ordered
 from eventloom.plans import feeds
 from eventloom.streaming import jobs
 from eventloom.streaming.merge import drop_late, last_arrivals_stream, merge_feeds_stream, with_event_watermark
@@ -394,3 +395,10 @@ def test_a_repair_reads_no_feed_again(spark, sf0001, scratch, monkeypatch):
     found = jobs.merge_stream_late_repair(spark, sf0001, root=scratch)
     assert files and all(scratch in f for f in files)
     assert _rows(found) == _rows(feeds.merged_timeline(spark, sf0001), found.columns)
+
+
+def test_the_longest_audit_tasks_start_first(spark):
+    rows = spark.createDataFrame([(1, "v0", 1010), (2, "v0", 1020), (3, "v1", 1010)], "seq long, vin string, eventTime long")
+    log = jobs._batch_log(rows, merge_ordered(rows)).select("stage", F.spark_partition_id().alias("task"))
+    tasks = {r.stage: (r.first, r.last) for r in log.groupBy("stage").agg(F.min("task").alias("first"), F.max("task").alias("last")).collect()}
+    assert tasks["output"][1] < tasks["input"][0] and tasks["input"][1] < tasks["size"][0]
